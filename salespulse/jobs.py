@@ -13,14 +13,20 @@ from salespulse.config import Thresholds, load_thresholds
 from salespulse.operators import alerts as _alerts
 from salespulse.operators import cleaning as _cleaning
 from salespulse.operators import funnel as _funnel
+from salespulse.operators import history as _history
 from salespulse.operators import profiles as _profiles
+from salespulse.operators import reconcile as _reconcile
+from salespulse.operators import sketches as _sketches
 from salespulse.operators import trends as _trends
+from salespulse.sources import exports as _exports
 from salespulse.sources.tables import (
     ALERT_THRESHOLDS,
     CLOSED_DEALS,
     CRM_LEADS,
+    EXPORT_LINES,
     FIELD_VISITS,
     REP_KPIS,
+    REPORT_INPUTS,
     STORE_RESULTS,
     read_table,
 )
@@ -244,3 +250,73 @@ def profile_financing(spark: SparkSession, base: str) -> DataFrame:
 
 def avg_hectares(spark: SparkSession, base: str) -> DataFrame:
     return _profiles.avg_hectares(read_table(spark, base, CRM_LEADS))
+
+
+# Raw export files
+
+
+def detect_file_encoding(spark: SparkSession, base: str) -> DataFrame:
+    return _exports.detect_file_encoding(read_table(spark, base, EXPORT_LINES))
+
+
+def parse_export_files(spark: SparkSession, base: str) -> DataFrame:
+    return _exports.parse_export_files(read_table(spark, base, EXPORT_LINES))
+
+
+def validate_export_headers(spark: SparkSession, base: str) -> DataFrame:
+    return _exports.validate_export_headers(read_table(spark, base, EXPORT_LINES))
+
+
+def load_results_exports(spark: SparkSession, base: str) -> DataFrame:
+    landed = _exports.land_all(read_table(spark, base, EXPORT_LINES), [_exports.RESULTS])
+    return landed[_exports.RESULTS]
+
+
+def load_export_tables(spark: SparkSession, base: str) -> DataFrame:
+    return _exports.landing_summary(_exports.land_all(read_table(spark, base, EXPORT_LINES)))
+
+
+# Cross-table checks and history
+
+
+def results_vs_deals(spark: SparkSession, base: str) -> DataFrame:
+    return _reconcile.results_vs_deals(clean_results(spark, base), read_table(spark, base, CLOSED_DEALS))
+
+
+def orphan_lead_refs(spark: SparkSession, base: str) -> DataFrame:
+    return _reconcile.orphan_lead_refs(
+        read_table(spark, base, CRM_LEADS), read_table(spark, base, FIELD_VISITS), read_table(spark, base, CLOSED_DEALS)
+    )
+
+
+def store_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    return _reconcile.store_name_variants(*[read_table(spark, base, t).select("store") for t in REPORT_INPUTS])
+
+
+def crm_current_records(spark: SparkSession, base: str) -> DataFrame:
+    return _history.current_records(read_table(spark, base, CRM_LEADS))
+
+
+def funnel_as_of_weeks(spark: SparkSession, base: str) -> DataFrame:
+    return _history.funnel_as_of_weeks(read_table(spark, base, CRM_LEADS))
+
+
+def conversion_alerts_by_week(spark: SparkSession, base: str) -> DataFrame:
+    return _history.conversion_alerts_by_week(funnel_as_of_weeks(spark, base), thresholds(spark, base))
+
+
+# Approximate summaries
+
+
+def approx_distinct_leads(spark: SparkSession, base: str) -> DataFrame:
+    return _sketches.approx_distinct_leads(read_table(spark, base, CRM_LEADS))
+
+
+def approx_hectares_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return _sketches.approx_hectares_quantiles(read_table(spark, base, CRM_LEADS))
+
+
+def approx_top_values(spark: SparkSession, base: str) -> DataFrame:
+    return _sketches.approx_top_values(
+        {"crm_leads": read_table(spark, base, CRM_LEADS), "field_visits": read_table(spark, base, FIELD_VISITS)}
+    )

@@ -1,11 +1,14 @@
 """Running sums and consecutive positions without funnelling a group into one task.
 
-A window ``partitionBy(key).orderBy(...)`` puts every row of a key in one task.
-When one key (one export file, one alert level) may hold a large share of all
-rows, that task becomes the job. These helpers range-partition the rows by
-``(key, order)`` instead, number them inside each range partition, and add
-the totals of the earlier partitions of the same key. The per-partition
-totals table has at most (partitions x keys-per-partition) rows.
+A window ``partitionBy(key).orderBy(...)`` puts every row of a key in one
+task. When one key (one export file, one alert level) may hold a large share
+of all rows, that task becomes the job. These helpers split each key into
+*blocks*: contiguous runs of the order that the caller derives from the data
+itself (``line_no div 4096``, or one store's alerts). Rows are summed inside
+their block by a window whose partitions hold one block each; block totals
+are summed in order per key over a table with one narrow row per block; the
+two are joined back. Blocks are computed from column values, never from
+partition ids, so a retried task or a re-planned branch sees the same blocks.
 """
 
 from __future__ import annotations
@@ -15,74 +18,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+DEFAULT_BLOCK_ROWS = 4096
 
 
 def running_sum(
     df: DataFrame,
     by: Sequence[str],
+    blocks: Sequence[Column],
     order: Sequence[str],
     value: Column,
     out: str,
-    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = inclusive running sum of ``value`` within ``by`` in ``order``.
+    """Add ``out`` = inclusive running sum of ``value`` within ``by``, following ``order``.
 
-    ``order`` must make rows unique within ``by`` for the result to be
-    deterministic.
+    ``blocks`` are expressions that are non-decreasing along ``order`` within
+    each ``by`` group (a coarse prefix of the order). ``order`` must make
+    rows unique within ``by`` for the result to be deterministic.
     """
     by, order = list(by), list(order)
-    n = _num_partitions(df, num_partitions)
-    ranged = (
-        df.withColumn("_rs_value", value)
-        .repartitionByRange(n, *[F.col(c) for c in by + order])
-        .withColumn("_rs_part", F.spark_partition_id())
-    )
+    block_names = [f"_rs_b{i}" for i in range(len(blocks))]
+    keyed = df.withColumns({n: b for n, b in zip(block_names, blocks)}).withColumn("_rs_value", value)
     local_w = (
-        Window.partitionBy("_rs_part", *by)
+        Window.partitionBy(*by, *block_names)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.withColumn("_rs_local", F.sum("_rs_value").over(local_w))
-    totals = local.groupBy("_rs_part", *by).agg(F.sum("_rs_value").alias("_rs_total"))
-    before_w = Window.partitionBy(*by).orderBy("_rs_part").rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("_rs_local", F.sum("_rs_value").over(local_w))
+    totals = keyed.groupBy(*by, *block_names).agg(F.sum("_rs_value").alias("_rs_total"))
+    before_w = Window.partitionBy(*by).orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*by, *block_names]
     offsets = totals.select(
-        "_rs_part", *by, F.coalesce(F.sum("_rs_total").over(before_w), F.lit(0)).alias("_rs_offset")
-    )
-    joined = local.join(offsets, on=["_rs_part", *by], how="inner") if by else local.join(
-        offsets, on=["_rs_part"], how="inner"
+        *[F.col(k).alias(f"_rs_o{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_rs_total").over(before_w), F.lit(0)).alias("_rs_offset"),
     )
+    # Block keys may be null (a store alert has no rep), so match null-safely.
+    cond = [local[k].eqNullSafe(offsets[f"_rs_o{i}"]) for i, k in enumerate(keys)]
+    joined = local.join(offsets, on=cond, how="inner")
     return joined.withColumn(out, F.col("_rs_offset") + F.col("_rs_local")).drop(
-        "_rs_value", "_rs_part", "_rs_local", "_rs_offset"
+        *block_names, *[f"_rs_o{i}" for i in range(len(keys))], "_rs_value", "_rs_local", "_rs_offset"
     )
 
 
+def line_blocks(order_col: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> list[Column]:
+    """Blocks of ``block_rows`` consecutive values of an integer order column."""
+    return [F.floor(F.col(order_col) / F.lit(block_rows)).cast("long")]
+
+
 def positions(
     df: DataFrame,
     by: Sequence[str],
-    order: Sequence[str | Column],
+    blocks: Sequence[Column],
+    order: Sequence[str],
     out: str = "position",
-    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within ``by`` following ``order`` (like ``row_number``).
-
-    ``order`` holds column names or expressions, all ascending with nulls
-    first; put ``F.col(c).isNull()`` before ``c`` to sort its nulls last.
-    Expressions are materialised as columns so that range partitioning and
-    numbering see the same keys.
-    """
-    keyed = df
-    order_cols: list[str] = []
-    for i, o in enumerate(order):
-        if isinstance(o, str):
-            order_cols.append(o)
-        else:
-            name = f"_pos_key{i}"
-            keyed = keyed.withColumn(name, o)
-            order_cols.append(name)
-    result = running_sum(keyed, by, order_cols, F.lit(1).cast("long"), out, num_partitions)
-    return result.drop(*[c for c in order_cols if c.startswith("_pos_key")])
+    """Add ``out`` = 1, 2, ... within ``by`` following ``order`` (like ``row_number``)."""
+    return running_sum(df, by, blocks, order, F.lit(1).cast("long"), out)
