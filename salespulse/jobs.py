@@ -16,8 +16,13 @@ from salespulse.operators import funnel as _funnel
 from salespulse.operators import history as _history
 from salespulse.operators import profiles as _profiles
 from salespulse.operators import reconcile as _reconcile
+from salespulse.operators import sensitivity as _sensitivity
 from salespulse.operators import sketches as _sketches
 from salespulse.operators import trends as _trends
+from salespulse.plans import inputs as _inputs
+from salespulse.plans import report as _report
+from salespulse.plans import summary as _summary
+from salespulse.session import run_dir
 from salespulse.sources import exports as _exports
 from salespulse.sources.tables import (
     ALERT_THRESHOLDS,
@@ -320,3 +325,34 @@ def approx_top_values(spark: SparkSession, base: str) -> DataFrame:
     return _sketches.approx_top_values(
         {"crm_leads": read_table(spark, base, CRM_LEADS), "field_visits": read_table(spark, base, FIELD_VISITS)}
     )
+
+
+# Whole report
+
+
+def weekly_report(spark: SparkSession, base: str) -> DataFrame:
+    """Write the weekly report under the shared folder and return its section row counts."""
+    out = run_dir(spark, "weekly_report")
+    inputs = _inputs.read_inputs(spark, base)
+    run_id = _report.write_weekly_report(spark, inputs, out)
+    written = {s: spark.read.parquet(f"{out}/runs/{run_id}/{s}") for s in _report.SECTIONS}
+    return _report.section_counts(written)
+
+
+def run_counts(spark: SparkSession, base: str) -> DataFrame:
+    inputs = _inputs.read_inputs(spark, base)
+    return _report.run_counts(inputs, _report.sections(spark, inputs))
+
+
+def report_summary(spark: SparkSession, base: str) -> DataFrame:
+    inputs = _inputs.read_inputs(spark, base)
+    t = inputs.thresholds()
+    report = _report.sections(spark, inputs, t)
+    alerts = report["rojas"].unionByName(report["ambar"])
+    return _summary.report_summary(spark, alerts, report["mercado"], t)
+
+
+def threshold_sensitivity(spark: SparkSession, base: str) -> DataFrame:
+    t = thresholds(spark, base)
+    trend = _trends.rep_kpi_trend(clean_rep_kpis(spark, base), t)
+    return _sensitivity.threshold_sensitivity(store_signals(spark, base), trend, t)
