@@ -24,6 +24,8 @@ from salespulse.plans import report as _report
 from salespulse.plans import summary as _summary
 from salespulse.session import run_dir
 from salespulse.sources import exports as _exports
+from salespulse.streaming import jobs as _streams
+from salespulse.streaming import sinks as _sinks
 from salespulse.sources.tables import (
     ALERT_THRESHOLDS,
     CLOSED_DEALS,
@@ -34,6 +36,7 @@ from salespulse.sources.tables import (
     REPORT_INPUTS,
     STORE_RESULTS,
     read_table,
+    table_path,
 )
 
 
@@ -356,3 +359,34 @@ def threshold_sensitivity(spark: SparkSession, base: str) -> DataFrame:
     t = thresholds(spark, base)
     trend = _trends.rep_kpi_trend(clean_rep_kpis(spark, base), t)
     return _sensitivity.threshold_sensitivity(store_signals(spark, base), trend, t)
+
+
+# Streams: each run reads the table as a stream to the end and returns the final result.
+
+
+def streaming_weekly_new_leads(spark: SparkSession, base: str) -> DataFrame:
+    root = run_dir(spark, "streaming_weekly_new_leads")
+    stream = _sinks.parquet_stream(spark, table_path(base, CRM_LEADS))
+    _streams.run_weekly_new_leads(stream, f"{root}/sink", f"{root}/checkpoint")
+    return _streams.weekly_new_leads_result(spark, f"{root}/sink")
+
+
+def streaming_field_potential(spark: SparkSession, base: str) -> DataFrame:
+    root = run_dir(spark, "streaming_field_potential")
+    stream = _sinks.parquet_stream(spark, table_path(base, FIELD_VISITS))
+    _streams.run_field_potential(stream, f"{root}/sink", f"{root}/checkpoint")
+    return _streams.field_potential_result(spark, f"{root}/sink")
+
+
+def streaming_store_funnel(spark: SparkSession, base: str) -> DataFrame:
+    root = run_dir(spark, "streaming_store_funnel")
+    stream = _sinks.parquet_stream(spark, table_path(base, CRM_LEADS))
+    _streams.run_store_funnel(stream, f"{root}/sink", f"{root}/checkpoint")
+    return _streams.store_funnel_result(spark, f"{root}/sink")
+
+
+def streaming_export_ingest(spark: SparkSession, base: str) -> DataFrame:
+    root = run_dir(spark, "streaming_export_ingest")
+    stream = _sinks.parquet_stream(spark, table_path(base, EXPORT_LINES))
+    _streams.run_export_ingest(stream, f"{root}/out", f"{root}/checkpoint")
+    return _streams.export_ingest_result(spark, f"{root}/out")
