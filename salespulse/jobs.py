@@ -14,6 +14,7 @@ from salespulse.operators import alerts as _alerts
 from salespulse.operators import cleaning as _cleaning
 from salespulse.operators import funnel as _funnel
 from salespulse.operators import history as _history
+from salespulse.operators import models as _models
 from salespulse.operators import profiles as _profiles
 from salespulse.operators import reconcile as _reconcile
 from salespulse.operators import sensitivity as _sensitivity
@@ -390,3 +391,14 @@ def streaming_export_ingest(spark: SparkSession, base: str) -> DataFrame:
     stream = _sinks.parquet_stream(spark, table_path(base, EXPORT_LINES))
     _streams.run_export_ingest(stream, f"{root}/out", f"{root}/checkpoint")
     return _streams.export_ingest_result(spark, f"{root}/out")
+
+
+# Models
+
+
+def lead_scoring(spark: SparkSession, base: str) -> DataFrame:
+    return _models.lead_scoring(read_table(spark, base, CRM_LEADS), read_table(spark, base, FIELD_VISITS))
+
+
+def store_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return _models.store_sales_forecast(clean_results(spark, base))

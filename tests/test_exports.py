@@ -133,3 +133,18 @@ def test_running_sum_spans_partitions(spark):
     assert {r.o: r.s for r in got.collect()} == brute
     pos = positions(df, ["k"], line_blocks("o", 37), ["o"])
     assert {r.o: r.position for r in pos.collect()} == {i: i // 3 + 1 for i in range(5000)}
+
+
+def test_land_results(case):
+    lines, (_, parsed, headers) = case
+    landed = exports.land_all(lines, [exports.RESULTS])[exports.RESULTS]
+    mapping = exports.COLUMN_MAPS[exports.RESULTS]
+    want = {}
+    for (f, i), cells in parsed.items():
+        name = f.rsplit("/", 1)[-1].removesuffix(".csv")
+        required = exports.REQUIRED_COLUMNS[exports.RESULTS]
+        if name != exports.RESULTS or any(c not in headers[f] for c in required):
+            continue
+        want[(f, i)] = {dst: cells.get(src) for src, dst in mapping.items()}
+    got = {(r.file_name, r.record_no): {dst: r[dst] for dst in mapping.values()} for r in landed.collect()}
+    assert got == want
