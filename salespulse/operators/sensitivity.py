@@ -15,16 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.config import Thresholds
-from salespulse.operators.alerts import REP, RULES, STORE, AlertRule
+from salespulse.operators.alerts import REP, RULES, STORE, render_predicate, spark_thresholds
 
 DEFAULT_FACTORS = (0.5, 0.75, 1.0, 1.25, 1.5)
 
 
-def _depends_on(rule: AlertRule, t: Thresholds, name: str) -> bool:
-    probe = t.replace(**{name: getattr(t, name) * 1.5 + 1.0})
-    return str(rule.predicate(probe)) != str(rule.predicate(t))
-
-
 def threshold_sensitivity(
     signals: DataFrame,
     trend: DataFrame,
@@ -37,7 +32,7 @@ def threshold_sensitivity(
         specs = []
         for name in Thresholds.names():
             for rule in (r for r in RULES if r.grain == grain):
-                if not _depends_on(rule, t, name):
+                if not rule.uses(name):
                     continue
                 for f in factors:
                     scaled = t.replace(**{name: getattr(t, name) * f})
@@ -45,7 +40,7 @@ def threshold_sensitivity(
         if not specs:
             continue
         aggs = [
-            F.count_if(F.coalesce(rule.predicate(scaled), F.lit(False))).alias(f"c{i}")
+            F.expr(f"count_if(coalesce({render_predicate(rule, spark_thresholds(scaled))}, false))").alias(f"c{i}")
             for i, (_, _, _, rule, scaled) in enumerate(specs)
         ]
         rows = F.array(

@@ -184,8 +184,9 @@ def _ingest_batch(root: str):
             .dropDuplicates(["file_name", "line_no"])
             .select("file_name", "line_no", "line")
         )
-        recs = _exports.records(lines)
-        hdrs = _exports.headers(recs)
+        enc = _exports.detect_file_encoding(lines)
+        recs = _exports.records(lines, enc)
+        hdrs = _exports.headers(lines, enc)
         validation = _exports.validate_headers(hdrs)
         append_changes(validation, batch_id, f"{root}/files")
         valid = validation.where("is_valid").select("file_name")

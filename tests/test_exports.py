@@ -71,9 +71,13 @@ def test_encoding(case):
     assert got == encodings
 
 
-def test_parse(case):
+@pytest.mark.parametrize("block_rows", [exports.DEFAULT_BLOCK_ROWS, 3])
+def test_parse(case, block_rows):
     lines, (_, parsed, _) = case
-    got = {(r.file_name, r.record_no): dict(r.cells) for r in exports.parse_export_files(lines).collect()}
+    got = {
+        (r.file_name, r.record_no): dict(r.cells)
+        for r in exports.parse_export_files(lines, block_rows=block_rows).collect()
+    }
     assert got.keys() == parsed.keys()
     assert got == parsed
 
