@@ -82,9 +82,8 @@ def _top(counts: DataFrame, group: Sequence[str], n: int) -> DataFrame:
     return counts.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
 
 
-def _profile(
-    tables: dict[str, DataFrame], dims: Sequence[Dimension], keys: Sequence[str]
-) -> DataFrame:
+def _counts(tables: dict[str, DataFrame], dims: Sequence[Dimension], keys: Sequence[str]) -> DataFrame | None:
+    """``(*keys, dimension, value, n)`` for ``dims``, one scan per source table of only their columns."""
     counted = None
     for table, df in tables.items():
         table_dims = [d for d in dims if d.table == table]
@@ -95,16 +94,25 @@ def _profile(
             F.count(F.lit(1)).alias("n")
         )
         counted = counts if counted is None else counted.unionByName(counts)
-    if counted is None:
-        raise ValueError("no source table given for the requested dimensions")
-    cut = {d.top for d in dims if d.top}
-    plain = [d.name for d in dims if not d.top]
+    return counted
+
+
+def _profile(
+    tables: dict[str, DataFrame], dims: Sequence[Dimension], keys: Sequence[str]
+) -> DataFrame:
+    """Uncut dimensions and each top-N group are counted separately, so every
+    source column is read once across the plan and the top-N window gets
+    its partial, pre-shuffle limit."""
     parts = []
-    if plain:
-        parts.append(counted.where(F.col("dimension").isin(*plain)))
-    for n in sorted(cut):
-        names = [d.name for d in dims if d.top == n]
-        parts.append(_top(counted.where(F.col("dimension").isin(*names)), [*keys, "dimension"], n))
+    plain = _counts(tables, [d for d in dims if not d.top], keys)
+    if plain is not None:
+        parts.append(plain)
+    for n in sorted({d.top for d in dims if d.top}):
+        counted = _counts(tables, [d for d in dims if d.top == n], keys)
+        if counted is not None:
+            parts.append(_top(counted, [*keys, "dimension"], n))
+    if not parts:
+        raise ValueError("no source table given for the requested dimensions")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -55,7 +55,7 @@ def orphan_lead_refs(crm: DataFrame, visits: DataFrame, deals: DataFrame) -> Dat
         )
         .distinct()
     )
-    known = crm.select("lead_id").where(F.col("lead_id").isNotNull())
+    known = crm.select("lead_id").where(F.col("lead_id").isNotNull()).distinct()
     return refs.join(known, on="lead_id", how="left_anti").select("table_name", "row_id", "lead_id")
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.config import Thresholds
-from salespulse.operators.alerts import REP, RULES, STORE, render_predicate, spark_thresholds
+from salespulse.operators import trends as _trends
+from salespulse.operators.alerts import REP, RULES, STORE, duckdb_thresholds, render_predicate, spark_thresholds
 
 DEFAULT_FACTORS = (0.5, 0.75, 1.0, 1.25, 1.5)
 
@@ -59,3 +60,28 @@ def threshold_sensitivity(
         part = source.agg(*aggs).select(F.inline(rows))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def threshold_sensitivity_sql(factors: Sequence[float] = DEFAULT_FACTORS) -> str:
+    """Reference SQL (DuckDB): the same counts, one plain query per scenario and rule."""
+    base = duckdb_thresholds()
+    parts = []
+    for name in Thresholds.names():
+        for rule in RULES:
+            if not rule.uses(name):
+                continue
+            source = _trends.STORE_SIGNALS_SQL if rule.grain == STORE else _trends.REP_KPI_TREND_SQL
+            for f in factors:
+                th = dict(base)
+                factor = f"CAST({float(f)!r} AS DOUBLE)"
+                th[name] = f"({base[name]} * {factor})"
+                parts.append(
+                    f"SELECT '{name}' AS threshold_name, {factor} AS factor, {th[name]} AS threshold_value, "
+                    f"'{rule.code}' AS code, '{rule.level}' AS level, "
+                    f"count(*) FILTER (WHERE coalesce({render_predicate(rule, th)}, false)) AS n_alerts "
+                    f"FROM ({source}) s"
+                )
+    return "\nUNION ALL\n".join(parts)
+
+
+THRESHOLD_SENSITIVITY_SQL = threshold_sensitivity_sql()
