@@ -20,6 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salespulse.udf import ship_by_value
+
+ship_by_value(__name__)
+
 LINES_SCHEMA = "file_name string, line_no long, line binary"
 
 

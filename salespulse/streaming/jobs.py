@@ -16,6 +16,7 @@ from salespulse.operators import history as _history
 from salespulse.operators.funnel import DEFAULT_STAGES, FunnelStages
 from salespulse.sources import exports as _exports
 from salespulse.streaming.sinks import append_changes, latest_changes, use_rocksdb_state
+from salespulse.udf import ship_by_value
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -86,6 +87,8 @@ def field_potential_result(spark: SparkSession, sink: str) -> DataFrame:
 
 # Current funnel: the newest version of each lead wins.
 
+ship_by_value(__name__)
+
 _VERSION_STATE = "modified_us long, store string, leads int, demos int, sales int, kept int"
 _DELTA_SCHEMA = "store string, d_kept long, d_leads long, d_demos long, d_sales long"
 
