@@ -13,11 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any white space: ASCII space and controls, NEL, and every Unicode separator.
-WHITE_SPACE = r"[\s\x0B\x85\p{Z}]"
-
-# Optional sign, digits with at most one '.', optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+from salespulse.functions import sqlexpr as _sql
+from salespulse.functions.patterns import NUMBER_PATTERN, WHITE_SPACE
 
 
 def _col(c: Column | str) -> Column:
@@ -26,16 +23,22 @@ def _col(c: Column | str) -> Column:
 
 def trim_space(c: Column | str) -> Column:
     """Strip white space of any kind (tabs, NBSP, ideographic space) at both ends."""
-    return F.regexp_replace(_col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    if isinstance(c, str):
+        return F.expr(_sql.trim_space(_sql.ident(c)))
+    return F.regexp_replace(c, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
 def is_number_text(c: Column | str) -> Column:
     """True when the trimmed cell reads as a number; false for null."""
+    if isinstance(c, str):
+        return F.expr(_sql.is_number(_sql.ident(c)))
     return F.coalesce(trim_space(c).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def parse_number(c: Column | str, default: float | None = None) -> Column:
     """The cell as a double, or ``default`` (null unless given) when unreadable."""
+    if isinstance(c, str):
+        return F.expr(_sql.number(_sql.ident(c), default))
     trimmed = trim_space(c)
     parsed = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.cast("double"))
     return parsed if default is None else F.coalesce(parsed, F.lit(float(default)))
@@ -43,7 +46,9 @@ def parse_number(c: Column | str, default: float | None = None) -> Column:
 
 def parse_percent(c: Column | str, default: float | None = None) -> Column:
     """Like :func:`parse_number` after removing every ``%``; ``85%`` is 85, not 0.85."""
-    return parse_number(F.regexp_replace(_col(c), "%", ""), default)
+    if isinstance(c, str):
+        return F.expr(_sql.percent(_sql.ident(c), default))
+    return parse_number(F.regexp_replace(c, "%", ""), default)
 
 
 def round_half_even(c: Column | str, digits: int = 1) -> Column:

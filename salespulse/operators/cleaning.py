@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.functions import sql_text as _q
-from salespulse.functions.numbers import WHITE_SPACE, is_number_text, parse_number, parse_percent
+from salespulse.functions import sqlexpr as _x
+from salespulse.functions.patterns import WHITE_SPACE
 
 RESULT_MEASURES = ("sales", "sales_target", "leads", "meetings", "avg_time_to_sale")
 KPI_MEASURES = (
@@ -31,22 +32,25 @@ KPI_MEASURES = (
 )
 MIN_PERIOD_LENGTH = 7
 
-_INT_MIN, _INT_MAX = -2147483648.0, 2147483647.0
+def parsed_year(c: str) -> Column:
+    """Year as an int, truncated toward zero; null when unreadable or out of int range."""
+    return F.expr(_x.year(_x.ident(c)))
 
 
-def parsed_year(c: Column | str) -> Column:
-    """Year as an int, truncated toward zero; null when unreadable or out of int range."""
-    value = parse_number(c)
-    return F.when((value >= _INT_MIN) & (value < _INT_MAX + 1.0), value.cast("int"))
+def _valid_year_sql(c: str) -> str:
+    return f"coalesce({_x.year(_x.ident(c))} > 0, false)"
+
 
+def _valid_period_sql(c: str) -> str:
+    return f"coalesce(length({_x.ident(c)}) >= {MIN_PERIOD_LENGTH}, false)"
 
-def valid_year(c: Column | str) -> Column:
-    return F.coalesce(parsed_year(c) > 0, F.lit(False))
 
+def valid_year(c: str) -> Column:
+    return F.expr(_valid_year_sql(c))
 
-def valid_period(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.length(col) >= MIN_PERIOD_LENGTH, F.lit(False))
+
+def valid_period(c: str) -> Column:
+    return F.expr(_valid_period_sql(c))
 
 
 def clean_results(results: DataFrame) -> DataFrame:
@@ -55,13 +59,13 @@ def clean_results(results: DataFrame) -> DataFrame:
     ``effectiveness`` loses every ``%`` before parsing and stays on the
     percent scale (``85%`` is 85). ``store`` and ``month`` are kept as given.
     """
-    return results.where(valid_year("year")).select(
-        F.col("row_no").cast("long").alias("row_no"),
-        F.col("store"),
-        parsed_year("year").alias("year"),
-        F.col("month"),
-        *[parse_number(m, 0.0).alias(m) for m in RESULT_MEASURES],
-        parse_percent("effectiveness", 0.0).alias("effectiveness"),
+    return results.where(_valid_year_sql("year")).selectExpr(
+        "CAST(row_no AS BIGINT) AS row_no",
+        "store",
+        f"{_x.year(_x.ident('year'))} AS year",
+        "month",
+        *[f"{_x.number(_x.ident(m), 0.0)} AS {m}" for m in RESULT_MEASURES],
+        f"{_x.percent(_x.ident('effectiveness'), 0.0)} AS effectiveness",
     )
 
 
@@ -71,57 +75,47 @@ def clean_rep_kpis(kpis: DataFrame) -> DataFrame:
     The period is not parsed; ``kpi`` gets no percent handling, so ``57%``
     and ``0,57`` both read as 0.
     """
-    return kpis.where(valid_period("period")).select(
-        F.col("row_no").cast("long").alias("row_no"),
-        F.col("store"),
-        F.col("rep"),
-        F.col("period"),
-        *[parse_number(m, 0.0).alias(m) for m in KPI_MEASURES],
-        F.col("kpi2"),
+    return kpis.where(_valid_period_sql("period")).selectExpr(
+        "CAST(row_no AS BIGINT) AS row_no",
+        "store",
+        "rep",
+        "period",
+        *[f"{_x.number(_x.ident(m), 0.0)} AS {m}" for m in KPI_MEASURES],
+        "kpi2",
     )
 
 
 def rejected_rows(results: DataFrame, kpis: DataFrame) -> DataFrame:
     """Rows that cleaning drops, with the reason: ``(table_name, row_no, reason)``."""
-    bad_results = results.where(~valid_year("year")).select(
-        F.lit("store_results").alias("table_name"),
-        F.col("row_no").cast("long").alias("row_no"),
-        F.lit("invalid_year").alias("reason"),
+    bad_results = results.where(f"NOT {_valid_year_sql('year')}").selectExpr(
+        "'store_results' AS table_name", "CAST(row_no AS BIGINT) AS row_no", "'invalid_year' AS reason"
     )
-    bad_kpis = kpis.where(~valid_period("period")).select(
-        F.lit("rep_kpis").alias("table_name"),
-        F.col("row_no").cast("long").alias("row_no"),
-        F.lit("invalid_period").alias("reason"),
+    bad_kpis = kpis.where(f"NOT {_valid_period_sql('period')}").selectExpr(
+        "'rep_kpis' AS table_name", "CAST(row_no AS BIGINT) AS row_no", "'invalid_period' AS reason"
     )
     return bad_results.unionByName(bad_kpis)
 
 
-def _cell_profile(df: DataFrame, table_name: str, columns: dict[str, Column | None]) -> DataFrame:
+def _cell_profile(df: DataFrame, table_name: str, columns: dict[str, str | None]) -> DataFrame:
     """Blank / number / other counts for several columns of one table in one scan.
 
-    ``columns`` maps a column name to the expression tested as a number
+    ``columns`` maps a column name to the SQL expression tested as a number
     (``None``: the raw cell); blankness is always judged on the raw cell.
     """
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for name, number_cell in columns.items():
-        cell = F.col(name)
-        blank = cell.isNull() | F.regexp_replace(cell, f"{WHITE_SPACE}+", "").eqNullSafe("")
-        tested = cell if number_cell is None else number_cell
-        aggs.append(F.count_if(blank).alias(f"{name}__blank"))
-        aggs.append(F.count_if(~blank & is_number_text(tested)).alias(f"{name}__number"))
-    counted = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.col("n_rows").alias("n_rows"),
-            F.col(f"{name}__blank").alias("n_blank"),
-            F.col(f"{name}__number").alias("n_number"),
-            (F.col("n_rows") - F.col(f"{name}__blank") - F.col(f"{name}__number")).alias("n_other"),
+    aggs = ["count(1) AS n_rows"]
+    rows = []
+    for i, (name, number_cell) in enumerate(columns.items()):
+        cell = _x.ident(name)
+        blank = f"({cell} IS NULL OR regexp_replace({cell}, {_x.string(WHITE_SPACE + '+')}, '') = '')"
+        tested = number_cell or cell
+        aggs.append(f"count_if({blank}) AS b{i}")
+        aggs.append(f"count_if(NOT {blank} AND {_x.is_number(tested)}) AS n{i}")
+        rows.append(
+            f"named_struct('table_name', '{table_name}', 'column_name', '{name}', 'n_rows', n_rows, "
+            f"'n_blank', b{i}, 'n_number', n{i}, 'n_other', n_rows - b{i} - n{i})"
         )
-        for name in columns
-    ]
-    return counted.select(F.inline(F.array(*rows)))
+    counted = df.groupBy().agg(*[F.expr(a) for a in aggs])
+    return counted.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def export_quality_report(
@@ -133,8 +127,8 @@ def export_quality_report(
     ``effectiveness`` the ``%`` signs are removed before the number test, as
     cleaning does.
     """
-    result_cols: dict[str, Column | None] = {c: None for c in ("year", *RESULT_MEASURES)}
-    result_cols["effectiveness"] = F.regexp_replace(F.col("effectiveness"), "%", "")
+    result_cols: dict[str, str | None] = {c: None for c in ("year", *RESULT_MEASURES)}
+    result_cols["effectiveness"] = "replace(effectiveness, '%', '')"
     parts = [
         _cell_profile(results, "store_results", result_cols),
         _cell_profile(kpis, "rep_kpis", {c: None for c in KPI_MEASURES}),

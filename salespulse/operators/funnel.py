@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.functions import sql_text as _q
-from salespulse.functions.numbers import parse_number, pct_rate
+from salespulse.functions import sqlexpr as _x
 from salespulse.functions.time import utc_date
 
 
@@ -36,16 +36,14 @@ DEFAULT_STAGES = FunnelStages()
 
 def approved_records(crm: DataFrame, stages: FunnelStages = DEFAULT_STAGES) -> DataFrame:
     """Approved CRM rows (approval exactly as configured) with a store and a stage."""
-    return crm.where(
-        (F.col("approval") == stages.approved) & F.col("store").isNotNull() & F.col("stage").isNotNull()
-    )
+    return crm.where(f"approval = {_x.string(stages.approved)} AND store IS NOT NULL AND stage IS NOT NULL")
 
 
 def _stage_aggs(stages: FunnelStages):
     return [
-        F.count_if(F.col("stage") == stages.lead).alias("leads"),
-        F.count_if(F.col("stage") == stages.demo).alias("demos"),
-        F.count_if(F.col("stage") == stages.sale).alias("sales"),
+        F.expr(f"count_if(stage = {_x.string(stages.lead)}) AS leads"),
+        F.expr(f"count_if(stage = {_x.string(stages.demo)}) AS demos"),
+        F.expr(f"count_if(stage = {_x.string(stages.sale)}) AS sales"),
     ]
 
 
@@ -61,9 +59,9 @@ def stage_counts(crm: DataFrame, stages: FunnelStages = DEFAULT_STAGES) -> DataF
 def field_potential(visits: DataFrame) -> DataFrame:
     """Sum of potential drone sales seen in field visits per store; unreadable cells count 0."""
     return (
-        visits.where(F.col("store").isNotNull())
+        visits.where("store IS NOT NULL")
         .groupBy("store")
-        .agg(F.sum(parse_number("potential", 0.0)).alias("potential"))
+        .agg(F.expr(f"sum({_x.number('potential', 0.0)}) AS potential"))
     )
 
 
@@ -75,18 +73,21 @@ def store_funnel(crm: DataFrame, visits: DataFrame, stages: FunnelStages = DEFAU
     """
     counts = stage_counts(crm, stages)
     potential = field_potential(visits)
-    return counts.join(potential, on="store", how="left").select(
-        "store", "leads", "demos", "sales", F.coalesce(F.col("potential"), F.lit(0.0)).alias("potential")
+    return counts.join(potential, on="store", how="left").selectExpr(
+        "store", "leads", "demos", "sales", "coalesce(potential, 0.0D) AS potential"
     )
 
 
 def with_conversion_rates(funnel: DataFrame) -> DataFrame:
     """Add ``lead_to_sale_pct`` and ``demo_to_sale_pct``, one decimal, half to even, 0 on a 0 base."""
-    return funnel.withColumns(
-        {
-            "lead_to_sale_pct": pct_rate("sales", "leads"),
-            "demo_to_sale_pct": pct_rate("sales", "demos"),
-        }
+    return funnel.selectExpr("*", f"{_rate_sql('sales', 'leads')} AS lead_to_sale_pct",
+                             f"{_rate_sql('sales', 'demos')} AS demo_to_sale_pct")
+
+
+def _rate_sql(num: str, den: str) -> str:
+    return (
+        f"CASE WHEN {den} > 0 THEN rint(CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) * 100.0D * 10.0D) / 10.0D "
+        "ELSE 0.0D END"
     )
 
 

@@ -17,12 +17,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.functions import sql_text as _q
-from salespulse.functions.numbers import parse_number
-from salespulse.functions.text import is_missing_cell
+from salespulse.functions import sqlexpr as _x
+from salespulse.functions.text import MISSING_TOKENS
 
 TOP_N = 8
 
@@ -65,21 +65,18 @@ def _pairs(df: DataFrame, dims: Sequence[Dimension], keys: Sequence[str]) -> Dat
     if not present:
         schema = ", ".join([f"{k} string" for k in keys] + ["dimension string", "value string"])
         return df.sparkSession.createDataFrame([], schema)
-    entries = F.array(
-        *[
-            F.struct(F.lit(d.name).alias("dimension"), F.col(d.column).cast("string").alias("value"))
-            for d in present
-        ]
-    )
-    return (
-        df.select(*keys, F.inline(entries))
-        .where(~is_missing_cell("value"))
+    entries = ", ".join(
+        f"named_struct('dimension', {_x.string(d.name)}, 'value', CAST({_x.ident(d.column)} AS STRING))"
+        for d in present
     )
+    missing = f"value IS NULL OR value = '' OR {_x.in_list('value', MISSING_TOKENS)}"
+    return df.selectExpr(*keys, f"inline(array({entries}))").where(f"NOT ({missing})")
 
 
 def _top(counts: DataFrame, group: Sequence[str], n: int) -> DataFrame:
-    w = Window.partitionBy(*group).orderBy(F.desc("n"), F.asc("value"))
-    return counts.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+    part = ", ".join(_x.ident(g) for g in group)
+    ranked = counts.selectExpr("*", f"row_number() OVER (PARTITION BY {part} ORDER BY n DESC, value ASC) AS _rank")
+    return ranked.where(f"_rank <= {int(n)}").drop("_rank")
 
 
 def _counts(tables: dict[str, DataFrame], dims: Sequence[Dimension], keys: Sequence[str]) -> DataFrame | None:
@@ -89,10 +86,8 @@ def _counts(tables: dict[str, DataFrame], dims: Sequence[Dimension], keys: Seque
         table_dims = [d for d in dims if d.table == table]
         if not table_dims:
             continue
-        source = df.where(F.col(keys[0]).isNotNull()) if keys else df
-        counts = _pairs(source, table_dims, keys).groupBy(*keys, "dimension", "value").agg(
-            F.count(F.lit(1)).alias("n")
-        )
+        source = df.where(f"{_x.ident(keys[0])} IS NOT NULL") if keys else df
+        counts = _pairs(source, table_dims, keys).groupBy(*keys, "dimension", "value").agg(F.expr("count(1) AS n"))
         counted = counts if counted is None else counted.unionByName(counts)
     return counted
 
@@ -141,8 +136,8 @@ def dimension_profile(source: DataFrame, dimension: str) -> DataFrame:
 
 def readable_hectares(crm: DataFrame) -> DataFrame:
     """``(store, hectares)`` for rows with a store and a hectares cell that reads as a number."""
-    return crm.select("store", parse_number("hectares").alias("hectares")).where(
-        F.col("store").isNotNull() & F.col("hectares").isNotNull()
+    return crm.selectExpr("store", f"{_x.number('hectares')} AS hectares").where(
+        "store IS NOT NULL AND hectares IS NOT NULL"
     )
 
 
@@ -150,11 +145,7 @@ def avg_hectares(crm: DataFrame) -> DataFrame:
     """Mean readable farm area per store, rounded to whole hectares, ties to even."""
     if "hectares" not in crm.columns:
         return crm.sparkSession.createDataFrame([], "store string, avg_hectares double")
-    return (
-        readable_hectares(crm)
-        .groupBy("store")
-        .agg(F.rint(F.avg("hectares")).alias("avg_hectares"))
-    )
+    return readable_hectares(crm).groupBy("store").agg(F.expr("rint(avg(hectares)) AS avg_hectares"))
 
 
 # Reference SQL (DuckDB, over views named after the tables).

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.config import Thresholds
 from salespulse.functions import sql_text as _q
-from salespulse.functions.months import MONTHS, month_rank
+from salespulse.functions import sqlexpr as _x
+from salespulse.functions.months import MONTHS
 from salespulse.operators import cleaning as _cleaning
 from salespulse.operators import funnel as _funnel
 
@@ -31,12 +32,17 @@ def latest_year_rows(clean: DataFrame) -> DataFrame:
     The maximum is a one-row aggregate, broadcast into a semi-join: its size
     is fixed at one row whatever the input size.
     """
-    latest = clean.agg(F.max("year").alias("year"))
+    latest = clean.groupBy().agg(F.expr("max(year) AS year"))
     return clean.join(F.broadcast(latest), on="year", how="left_semi").select(*clean.columns)
 
 
+def _month_rank_sql(months: Sequence[str]) -> str:
+    cases = " ".join(f"WHEN {_x.string(m)} THEN {i}" for i, m in enumerate(months, start=1))
+    return f"CASE month {cases} ELSE {len(months) + 1} END"
+
+
 def _ranked_months(latest: DataFrame, months: Sequence[str]) -> DataFrame:
-    return latest.withColumn("month_rank", month_rank("month", months))
+    return latest.selectExpr("*", f"{_month_rank_sql(months)} AS month_rank")
 
 
 def sales_streaks(latest: DataFrame, months: Sequence[str] = MONTHS) -> DataFrame:
@@ -46,53 +52,46 @@ def sales_streaks(latest: DataFrame, months: Sequence[str] = MONTHS) -> DataFram
     row and never reaches into an earlier year (``latest`` holds one year).
     A null store is a group of its own.
     """
-    w = Window.partitionBy("store").orderBy(F.desc("month_rank"), F.desc("row_no"))
-    from_last = _ranked_months(latest, months).withColumn("rn", F.row_number().over(w))
+    from_last = latest.selectExpr(
+        "store",
+        "sales",
+        "leads",
+        f"row_number() OVER (PARTITION BY store ORDER BY {_month_rank_sql(months)} DESC, row_no DESC) AS rn",
+    )
     return from_last.groupBy("store").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.min(F.when(F.col("sales") != 0, F.col("rn"))) - 1, F.count(F.lit(1)))
-        .cast("long")
-        .alias("zero_streak"),
-        F.max(F.when(F.col("rn") == 1, F.col("leads"))).alias("latest_leads"),
+        F.expr("count(1) AS n_rows"),
+        F.expr("CAST(coalesce(min(CASE WHEN sales <> 0 THEN rn END) - 1, count(1)) AS BIGINT) AS zero_streak"),
+        F.expr("max(CASE WHEN rn = 1 THEN leads END) AS latest_leads"),
     )
 
 
 def store_sales_series(latest: DataFrame, months: Sequence[str] = MONTHS) -> DataFrame:
     """Per store, its month names, sales and leads as arrays in month order (then row order)."""
-    entries = F.array_sort(
-        F.collect_list(F.struct("month_rank", "row_no", "month", "sales", "leads"))
-    )
     return (
         _ranked_months(latest, months)
         .groupBy("store")
-        .agg(entries.alias("entries"))
-        .select(
+        .agg(F.expr("array_sort(collect_list(struct(month_rank, row_no, month, sales, leads))) AS e"))
+        .selectExpr(
             "store",
-            F.transform("entries", lambda e: e["month"]).alias("months"),
-            F.transform("entries", lambda e: e["sales"]).alias("sales"),
-            F.transform("entries", lambda e: e["leads"]).alias("leads"),
+            "transform(e, x -> x.month) AS months",
+            "transform(e, x -> x.sales) AS sales",
+            "transform(e, x -> x.leads) AS leads",
         )
     )
 
 
 def rep_kpi_series(kpis: DataFrame) -> DataFrame:
     """Per (rep, store), period texts and KPI values in period order, then row order."""
-    entries = F.array_sort(F.collect_list(F.struct("period", "row_no", "kpi")))
     return (
         kpis.groupBy("rep", "store")
-        .agg(entries.alias("entries"))
-        .select(
-            "rep",
-            "store",
-            F.transform("entries", lambda e: e["period"]).alias("periods"),
-            F.transform("entries", lambda e: e["kpi"]).alias("kpis"),
-        )
+        .agg(F.expr("array_sort(collect_list(struct(period, row_no, kpi))) AS e"))
+        .selectExpr("rep", "store", "transform(e, x -> x.period) AS periods", "transform(e, x -> x.kpi) AS kpis")
     )
 
 
 def eligible_reps(kpis: DataFrame) -> DataFrame:
     """KPI rows of named reps; a null or empty rep name is never alerted on."""
-    return kpis.where(F.col("rep").isNotNull() & (F.col("rep") != ""))
+    return kpis.where("rep IS NOT NULL AND rep <> ''")
 
 
 def rep_kpi_trend(kpis: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -102,36 +101,31 @@ def rep_kpi_trend(kpis: DataFrame, thresholds: Thresholds = Thresholds()) -> Dat
     that order, unrounded, so 0.57 -> 0.17 is 39.99999999999999, short of a
     40-point threshold.
     """
-    w = Window.partitionBy("rep", "store").orderBy(F.desc("period"), F.desc("row_no"))
-    n_w = Window.partitionBy("rep", "store")
-    last_two = (
-        eligible_reps(kpis)
-        .select(
-            "rep",
-            "store",
-            F.col("kpi").alias("last_kpi"),
-            F.lead("kpi", 1).over(w).alias("previous_kpi"),
-            F.row_number().over(w).alias("rn"),
-            F.count(F.lit(1)).over(n_w).alias("n_rows"),
-        )
-        .where((F.col("rn") == 1) & (F.col("n_rows") >= 2))
-    )
-    prev, last = F.col("previous_kpi"), F.col("last_kpi")
-    return last_two.select(
+    w = "PARTITION BY rep, store ORDER BY period DESC, row_no DESC"
+    last_two = eligible_reps(kpis).selectExpr(
+        "rep",
+        "store",
+        "kpi AS last_kpi",
+        f"lead(kpi, 1) OVER ({w}) AS previous_kpi",
+        f"row_number() OVER ({w}) AS rn",
+        "count(1) OVER (PARTITION BY rep, store) AS n_rows",
+    ).where("rn = 1 AND n_rows >= 2")
+    red = f"CAST({float(thresholds.kpi_red)!r} AS DOUBLE)"
+    return last_two.selectExpr(
         "rep",
         "store",
-        F.col("n_rows").cast("long").alias("n_rows"),
+        "CAST(n_rows AS BIGINT) AS n_rows",
         "previous_kpi",
         "last_kpi",
-        (prev * F.lit(100.0) - last * F.lit(100.0)).alias("kpi_drop"),
-        ((prev + last) / F.lit(2.0) * F.lit(100.0)).alias("recent_mean_pct"),
-        ((prev < F.lit(thresholds.kpi_red)) & (last < F.lit(thresholds.kpi_red))).alias("both_low"),
+        "previous_kpi * 100.0D - last_kpi * 100.0D AS kpi_drop",
+        "(previous_kpi + last_kpi) / 2.0D * 100.0D AS recent_mean_pct",
+        f"(previous_kpi < {red} AND last_kpi < {red}) AS both_low",
     )
 
 
 def store_signals(streaks: DataFrame, conversion: DataFrame) -> DataFrame:
     """Latest-year store streaks joined to funnel conversion; no funnel row gives nulls."""
-    return streaks.join(conversion, on="store", how="left").select(
+    return streaks.join(conversion, on="store", how="left").selectExpr(
         "store",
         "zero_streak",
         "latest_leads",
