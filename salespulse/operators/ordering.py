@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salespulse.functions import sqlexpr as _x
+
 DEFAULT_BLOCK_ROWS = 4096
 
 
@@ -38,18 +40,21 @@ def running_sum(
     by, order = list(by), list(order)
     block_names = [f"_rs_b{i}" for i in range(len(blocks))]
     keyed = df.withColumns({n: b for n, b in zip(block_names, blocks)}).withColumn("_rs_value", value)
-    local_w = (
-        Window.partitionBy(*by, *block_names)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    part = ", ".join(_x.ident(c) for c in [*by, *block_names])
+    order_sql = ", ".join(_x.ident(c) for c in order)
+    local = keyed.selectExpr(
+        "*",
+        f"sum(_rs_value) OVER (PARTITION BY {part} ORDER BY {order_sql} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _rs_local",
     )
-    local = keyed.withColumn("_rs_local", F.sum("_rs_value").over(local_w))
-    totals = keyed.groupBy(*by, *block_names).agg(F.sum("_rs_value").alias("_rs_total"))
-    before_w = Window.partitionBy(*by).orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
+    totals = keyed.groupBy(*by, *block_names).agg(F.expr("sum(_rs_value) AS _rs_total"))
     keys = [*by, *block_names]
-    offsets = totals.select(
-        *[F.col(k).alias(f"_rs_o{i}") for i, k in enumerate(keys)],
-        F.coalesce(F.sum("_rs_total").over(before_w), F.lit(0)).alias("_rs_offset"),
+    by_part = f"PARTITION BY {', '.join(_x.ident(c) for c in by)} " if by else ""
+    blocks_order = ", ".join(_x.ident(c) for c in block_names)
+    offsets = totals.selectExpr(
+        *[f"{_x.ident(k)} AS _rs_o{i}" for i, k in enumerate(keys)],
+        f"coalesce(sum(_rs_total) OVER ({by_part}ORDER BY {blocks_order} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _rs_offset",
     )
     # Block keys may be null (a store alert has no rep), so match null-safely.
     cond = [local[k].eqNullSafe(offsets[f"_rs_o{i}"]) for i, k in enumerate(keys)]
