@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salespulse.config import Thresholds, load_thresholds
+from salespulse.operators import activity as _activity
 from salespulse.operators import alerts as _alerts
 from salespulse.operators import cleaning as _cleaning
 from salespulse.operators import funnel as _funnel
@@ -402,3 +403,14 @@ def lead_scoring(spark: SparkSession, base: str) -> DataFrame:
 
 def store_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
     return _models.store_sales_forecast(clean_results(spark, base))
+
+
+# Rep activity and KPI health
+
+
+def rep_activity_vs_targets(spark: SparkSession, base: str) -> DataFrame:
+    return _activity.rep_activity_vs_targets(clean_rep_kpis(spark, base))
+
+
+def store_kpi_summary(spark: SparkSession, base: str) -> DataFrame:
+    return _activity.store_kpi_summary(clean_rep_kpis(spark, base), thresholds(spark, base))

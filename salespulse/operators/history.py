@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.config import Thresholds
 from salespulse.functions import sql_text as _q
+from salespulse.functions import sqlexpr as _x
 from salespulse.operators import alerts as _alerts
 from salespulse.operators.funnel import DEFAULT_STAGES, FunnelStages, with_conversion_rates
 
@@ -59,15 +60,16 @@ def current_records(crm: DataFrame) -> DataFrame:
     lead before the shuffle, so repeated copies of a lead cost nothing extra.
     """
     cols = [c for c in CRM_COLUMNS if c in crm.columns]
-    latest = crm.groupBy("lead_id").agg(F.max_by(F.struct(*cols), F.col("modified_at")).alias("r"))
-    return latest.select(*[F.col("r")[c].alias(c) for c in cols])
+    fields = ", ".join(_x.ident(c) for c in cols)
+    latest = crm.groupBy("lead_id").agg(F.expr(f"max_by(struct({fields}), modified_at) AS r"))
+    return latest.selectExpr(*[f"r.{_x.ident(c)} AS {_x.ident(c)}" for c in cols])
 
 
-def _first_export_after(ts: Column, first_micros: int, n_weeks: int) -> Column:
-    """Index of the first export time strictly after ``ts`` (``n_weeks`` when none)."""
-    delta = F.unix_micros(ts) - F.lit(first_micros)
-    idx = F.when(delta < 0, F.lit(0)).otherwise(F.floor(delta / F.lit(WEEK_MICROS)) + 1)
-    return F.least(idx.cast("long"), F.lit(n_weeks).cast("long"))
+def _first_export_after(ts: str, first_micros: int, n_weeks: int) -> str:
+    """SQL: index of the first export time strictly after ``ts`` (``n_weeks`` when none)."""
+    delta = f"(unix_micros({ts}) - {first_micros}L)"
+    idx = f"CASE WHEN {delta} < 0 THEN 0L ELSE CAST(floor({delta} / {WEEK_MICROS}L) AS BIGINT) + 1L END"
+    return f"least({idx}, {n_weeks}L)"
 
 
 def funnel_as_of_weeks(
@@ -82,59 +84,44 @@ def funnel_as_of_weeks(
     versions = crm.select("lead_id", "modified_at", "store", "approval", "stage").dropDuplicates(
         ["lead_id", "modified_at"]
     )
-    w = Window.partitionBy("lead_id").orderBy("modified_at")
-    spans = versions.withColumn("_next", F.lead("modified_at").over(w)).where(
-        (F.col("approval") == stages.approved) & F.col("store").isNotNull() & F.col("stage").isNotNull()
-    )
-    start = _first_export_after(F.col("modified_at"), first_micros, n_weeks)
-    end = F.when(F.col("_next").isNull(), F.lit(n_weeks).cast("long")).otherwise(
-        _first_export_after(F.col("_next"), first_micros, n_weeks)
-    )
-    flags = F.struct(
-        F.lit(1).alias("kept"),
-        (F.col("stage") == stages.lead).cast("int").alias("leads"),
-        (F.col("stage") == stages.demo).cast("int").alias("demos"),
-        (F.col("stage") == stages.sale).cast("int").alias("sales"),
+    kept = f"approval = {_x.string(stages.approved)} AND store IS NOT NULL AND stage IS NOT NULL"
+    spans = versions.selectExpr(
+        "*", "lead(modified_at) OVER (PARTITION BY lead_id ORDER BY modified_at) AS _next"
+    ).where(kept)
+    start = _first_export_after("modified_at", first_micros, n_weeks)
+    end = f"CASE WHEN _next IS NULL THEN {n_weeks}L ELSE {_first_export_after('_next', first_micros, n_weeks)} END"
+    flags = (
+        "named_struct('kept', 1, "
+        f"'leads', CAST(stage = {_x.string(stages.lead)} AS INT), "
+        f"'demos', CAST(stage = {_x.string(stages.demo)} AS INT), "
+        f"'sales', CAST(stage = {_x.string(stages.sale)} AS INT))"
     )
     deltas = (
-        spans.select("store", start.alias("_start"), end.alias("_end"), flags.alias("f"))
-        .where(F.col("_start") < F.col("_end"))
-        .select(
+        spans.selectExpr("store", f"{start} AS _start", f"{end} AS _end", f"{flags} AS f")
+        .where("_start < _end")
+        .selectExpr(
             "store",
-            F.inline(
-                F.array(
-                    F.struct(F.col("_start").alias("week"), F.lit(1).alias("sign"), F.col("f").alias("f")),
-                    F.struct(F.col("_end").alias("week"), F.lit(-1).alias("sign"), F.col("f").alias("f")),
-                )
-            ),
+            "inline(array(named_struct('week', _start, 'sign', 1, 'f', f), named_struct('week', _end, 'sign', -1, 'f', f)))",
         )
-        .where(F.col("week") < n_weeks)
+        .where(f"week < {n_weeks}")
     )
     names = ["kept", "leads", "demos", "sales"]
-    per_week = deltas.groupBy("store", "week").agg(
-        *[F.sum(F.col("sign") * F.col("f")[n]).alias(n) for n in names]
-    )
-    acc_w = Window.partitionBy("store").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    nxt_w = Window.partitionBy("store").orderBy("week")
-    levels = per_week.select(
+    per_week = deltas.groupBy("store", "week").agg(*[F.expr(f"sum(sign * f.{n}) AS {n}") for n in names])
+    acc = "PARTITION BY store ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    levels = per_week.selectExpr(
         "store",
         "week",
-        F.coalesce(F.lead("week").over(nxt_w), F.lit(n_weeks)).alias("_until"),
-        *[F.sum(n).over(acc_w).alias(n) for n in names],
-    ).where(F.col("kept") > 0)
-    spread = levels.select(
-        "store",
-        F.explode(F.sequence(F.col("week"), F.col("_until") - 1)).alias("week"),
-        "leads",
-        "demos",
-        "sales",
-    )
-    return spread.select(
-        F.timestamp_micros(F.lit(first_micros) + F.col("week") * F.lit(WEEK_MICROS)).alias("as_of"),
+        f"coalesce(lead(week) OVER (PARTITION BY store ORDER BY week), {n_weeks}L) AS _until",
+        *[f"sum({n}) OVER ({acc}) AS {n}" for n in names],
+    ).where("kept > 0")
+    return levels.selectExpr(
+        "store", "explode(sequence(week, _until - 1)) AS week", "leads", "demos", "sales"
+    ).selectExpr(
+        f"timestamp_micros({first_micros}L + week * {WEEK_MICROS}L) AS as_of",
         "store",
-        F.col("leads").cast("long"),
-        F.col("demos").cast("long"),
-        F.col("sales").cast("long"),
+        "CAST(leads AS BIGINT) AS leads",
+        "CAST(demos AS BIGINT) AS demos",
+        "CAST(sales AS BIGINT) AS sales",
     )
 
 

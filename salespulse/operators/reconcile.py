@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salespulse.functions import sql_text as _q
-from salespulse.functions.months import MONTHS, month_number
+from salespulse.functions import sqlexpr as _x
+from salespulse.functions.months import MONTHS
 from salespulse.functions.text import store_key
-from salespulse.functions.time import utc_date
+from salespulse.functions.time import MICROS_PER_DAY
 from salespulse.operators import cleaning as _cleaning
 
 
@@ -18,28 +19,28 @@ def results_vs_deals(clean: DataFrame, deals: DataFrame) -> DataFrame:
     A full outer join on exact store text, year and month number; a missing
     side counts 0. Deal ids are counted once however often a deal repeats.
     """
+    months = " ".join(f"WHEN {_x.string(m)} THEN {i}" for i, m in enumerate(MONTHS, start=1))
     reported = (
-        clean.where(F.col("store").isNotNull())
-        .withColumn("month_no", month_number("month", MONTHS))
-        .where(F.col("month_no").isNotNull())
+        clean.selectExpr("store", "year", f"CASE month {months} END AS month_no", "sales")
+        .where("store IS NOT NULL AND month_no IS NOT NULL")
         .groupBy("store", "year", "month_no")
-        .agg(F.sum("sales").alias("reported_sales"))
+        .agg(F.expr("sum(sales) AS reported_sales"))
     )
-    closed = utc_date("closed_at")
+    closed = f"date_from_unix_date(CAST(floor(unix_micros(closed_at) / {MICROS_PER_DAY}L) AS INT))"
     recorded = (
-        deals.where(F.col("store").isNotNull())
-        .select("store", F.year(closed).alias("year"), F.month(closed).alias("month_no"), "deal_id")
+        deals.where("store IS NOT NULL")
+        .selectExpr("store", f"year({closed}) AS year", f"month({closed}) AS month_no", "deal_id")
         .groupBy("store", "year", "month_no")
-        .agg(F.countDistinct("deal_id").alias("deals"))
+        .agg(F.expr("count(DISTINCT deal_id) AS deals"))
     )
     joined = reported.join(recorded, on=["store", "year", "month_no"], how="full")
-    return joined.select(
+    return joined.selectExpr(
         "store",
-        F.col("year").cast("int").alias("year"),
-        F.col("month_no").cast("int").alias("month_no"),
-        F.coalesce("reported_sales", F.lit(0.0)).alias("reported_sales"),
-        F.coalesce("deals", F.lit(0)).cast("long").alias("deals"),
-        (F.coalesce("reported_sales", F.lit(0.0)) - F.coalesce("deals", F.lit(0))).alias("difference"),
+        "CAST(year AS INT) AS year",
+        "CAST(month_no AS INT) AS month_no",
+        "coalesce(reported_sales, 0.0D) AS reported_sales",
+        "CAST(coalesce(deals, 0) AS BIGINT) AS deals",
+        "coalesce(reported_sales, 0.0D) - coalesce(deals, 0) AS difference",
     )
 
 
