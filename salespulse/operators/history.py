@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salespulse.config import Thresholds
@@ -25,6 +25,7 @@ from salespulse.functions import sql_text as _q
 from salespulse.functions import sqlexpr as _x
 from salespulse.operators import alerts as _alerts
 from salespulse.operators.funnel import DEFAULT_STAGES, FunnelStages, with_conversion_rates
+from salespulse.plans import commits as _commits
 
 CRM_COLUMNS = (
     "lead_id",
@@ -65,6 +66,32 @@ def current_records(crm: DataFrame) -> DataFrame:
     return latest.selectExpr(*[f"r.{_x.ident(c)} AS {_x.ident(c)}" for c in cols])
 
 
+def merge_current_records(spark: SparkSession, updates: DataFrame, table: str) -> str:
+    """Merge CRM rows into the current-state table at ``table``; return the new version's name.
+
+    Each merge writes a new version (the previous current state plus the
+    updates, newest ``modified_at`` per lead) and commits it; readers take
+    the newest committed version. A rerun of the same updates gives the
+    same content, and a merge stopped half way is never read.
+    """
+    previous = _commits.latest(spark, table)
+    rows = updates.select(*[c for c in CRM_COLUMNS if c in updates.columns])
+    if previous is not None:
+        rows = spark.read.parquet(f"{table.rstrip('/')}/versions/{previous}").unionByName(rows)
+    version = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f")
+    current_records(rows).write.mode("errorifexists").parquet(f"{table.rstrip('/')}/versions/{version}")
+    _commits.commit(spark, table, version)
+    return version
+
+
+def read_current_records(spark: SparkSession, table: str) -> DataFrame:
+    """The newest committed version of the current-state table."""
+    version = _commits.latest(spark, table)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {table}")
+    return spark.read.parquet(f"{table.rstrip('/')}/versions/{version}")
+
+
 def _first_export_after(ts: str, first_micros: int, n_weeks: int) -> str:
     """SQL: index of the first export time strictly after ``ts`` (``n_weeks`` when none)."""
     delta = f"(unix_micros({ts}) - {first_micros}L)"
