@@ -187,9 +187,7 @@ def _ingest_batch(root: str):
             .dropDuplicates(["file_name", "line_no"])
             .select("file_name", "line_no", "line")
         )
-        enc = _exports.detect_file_encoding(lines)
-        recs = _exports.records(lines, enc)
-        hdrs = _exports.headers(lines, enc)
+        recs, hdrs = _exports.parsed_parts(lines)
         validation = _exports.validate_headers(hdrs)
         append_changes(validation, batch_id, f"{root}/files")
         valid = validation.where("is_valid").select("file_name")
