@@ -32,6 +32,17 @@ KPI_MEASURES = (
 )
 MIN_PERIOD_LENGTH = 7
 
+def conform_columns(df: DataFrame, column_map: dict[str, str]) -> DataFrame:
+    """Rename export headers to our names and keep only mapped columns that exist, in map order.
+
+    Renaming comes first, so headers with dots or spaces (``Prom. Tiempo
+    Venta``) never have to be resolved as column paths.
+    """
+    present = {src: dst for src, dst in column_map.items() if src in df.columns}
+    renamed = df.withColumnsRenamed(present)
+    return renamed.select(*[_x.ident(dst) for dst in present.values()])
+
+
 def parsed_year(c: str) -> Column:
     """Year as an int, truncated toward zero; null when unreadable or out of int range."""
     return F.expr(_x.year(_x.ident(c)))

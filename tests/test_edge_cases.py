@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from salespulse.config import Thresholds
 from salespulse.functions.numbers import parse_number, parse_percent, pct_rate, round_exact_binary
@@ -208,3 +207,12 @@ def test_alerts_do_not_depend_on_partitioning(spark, parts):
     for r in base_rows:
         codes.setdefault((r[2], r[3]), set()).add(r[1])
     assert not any({"A2", "B4"} <= c or {"A5", "B2"} <= c for c in codes.values())
+
+
+def test_conform_columns_renames_and_keeps_known(spark):
+    from salespulse.sources.exports import COLUMN_MAPS, RESULTS
+
+    df = spark.createDataFrame([("S", "2026", "x", "12.5")], ["Tienda", "Año", "Extra", "Prom. Tiempo Venta"])
+    out = cleaning.conform_columns(df, COLUMN_MAPS[RESULTS])
+    assert out.columns == ["store", "year", "avg_time_to_sale"]
+    assert out.collect()[0].avg_time_to_sale == "12.5"
