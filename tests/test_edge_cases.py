@@ -216,3 +216,18 @@ def test_conform_columns_renames_and_keeps_known(spark):
     out = cleaning.conform_columns(df, COLUMN_MAPS[RESULTS])
     assert out.columns == ["store", "year", "avg_time_to_sale"]
     assert out.collect()[0].avg_time_to_sale == "12.5"
+
+
+def test_monthly_funnel_sums_to_stage_counts(spark):
+    from tests.conftest import data_dir
+
+    crm = spark.read.parquet(f"{data_dir('odd')}/crm_leads.parquet")
+    monthly = funnel.store_funnel_by_month(crm).groupBy("store").sum("leads", "demos", "sales")
+    got = {tuple(r) for r in monthly.collect()}
+    assert got == {tuple(r) for r in funnel.stage_counts(crm).collect()}
+
+
+def test_dedupe_keeps_one_alert_per_key(spark):
+    rows = [("red", "A1", "S", None, "m", 0.0, "t", "d")] * 3 + [("red", "A5", "S", "R", "m", 45.0, "t", "d")] * 2
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {'double' if c == 'value' else 'string'}" for c in alerts.ALERT_COLUMNS))
+    assert alerts.dedupe_alerts(df.unionByName(df)).count() == 2
