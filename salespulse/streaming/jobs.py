@@ -179,11 +179,20 @@ def store_funnel_result(spark: SparkSession, sink: str) -> DataFrame:
 def _ingest_batch(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        append_changes(batch.withColumn("export_week", _exports.export_week("file_name")), batch_id, f"{root}/lines")
-        touched = batch.select("file_name").distinct()
+        tagged = batch.withColumn("export_week", _exports.export_week("file_name"))
+        append_changes(tagged, batch_id, f"{root}/lines", partition_by=("export_week",))
+        touched = tagged.select("file_name", "export_week").distinct()
+        # The weeks a batch touches are few; reading only their partitions keeps
+        # each batch's work proportional to the files it touches, not to history.
+        weeks = [r.export_week for r in touched.select("export_week").distinct().collect()]
+        known = [w for w in weeks if w is not None]
+        cond = F.col("export_week").isin(*known) if known else F.lit(False)
+        if len(known) < len(weeks):
+            cond = cond | F.col("export_week").isNull()
         lines = (
             spark.read.parquet(f"{root}/lines")
-            .join(touched, on="file_name", how="left_semi")
+            .where(cond)
+            .join(touched.select("file_name"), on="file_name", how="left_semi")
             .dropDuplicates(["file_name", "line_no"])
             .select("file_name", "line_no", "line")
         )
