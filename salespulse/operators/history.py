@@ -161,8 +161,11 @@ def conversion_alerts_by_week(weekly_funnel: DataFrame, t: Thresholds = Threshol
 
 # Reference SQL (DuckDB, over views named after the tables).
 
+_NAIVE = {"created_at": "created_at AT TIME ZONE 'UTC' AS created_at",
+          "modified_at": "modified_at AT TIME ZONE 'UTC' AS modified_at"}
+
 CRM_CURRENT_RECORDS_SQL = f"""
-SELECT {", ".join(CRM_COLUMNS)} FROM (
+SELECT {", ".join(_NAIVE.get(c, c) for c in CRM_COLUMNS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY modified_at DESC) AS rn FROM crm_leads
 ) r WHERE rn = 1
 """
@@ -177,7 +180,7 @@ WITH weeks AS (
   SELECT w.as_of, v.*, row_number() OVER (PARTITION BY w.as_of, v.lead_id ORDER BY v.modified_at DESC) AS rn
   FROM weeks w JOIN versions v ON v.modified_at < w.as_of
 )
-SELECT as_of, store, count(*) FILTER (WHERE stage = 'CRM') AS leads,
+SELECT as_of AT TIME ZONE 'UTC' AS as_of, store, count(*) FILTER (WHERE stage = 'CRM') AS leads,
        count(*) FILTER (WHERE stage = 'Demostracion') AS demos, count(*) FILTER (WHERE stage = 'Ventas') AS sales
 FROM current
 WHERE rn = 1 AND approval = 'AUTORIZADO' AND store IS NOT NULL AND stage IS NOT NULL
