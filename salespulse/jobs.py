@@ -43,6 +43,7 @@ from salespulse.sources.tables import (
 
 
 def thresholds(spark: SparkSession, base: str) -> Thresholds:
+    """Alert thresholds from the alert_thresholds table (defaults for names it lacks)."""
     return load_thresholds(read_table(spark, base, ALERT_THRESHOLDS))
 
 
@@ -50,18 +51,22 @@ def thresholds(spark: SparkSession, base: str) -> Thresholds:
 
 
 def clean_results(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly store results with every measure parsed (unreadable as 0), rows without a valid year dropped."""
     return _cleaning.clean_results(read_table(spark, base, STORE_RESULTS))
 
 
 def clean_rep_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Rep KPI rows with a period of 7+ characters, every measure parsed (unreadable as 0)."""
     return _cleaning.clean_rep_kpis(read_table(spark, base, REP_KPIS))
 
 
 def rejected_export_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Results and KPI rows that cleaning drops, with the reason, as a quarantine list."""
     return _cleaning.rejected_rows(read_table(spark, base, STORE_RESULTS), read_table(spark, base, REP_KPIS))
 
 
 def export_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Blank, numeric and unreadable cell counts per measure column of the exports."""
     return _cleaning.export_quality_report(
         read_table(spark, base, STORE_RESULTS),
         read_table(spark, base, REP_KPIS),
@@ -71,10 +76,12 @@ def export_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def results_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Store-year-month keys held more than once in the cleaned results, and whether sales disagree."""
     return _cleaning.results_duplicate_keys(clean_results(spark, base))
 
 
 def latest_year_results(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned results rows of the greatest year in the whole export."""
     return _trends.latest_year_rows(clean_results(spark, base))
 
 
@@ -82,22 +89,27 @@ def latest_year_results(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Approved CRM records per store in the lead, demo and sale stages."""
     return _funnel.stage_counts(read_table(spark, base, CRM_LEADS))
 
 
 def field_potential(spark: SparkSession, base: str) -> DataFrame:
+    """Potential drone sales seen in field visits, summed per store."""
     return _funnel.field_potential(read_table(spark, base, FIELD_VISITS))
 
 
 def store_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Lead, demo and sale counts per store with field potential, as the weekly report shows them."""
     return _funnel.store_funnel(read_table(spark, base, CRM_LEADS), read_table(spark, base, FIELD_VISITS))
 
 
 def conversion_rates(spark: SparkSession, base: str) -> DataFrame:
+    """The store funnel with lead-to-sale and demo-to-sale percentages."""
     return _funnel.conversion_rates(read_table(spark, base, CRM_LEADS), read_table(spark, base, FIELD_VISITS))
 
 
 def store_funnel_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Approved funnel counts per store and UTC month of lead entry, for trend charts."""
     return _funnel.store_funnel_by_month(read_table(spark, base, CRM_LEADS))
 
 
@@ -105,22 +117,27 @@ def store_funnel_by_month(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Per store in the latest year: rows, trailing zero-sales rows and the last row's leads."""
     return _trends.sales_streaks(latest_year_results(spark, base))
 
 
 def store_sales_series(spark: SparkSession, base: str) -> DataFrame:
+    """Per store, latest-year month names, sales and leads as arrays in month order."""
     return _trends.store_sales_series(latest_year_results(spark, base))
 
 
 def rep_kpi_series(spark: SparkSession, base: str) -> DataFrame:
+    """Per rep and store, period texts and KPI values in period order."""
     return _trends.rep_kpi_series(clean_rep_kpis(spark, base))
 
 
 def rep_kpi_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per rep and store with 2+ KPI rows: last two values, their drop in points and whether both are low."""
     return _trends.rep_kpi_trend(clean_rep_kpis(spark, base), thresholds(spark, base))
 
 
 def store_signals(spark: SparkSession, base: str) -> DataFrame:
+    """Latest-year store streaks joined to the store's funnel conversion metrics."""
     return _trends.store_signals(sales_streaks(spark, base), conversion_rates(spark, base))
 
 
@@ -128,6 +145,7 @@ def store_signals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def all_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The ten red and amber alerts for stores and reps, with metric, value and messages."""
     t = thresholds(spark, base)
     trend = _trends.rep_kpi_trend(clean_rep_kpis(spark, base), t)
     return _alerts.all_alerts(store_signals(spark, base), trend, t)
@@ -143,54 +161,67 @@ def _rule(spark: SparkSession, base: str, code: str) -> DataFrame:
 
 
 def alert_zero_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Red A1: enough leads and some demos but a rounded lead-to-sale rate of 0."""
     return _rule(spark, base, "A1")
 
 
 def alert_sales_drought(spark: SparkSession, base: str) -> DataFrame:
+    """Red A2: latest-year results end in a critical run of zero-sales months."""
     return _rule(spark, base, "A2")
 
 
 def alert_sustained_low_kpi(spark: SparkSession, base: str) -> DataFrame:
+    """Red A3: a rep's last two KPI values are both under the red level."""
     return _rule(spark, base, "A3")
 
 
 def alert_no_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Red A4: the store's last latest-year results row shows no leads."""
     return _rule(spark, base, "A4")
 
 
 def alert_kpi_collapse(spark: SparkSession, base: str) -> DataFrame:
+    """Red A5: a rep's KPI fell critically between the last two periods."""
     return _rule(spark, base, "A5")
 
 
 def alert_unconverted_potential(spark: SparkSession, base: str) -> DataFrame:
+    """Amber B1: high field potential with a lead-to-sale rate under the amber level."""
     return _rule(spark, base, "B1")
 
 
 def alert_kpi_decline(spark: SparkSession, base: str) -> DataFrame:
+    """Amber B2: a rep's KPI fell moderately between the last two periods."""
     return _rule(spark, base, "B2")
 
 
 def alert_low_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Amber B3: the rounded lead-to-sale rate lies in the warning band."""
     return _rule(spark, base, "B3")
 
 
 def alert_sales_pause(spark: SparkSession, base: str) -> DataFrame:
+    """Amber B4: a trailing run of zero-sales months short of critical."""
     return _rule(spark, base, "B4")
 
 
 def alert_demos_not_closing(spark: SparkSession, base: str) -> DataFrame:
+    """Amber B5: many demos with a low rounded demo-to-sale rate."""
     return _rule(spark, base, "B5")
 
 
 def ordered_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts numbered within each level in the dashboard's listing order."""
     return _alerts.ordered_alerts(all_alerts(spark, base))
 
 
 def alert_counts_by_store(spark: SparkSession, base: str) -> DataFrame:
+    """Red and amber alert counts per store, rep alerts included."""
     return _alerts.alert_counts_by_store(all_alerts(spark, base))
 
 
 def alert_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Each alert's rendered title and detail."""
     return _alerts.alert_messages(all_alerts(spark, base))
 
 
@@ -198,12 +229,14 @@ def alert_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def market_profile(spark: SparkSession, base: str) -> DataFrame:
+    """All eleven market frequency profiles in one long table, top-8 cuts applied."""
     return _profiles.market_profile(
         read_table(spark, base, CRM_LEADS), read_table(spark, base, FIELD_VISITS), read_table(spark, base, CLOSED_DEALS)
     )
 
 
 def market_profile_by_store(spark: SparkSession, base: str) -> DataFrame:
+    """The market frequency profiles per store, for the dashboard's store filter."""
     return _profiles.market_profile_by_store(
         read_table(spark, base, CRM_LEADS), read_table(spark, base, FIELD_VISITS), read_table(spark, base, CLOSED_DEALS)
     )
@@ -215,50 +248,62 @@ def _dimension(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def profile_customer_type(spark: SparkSession, base: str) -> DataFrame:
+    """Prospects by customer type."""
     return _dimension(spark, base, "perfil_cliente")
 
 
 def profile_product_interest(spark: SparkSession, base: str) -> DataFrame:
+    """Top 8 drone models prospects are interested in."""
     return _dimension(spark, base, "interes_dron")
 
 
 def profile_payment_type(spark: SparkSession, base: str) -> DataFrame:
+    """Prospects by preferred payment type."""
     return _dimension(spark, base, "tipo_pago")
 
 
 def profile_lead_source(spark: SparkSession, base: str) -> DataFrame:
+    """Prospects by acquisition channel."""
     return _dimension(spark, base, "procedencia_cliente")
 
 
 def profile_crops(spark: SparkSession, base: str) -> DataFrame:
+    """Top 8 crop answers of prospects."""
     return _dimension(spark, base, "cultivos")
 
 
 def profile_payback_months(spark: SparkSession, base: str) -> DataFrame:
+    """Top 8 expected payback answers from field visits."""
     return _dimension(spark, base, "roi_meses")
 
 
 def profile_purchase_intent(spark: SparkSession, base: str) -> DataFrame:
+    """Field visits by stated intent to buy."""
     return _dimension(spark, base, "intencion_compra")
 
 
 def profile_purchase_barriers(spark: SparkSession, base: str) -> DataFrame:
+    """Top 8 purchase barriers named in field visits."""
     return _dimension(spark, base, "limitantes_compra")
 
 
 def profile_product_use(spark: SparkSession, base: str) -> DataFrame:
+    """Closed deals by intended drone use."""
     return _dimension(spark, base, "uso_dron")
 
 
 def profile_sales_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Closed deals by direct or subdealer segment."""
     return _dimension(spark, base, "segmento_venta")
 
 
 def profile_financing(spark: SparkSession, base: str) -> DataFrame:
+    """Closed deals by financing type."""
     return _dimension(spark, base, "financiamiento")
 
 
 def avg_hectares(spark: SparkSession, base: str) -> DataFrame:
+    """Mean readable prospect farm area per store, rounded to whole hectares (ties to even)."""
     return _profiles.avg_hectares(read_table(spark, base, CRM_LEADS))
 
 
@@ -266,23 +311,28 @@ def avg_hectares(spark: SparkSession, base: str) -> DataFrame:
 
 
 def detect_file_encoding(spark: SparkSession, base: str) -> DataFrame:
+    """Encoding (utf-8, utf-8-sig, latin-1) and line count of every raw export file."""
     return _exports.detect_file_encoding(read_table(spark, base, EXPORT_LINES))
 
 
 def parse_export_files(spark: SparkSession, base: str) -> DataFrame:
+    """Every data record of every raw export file, as a map from header name to cell."""
     return _exports.parse_export_files(read_table(spark, base, EXPORT_LINES))
 
 
 def validate_export_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Per export file, the required columns its header lacks and whether it is valid."""
     return _exports.validate_export_headers(read_table(spark, base, EXPORT_LINES))
 
 
 def load_results_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Records of valid results export files under our column names, still as text."""
     landed = _exports.land_all(read_table(spark, base, EXPORT_LINES), [_exports.RESULTS])
     return landed[_exports.RESULTS]
 
 
 def load_export_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Files and rows landed per export kind from the raw files."""
     return _exports.landing_summary(_exports.land_all(read_table(spark, base, EXPORT_LINES)))
 
 
@@ -290,28 +340,34 @@ def load_export_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def results_vs_deals(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly sales reported per store next to distinct deals closed that month."""
     return _reconcile.results_vs_deals(clean_results(spark, base), read_table(spark, base, CLOSED_DEALS))
 
 
 def orphan_lead_refs(spark: SparkSession, base: str) -> DataFrame:
+    """Field visits and closed deals pointing at a lead id absent from the CRM export."""
     return _reconcile.orphan_lead_refs(
         read_table(spark, base, CRM_LEADS), read_table(spark, base, FIELD_VISITS), read_table(spark, base, CLOSED_DEALS)
     )
 
 
 def store_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Store cells that differ only in case or white space, grouped by normalised key."""
     return _reconcile.store_name_variants(*[read_table(spark, base, t).select("store") for t in REPORT_INPUTS])
 
 
 def crm_current_records(spark: SparkSession, base: str) -> DataFrame:
+    """The newest version of each CRM lead."""
     return _history.current_records(read_table(spark, base, CRM_LEADS))
 
 
 def funnel_as_of_weeks(spark: SparkSession, base: str) -> DataFrame:
+    """Each store's funnel as it stood at every weekly export time, from CRM record versions."""
     return _history.funnel_as_of_weeks(read_table(spark, base, CRM_LEADS))
 
 
 def conversion_alerts_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts A1, B3 and B5 backfilled for every weekly export time."""
     return _history.conversion_alerts_by_week(funnel_as_of_weeks(spark, base), thresholds(spark, base))
 
 
@@ -319,14 +375,17 @@ def conversion_alerts_by_week(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct prospects per store (HyperLogLog)."""
     return _sketches.approx_distinct_leads(read_table(spark, base, CRM_LEADS))
 
 
 def approx_hectares_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated median and 90th percentile farm area per store, with exact counts."""
     return _sketches.approx_hectares_quantiles(read_table(spark, base, CRM_LEADS))
 
 
 def approx_top_values(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated top-8 values of the four cut market dimensions (frequent-items sketch)."""
     return _sketches.approx_top_values(
         {"crm_leads": read_table(spark, base, CRM_LEADS), "field_visits": read_table(spark, base, FIELD_VISITS)}
     )
@@ -345,11 +404,13 @@ def weekly_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows read per input and written per report section and alert level."""
     inputs = _inputs.read_inputs(spark, base)
     return _report.run_counts(inputs, _report.sections(spark, inputs))
 
 
 def report_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The dashboard document as independent JSON fragments."""
     inputs = _inputs.read_inputs(spark, base)
     t = inputs.thresholds()
     report = _report.sections(spark, inputs, t)
@@ -358,6 +419,7 @@ def report_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def threshold_sensitivity(spark: SparkSession, base: str) -> DataFrame:
+    """Alert counts per rule when one threshold is scaled up or down."""
     t = thresholds(spark, base)
     trend = _trends.rep_kpi_trend(clean_rep_kpis(spark, base), t)
     return _sensitivity.threshold_sensitivity(store_signals(spark, base), trend, t)
@@ -367,6 +429,7 @@ def threshold_sensitivity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streaming_weekly_new_leads(spark: SparkSession, base: str) -> DataFrame:
+    """New leads per store and week, from the CRM table read as a stream to its end."""
     root = run_dir(spark, "streaming_weekly_new_leads")
     stream = _sinks.parquet_stream(spark, table_path(base, CRM_LEADS))
     _streams.run_weekly_new_leads(stream, f"{root}/sink", f"{root}/checkpoint")
@@ -374,6 +437,7 @@ def streaming_weekly_new_leads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streaming_field_potential(spark: SparkSession, base: str) -> DataFrame:
+    """Field potential per store from visits read as a stream, repeated forms counted once."""
     root = run_dir(spark, "streaming_field_potential")
     stream = _sinks.parquet_stream(spark, table_path(base, FIELD_VISITS))
     _streams.run_field_potential(stream, f"{root}/sink", f"{root}/checkpoint")
@@ -381,6 +445,7 @@ def streaming_field_potential(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streaming_store_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Store funnel over each lead's newest version, from CRM rows read as a stream."""
     root = run_dir(spark, "streaming_store_funnel")
     stream = _sinks.parquet_stream(spark, table_path(base, CRM_LEADS))
     _streams.run_store_funnel(stream, f"{root}/sink", f"{root}/checkpoint")
@@ -388,6 +453,7 @@ def streaming_store_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streaming_export_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Records of valid export files, from the raw lines read as a stream."""
     root = run_dir(spark, "streaming_export_ingest")
     stream = _sinks.parquet_stream(spark, table_path(base, EXPORT_LINES))
     _streams.run_export_ingest(stream, f"{root}/out", f"{root}/checkpoint")
@@ -398,10 +464,12 @@ def streaming_export_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lead_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Sale probability of each open approved lead, from a model fitted on resolved leads."""
     return _models.lead_scoring(read_table(spark, base, CRM_LEADS), read_table(spark, base, FIELD_VISITS))
 
 
 def store_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next-month sales forecast per store from its monthly history."""
     return _models.store_sales_forecast(clean_results(spark, base))
 
 
@@ -409,8 +477,10 @@ def store_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rep_activity_vs_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Per rep, store and period: activities summed with their targets and as ratios."""
     return _activity.rep_activity_vs_targets(clean_rep_kpis(spark, base))
 
 
 def store_kpi_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per store and period: mean KPI and shares of rows under the red and amber levels."""
     return _activity.store_kpi_summary(clean_rep_kpis(spark, base), thresholds(spark, base))
