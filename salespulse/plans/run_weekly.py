@@ -1,6 +1,7 @@
-"""Command-line entry for the weekly report, for ``spark-submit``.
+"""Command-line entry for the weekly report.
 
-    spark-submit -m salespulse.plans.run_weekly --base /data/exports --out /reports/weekly
+    python -m salespulse.plans.run_weekly --base /data/exports --out /reports/weekly
+    spark-submit --py-files salespulse.zip salespulse/plans/run_weekly.py --base ... --out ...
 
 Reads the tables under ``--base``, writes every section under ``--out`` as a
 new run, commits it, and prints the run id and section row counts.
