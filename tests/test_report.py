@@ -34,6 +34,9 @@ def test_write_commit_and_read_back(spark):
     sections = report.sections(spark, ins)
     for name in report.SECTIONS:
         assert report.read_section(spark, out, name).count() == sections[name].count()
+    doc = spark.read.parquet(f"{out}/runs/{first}/{report.DOCUMENT}")
+    assert doc.where("section = 'last_update'").collect()[0].doc == '"2026-12-28"'
+    assert spark.read.parquet(f"{out}/runs/{first}/{report.QUARANTINE}").count() >= 0
     second = report.write_weekly_report(spark, ins, out, run_date=dt.date(2027, 1, 4))
     assert report.current_run(spark, out) == second
     audit = report.audit_counts(spark, out)
