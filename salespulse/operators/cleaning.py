@@ -32,6 +32,7 @@ KPI_MEASURES = (
 )
 MIN_PERIOD_LENGTH = 7
 
+
 def conform_columns(df: DataFrame, column_map: dict[str, str]) -> DataFrame:
     """Rename export headers to our names and keep only mapped columns that exist, in map order.
 
