@@ -399,8 +399,7 @@ def weekly_report(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "weekly_report")
     inputs = _inputs.read_inputs(spark, base)
     run_id = _report.write_weekly_report(spark, inputs, out)
-    written = {s: spark.read.parquet(f"{out}/runs/{run_id}/{s}") for s in _report.SECTIONS}
-    return _report.section_counts(written)
+    return spark.read.parquet(f"{out}/runs/{run_id}/{_report.SECTION_COUNTS}")
 
 
 def run_counts(spark: SparkSession, base: str) -> DataFrame:
