@@ -92,8 +92,12 @@ def score_leads(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def lead_scoring(crm: DataFrame, visits: DataFrame, stages: FunnelStages = DEFAULT_STAGES) -> DataFrame:
-    """Score every open approved lead (current stage neither sold nor lost)."""
-    features = lead_features(crm, visits, stages).cache()
+    """Score every open approved lead (current stage neither sold nor lost).
+
+    The fit persists its own training instances for the optimiser's passes
+    and releases them afterwards, so nothing stays pinned in memory.
+    """
+    features = lead_features(crm, visits, stages)
     model = fit_lead_model(features)
     return score_leads(model, features.where(F.col("label").isNull()))
 
