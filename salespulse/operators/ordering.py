@@ -30,16 +30,27 @@ def running_sum(
     order: Sequence[str],
     value: Column,
     out: str,
+    groups: Sequence[Column] = (),
 ) -> DataFrame:
     """Add ``out`` = inclusive running sum of ``value`` within ``by``, following ``order``.
 
     ``blocks`` are expressions that are non-decreasing along ``order`` within
     each ``by`` group (a coarse prefix of the order). ``order`` must make
     rows unique within ``by`` for the result to be deterministic.
+
+    ``groups``, when given, is a coarser prefix still (non-decreasing along
+    the blocks): block offsets are then summed within each group, and group
+    offsets over the groups, so no single window holds every block of a
+    ``by`` key.
     """
     by, order = list(by), list(order)
     block_names = [f"_rs_b{i}" for i in range(len(blocks))]
-    keyed = df.withColumns({n: b for n, b in zip(block_names, blocks)}).withColumn("_rs_value", value)
+    group_names = [f"_rs_g{i}" for i in range(len(groups))]
+    keyed = (
+        df.withColumns({n: b for n, b in zip(block_names, blocks)})
+        .withColumns({n: g for n, g in zip(group_names, groups)})
+        .withColumn("_rs_value", value)
+    )
     part = ", ".join(_x.ident(c) for c in [*by, *block_names])
     order_sql = ", ".join(_x.ident(c) for c in order)
     local = keyed.selectExpr(
@@ -47,20 +58,42 @@ def running_sum(
         f"sum(_rs_value) OVER (PARTITION BY {part} ORDER BY {order_sql} "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _rs_local",
     )
-    totals = keyed.groupBy(*by, *block_names).agg(F.expr("sum(_rs_value) AS _rs_total"))
+    totals = keyed.groupBy(*by, *group_names, *block_names).agg(F.expr("sum(_rs_value) AS _rs_total"))
     keys = [*by, *block_names]
-    by_part = f"PARTITION BY {', '.join(_x.ident(c) for c in by)} " if by else ""
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+    def _partition(cols: list[str]) -> str:
+        return f"PARTITION BY {', '.join(_x.ident(c) for c in cols)} " if cols else ""
+
     blocks_order = ", ".join(_x.ident(c) for c in block_names)
     offsets = totals.selectExpr(
-        *[f"{_x.ident(k)} AS _rs_o{i}" for i, k in enumerate(keys)],
-        f"coalesce(sum(_rs_total) OVER ({by_part}ORDER BY {blocks_order} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _rs_offset",
+        "*",
+        f"coalesce(sum(_rs_total) OVER ({_partition([*by, *group_names])}ORDER BY {blocks_order} {before}), 0) "
+        "AS _rs_offset",
     )
+    if group_names:
+        group_totals = totals.groupBy(*by, *group_names).agg(F.expr("sum(_rs_total) AS _rs_gtotal"))
+        groups_order = ", ".join(_x.ident(c) for c in group_names)
+        group_offsets = group_totals.selectExpr(
+            *[f"{_x.ident(k)} AS _rs_q{i}" for i, k in enumerate([*by, *group_names])],
+            f"coalesce(sum(_rs_gtotal) OVER ({_partition(by)}ORDER BY {groups_order} {before}), 0) AS _rs_goffset",
+        )
+        gkeys = [*by, *group_names]
+        gcond = [offsets[k].eqNullSafe(group_offsets[f"_rs_q{i}"]) for i, k in enumerate(gkeys)]
+        offsets = offsets.join(group_offsets, on=gcond, how="inner").withColumn(
+            "_rs_offset", F.col("_rs_offset") + F.col("_rs_goffset")
+        )
+    offsets = offsets.selectExpr(*[f"{_x.ident(k)} AS _rs_o{i}" for i, k in enumerate(keys)], "_rs_offset")
     # Block keys may be null (a store alert has no rep), so match null-safely.
     cond = [local[k].eqNullSafe(offsets[f"_rs_o{i}"]) for i, k in enumerate(keys)]
     joined = local.join(offsets, on=cond, how="inner")
     return joined.withColumn(out, F.col("_rs_offset") + F.col("_rs_local")).drop(
-        *block_names, *[f"_rs_o{i}" for i in range(len(keys))], "_rs_value", "_rs_local", "_rs_offset"
+        *block_names,
+        *group_names,
+        *[f"_rs_o{i}" for i in range(len(keys))],
+        "_rs_value",
+        "_rs_local",
+        "_rs_offset",
     )
 
 
@@ -75,6 +108,7 @@ def positions(
     blocks: Sequence[Column],
     order: Sequence[str],
     out: str = "position",
+    groups: Sequence[Column] = (),
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... within ``by`` following ``order`` (like ``row_number``)."""
-    return running_sum(df, by, blocks, order, F.lit(1).cast("long"), out)
+    return running_sum(df, by, blocks, order, F.lit(1).cast("long"), out, groups)

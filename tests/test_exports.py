@@ -137,6 +137,10 @@ def test_running_sum_spans_partitions(spark):
     assert {r.o: r.s for r in got.collect()} == brute
     pos = positions(df, ["k"], line_blocks("o", 37), ["o"])
     assert {r.o: r.position for r in pos.collect()} == {i: i // 3 + 1 for i in range(5000)}
+    grouped = positions(df, ["k"], line_blocks("o", 37), ["o"], groups=line_blocks("o", 370))
+    assert {r.o: r.position for r in grouped.collect()} == {i: i // 3 + 1 for i in range(5000)}
+    summed = running_sum(df, ["k"], line_blocks("o", 50), ["o"], F.col("v"), "s", groups=line_blocks("o", 700))
+    assert {r.o: r.s for r in summed.collect()} == brute
 
 
 def test_land_results(case):
