@@ -93,7 +93,7 @@ def train(labelled: DataFrame) -> Model:
         for lines in batch.to_pylist():
             lines = [x for x in lines or [] if x["role"] in ROLES]
             path = [2 * ROLES.index(x["role"]) + (not x["opens"]) for x in lines]
-            keys = [(-1, -1, path[0])] * bool(path) + [(-1, a, b) for a, b in zip(path, path[1:])]
+            keys = [(-1, -1, first) for first in path[:1]] + [(-1, a, b) for a, b in zip(path, path[1:])]
             keys += [(k, s, int(v)) for s, row in zip(path, observe([x["line"] or "" for x in lines])) for k, v in enumerate(row)]
             for key in keys:
                 found[key] = found.get(key, 0) + 1
