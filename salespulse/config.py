@@ -12,10 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# The parameter table never holds more than a handful of rows; anything
-# larger is not a threshold table and is refused rather than collected.
-MAX_THRESHOLD_ROWS = 1000
-
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -48,10 +44,7 @@ class Thresholds:
 
 def load_thresholds(table: DataFrame) -> Thresholds:
     """Read thresholds from a ``(name, value)`` table; unknown names are ignored,
-    absent names keep their defaults."""
-    rows = table.select("name", "value").limit(MAX_THRESHOLD_ROWS + 1).collect()
-    if len(rows) > MAX_THRESHOLD_ROWS:
-        raise ValueError(f"threshold table has more than {MAX_THRESHOLD_ROWS} rows")
-    known = set(Thresholds.names())
-    values = {r["name"]: float(r["value"]) for r in rows if r["name"] in known and r["value"] is not None}
+    absent names keep their defaults. Of a name that is repeated the greatest value counts."""
+    known = table.where(table["name"].isin(Thresholds.names()) & table["value"].isNotNull())
+    values = {r["name"]: float(r["value"]) for r in known.groupBy("name").agg({"value": "max"}).toDF("name", "value").collect()}
     return Thresholds(**values)

@@ -10,6 +10,8 @@ the reason, as a quarantine beside the cleaned tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def conform_columns(df: DataFrame, column_map: dict[str, str]) -> DataFrame:
     return renamed.select(*[_x.ident(dst) for dst in present.values()])
 
 
+def with_optional_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add the columns that an export may lack, as null text."""
+    return df.selectExpr("*", *[f"CAST(NULL AS STRING) AS {_x.ident(c)}" for c in names if c not in df.columns])
+
+
 def parsed_year(c: str) -> Column:
     """Year as an int, truncated toward zero; null when unreadable or out of int range."""
     return F.expr(_x.year(_x.ident(c)))
@@ -70,7 +77,9 @@ def clean_results(results: DataFrame) -> DataFrame:
 
     ``effectiveness`` loses every ``%`` before parsing and stays on the
     percent scale (``85%`` is 85). ``store`` and ``month`` are kept as given.
+    A measure that the export lacks is 0.
     """
+    results = with_optional_columns(results, (*RESULT_MEASURES, "effectiveness"))
     return results.where(_valid_year_sql("year")).selectExpr(
         "CAST(row_no AS BIGINT) AS row_no",
         "store",
@@ -85,8 +94,9 @@ def clean_rep_kpis(kpis: DataFrame) -> DataFrame:
     """One row per KPI row with a usable period text; every measure parsed, unreadable as 0.
 
     The period is not parsed; ``kpi`` gets no percent handling, so ``57%``
-    and ``0,57`` both read as 0.
+    and ``0,57`` both read as 0. A measure that the export lacks is 0.
     """
+    kpis = with_optional_columns(kpis, (*KPI_MEASURES, "kpi2"))
     return kpis.where(_valid_period_sql("period")).selectExpr(
         "CAST(row_no AS BIGINT) AS row_no",
         "store",

@@ -231,3 +231,12 @@ def test_dedupe_keeps_one_alert_per_key(spark):
     rows = [("red", "A1", "S", None, "m", 0.0, "t", "d")] * 3 + [("red", "A5", "S", "R", "m", 45.0, "t", "d")] * 2
     df = spark.createDataFrame(rows, ", ".join(f"{c} {'double' if c == 'value' else 'string'}" for c in alerts.ALERT_COLUMNS))
     assert alerts.dedupe_alerts(df.unionByName(df)).count() == 2
+
+
+def test_optional_measures_may_be_absent(spark):
+    results = spark.createDataFrame([(1, "S", "2026", "Enero", "3", "4")], "row_no long, store string, year string, month string, sales string, leads string")
+    row = cleaning.clean_results(results).first()
+    assert (row["sales"], row["leads"], row["meetings"], row["effectiveness"]) == (3.0, 4.0, 0.0, 0.0)
+    kpis = spark.createDataFrame([(1, "S", "R", "2026-01", "0.5")], "row_no long, store string, rep string, period string, kpi string")
+    row = cleaning.clean_rep_kpis(kpis).first()
+    assert (row["kpi"], row["demos"], row["kpi2"]) == (0.5, 0.0, None)
