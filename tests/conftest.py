@@ -43,8 +43,7 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="salespulse-ckpt-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salespulse-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
