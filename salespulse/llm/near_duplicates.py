@@ -161,9 +161,10 @@ def shared(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     total = np.zeros((len(sets), len(sets)), np.float64)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    for first in range(0, columns, width):
         part = slice(*np.searchsorted(column, [first, first + width]))
-        matrix = np.zeros((len(sets), width), np.float32)
+        matrix = np.zeros((len(sets), min(width, columns - first)), np.float32)
         matrix[owner[part], column[part] - first] = 1
         total += matrix @ matrix.T
     return total
@@ -237,6 +238,27 @@ def find_plausible(percent: int):
 BLOCK = 256
 
 
+#: Bits of the largest filter that is broadcast: 16 MB.
+FILTER_BITS = 1 << 27
+
+
+def likely_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among the distinct ``doc`` of ``ids``, and about one in 64 others.
+
+    Spares a shuffle of all texts where few are needed. Each id sets one bit of a bitmap of at most ``FILTER_BITS``; with
+    more ids than it can tell apart, more rows pass.
+    """
+    bits = min(FILTER_BITS, 1 << (64 * ids.count()).bit_length())
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(bits))
+    maps = ids.select(place("doc").alias("p")).groupBy(F.bitmap_bucket_number("p").alias("_bucket"))
+    maps = maps.agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("_map"))
+    rows = docs.withColumn("_p", place("doc_id")).withColumn("_bit", F.bitmap_bit_position("_p"))
+    byte = F.conv(F.hex(F.expr("substring(_map, CAST(_bit DIV 8 AS INT) + 1, 1)")), 16, 10).cast("int")
+    hit = byte.bitwiseAND(F.expr("shiftleft(1, CAST(_bit % 8 AS INT))")) != 0
+    joined = rows.join(F.broadcast(maps), F.bitmap_bucket_number("_p") == F.col("_bucket")).where(hit)
+    return joined.select(docs.columns)
+
+
 def links_in(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` within groups of rows ``group, doc, label``, confirmed on the texts of ``docs``."""
     rows = groups.join(docs.select(F.col("doc_id").alias("doc"), "text"), "doc")
@@ -275,7 +297,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     rays = rays.join(blocks, "centre").select("centre", F.pmod(F.xxhash64("doc"), "blocks").alias("block"), "doc")
     rays = rays.unionByName(rays.select("centre", "block", F.col("centre").alias("doc")).distinct())
     rays = rays.select(F.struct("centre", "block").alias("group"), "doc", F.col("doc").alias("label"))
-    texts = docs.where("doc_id IS NOT NULL")
+    texts = stored(likely_in(docs.select("doc_id", "text"), buckets.select("doc").distinct()), "near-duplicates-texts")
     links = stored(links_in(rays, texts, percent), "near-duplicates-links")
     found = stored(components(links), "near-duplicates-components")
 
