@@ -88,6 +88,12 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(waits) / np.log(BASE)), 0, TOP).astype(np.uint16)
 
 
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """A hash of each band of each row of registers."""
+    keys = values.reshape(-1, BANDS, ROWS).astype(np.uint64)
+    return mixed((keys * PLACES[:ROWS]).sum(2) + np.arange(BANDS, dtype=np.uint64) * STEP).view(np.int64)
+
+
 SKETCH = "struct<size:long,low:long,high:long,bands:array<long>,registers:binary>"
 
 
@@ -114,8 +120,7 @@ def sketch(texts: pa.Array) -> pa.Array:
                 held = 0
     flush()
     values = np.concatenate(parts) if parts else np.zeros((0, BANDS * ROWS), np.uint16)
-    keys = values.reshape(-1, BANDS, ROWS).astype(np.uint64)
-    keys = mixed((keys * PLACES[:ROWS]).sum(2) + np.arange(BANDS, dtype=np.uint64) * STEP).view(np.int64)
+    keys = band_keys(values)
     ends = np.zeros(len(texts) + 1, np.int64)
     ends[np.add(rows, 1, dtype=int)] = 1
     ends = np.cumsum(ends)
@@ -127,12 +132,15 @@ def sketch(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["size", "low", "high", "bands", "registers"])
 
 
-def estimated(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
-    """Most likely similarity of each pair of sets, given their registers and sizes.
+def estimated_at_least(
+    limit: float, one: np.ndarray, other: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray
+) -> np.ndarray:
+    """Whether the most likely similarity of each pair of sets, given their registers and sizes, is at least ``limit``.
 
     With shares u and v of the sizes in their sum, the first register is the greater one with chance p(u - vJ) and the
     second with p(v - uJ), where p(x) = -log(1 - x (b - 1) / b) / log(b). The likelihood of the counts has one peak in
-    J, found by halving on its slope.
+    J, so the peak is not below the limit where the likelihood still rises there. A limit above the ratio of the sizes,
+    which no similarity exceeds, is never reached.
     """
     more, less = (one > other).sum(1), (one < other).sum(1)
     same = one.shape[1] - more - less
@@ -141,14 +149,10 @@ def estimated(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, other_sizes
     part = (BASE - 1) / BASE
     chance = lambda x: -np.log1p(-x * part) / np.log(BASE)
     slope = lambda x: part / (1 - x * part) / np.log(BASE)
-    low, high = np.zeros(len(u)), np.minimum(u / v, v / u)
-    for _ in range(20):
-        j = (low + high) / 2
-        a, b = np.maximum(u - v * j, 1e-12), np.maximum(v - u * j, 1e-12)
-        rest = np.maximum(1 - chance(a) - chance(b), 1e-12)
-        rising = -more * v * slope(a) / chance(a) - less * u * slope(b) / chance(b) + same * (v * slope(a) + u * slope(b)) / rest > 0
-        low, high = np.where(rising, j, low), np.where(rising, high, j)
-    return (low + high) / 2
+    a, b = np.maximum(u - v * limit, 1e-12), np.maximum(v - u * limit, 1e-12)
+    rest = np.maximum(1 - chance(a) - chance(b), 1e-12)
+    rise = same * (v * slope(a) + u * slope(b)) / rest - more * v * slope(a) / chance(a) - less * u * slope(b) / chance(b)
+    return (rise >= 0) & (limit <= np.minimum(u / v, v / u))
 
 
 def shared(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
@@ -217,15 +221,16 @@ def find_plausible(percent: int):
             rows = group.values
             docs, labels, sides, sizes = (rows.field(x).to_numpy() for x in ("doc", "label", "side", "size"))
             values = np.stack([np.frombuffer(x.as_buffer(), "<u2") for x in rows.field("registers")])
+            earlier = band_keys(values)[:, :here]
             both_sides, near = len(np.unique(sides)) > 1, np.zeros(len(docs), bool)
             for i in range(len(docs) - 1):
                 other = i + 1 + np.flatnonzero((labels[i + 1 :] != labels[i]) & ((sides[i + 1 :] != sides[i]) | (not both_sides)))
                 small, large = np.minimum(sizes[i], sizes[other]), np.maximum(sizes[i], sizes[other])
                 other = other[100 * small >= percent * large]
-                same = (values[other] == values[i]).reshape(-1, BANDS, ROWS).all(2)
-                other = other[same.argmax(1) == here]
+                other = other[~(earlier[other] == earlier[i]).any(1)]
                 if len(other):
-                    near[other[hit := estimated(values[[i]], values[other], sizes[[i]], sizes[other]) >= limit]] = True
+                    hit = estimated_at_least(limit, values[[i]], values[other], sizes[[i]], sizes[other])
+                    near[other[hit]] = True
                     near[i] |= hit.any()
             chosen.append(docs[near])
             ends.append(ends[-1] + int(near.sum()))
