@@ -322,7 +322,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     plausible = plausible.join(found.withColumnRenamed("node", "doc"), "doc", "left").select("group", "doc", label.alias("label"))
     late = stored(links_in(plausible, texts, percent), "near-duplicates-late-links")
     if not late.isEmpty():
-        found = stored(components(links.unionByName(late)), "near-duplicates-components")
+        stars = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = stored(components(stars.unionByName(late)), "near-duplicates-components")
 
     classes = classes.join(found.withColumnRenamed("node", "doc"), "doc", "left").select(*same, label.alias("component_id"))
     rows = measured.select("doc_id", *same).join(classes, same, "left")
