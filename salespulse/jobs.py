@@ -22,6 +22,7 @@ from salespulse.operators import sensitivity as _sensitivity
 from salespulse.operators import sketches as _sketches
 from salespulse.operators import trends as _trends
 from salespulse.plans import inputs as _inputs
+from salespulse.plans import landing as _landing
 from salespulse.plans import report as _report
 from salespulse.plans import summary as _summary
 from salespulse.session import run_dir
@@ -332,8 +333,10 @@ def load_results_exports(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_export_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Files and rows landed per export kind from the raw files."""
-    return _exports.landing_summary(_exports.land_all(read_table(spark, base, EXPORT_LINES)))
+    """Land all kinds of exports as tables for the report; valid files and rows landed per kind."""
+    out = run_dir(spark, "load_export_tables")
+    _landing.land_exports(read_table(spark, base, EXPORT_LINES), out)
+    return _landing.landing_summary(spark, out)
 
 
 # Cross-table checks and history
@@ -405,16 +408,16 @@ def weekly_report(spark: SparkSession, base: str) -> DataFrame:
 def run_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows read per input and written per report section and alert level."""
     inputs = _inputs.read_inputs(spark, base)
-    return _report.run_counts(inputs, _report.sections(spark, inputs))
+    t = inputs.thresholds()
+    alerts = _report.report_alerts(inputs, t)
+    return _report.run_counts(inputs, _report.sections(spark, inputs, t, alerts), alerts)
 
 
 def report_summary(spark: SparkSession, base: str) -> DataFrame:
     """The dashboard document as independent JSON fragments."""
     inputs = _inputs.read_inputs(spark, base)
     t = inputs.thresholds()
-    report = _report.sections(spark, inputs, t)
-    alerts = report["rojas"].unionByName(report["ambar"])
-    return _summary.report_summary(spark, alerts, report["mercado"], t)
+    return _summary.report_summary(spark, _report.report_alerts(inputs, t), _report.market_section(inputs), t)
 
 
 def threshold_sensitivity(spark: SparkSession, base: str) -> DataFrame:

@@ -108,9 +108,8 @@ def funnel_as_of_weeks(
     """Per export time and store, the funnel counts over each lead's version current then."""
     first_micros = _micros(first)
     n_weeks = (_micros(last) - first_micros) // WEEK_MICROS + 1
-    versions = crm.select("lead_id", "modified_at", "store", "approval", "stage").dropDuplicates(
-        ["lead_id", "modified_at"]
-    )
+    # A copy of a version ends when it begins, so the filter on spans below drops it.
+    versions = crm.select("lead_id", "modified_at", "store", "approval", "stage")
     kept = f"approval = {_x.string(stages.approved)} AND store IS NOT NULL AND stage IS NOT NULL"
     spans = versions.selectExpr(
         "*", "lead(modified_at) OVER (PARTITION BY lead_id ORDER BY modified_at) AS _next"

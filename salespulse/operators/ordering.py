@@ -1,114 +1,31 @@
-"""Running sums and consecutive positions without funnelling a group into one task.
-
-A window ``partitionBy(key).orderBy(...)`` puts every row of a key in one
-task. When one key (one export file, one alert level) may hold a large share
-of all rows, that task becomes the job. These helpers split each key into
-*blocks*: contiguous runs of the order that the caller derives from the data
-itself (``line_no div 4096``, or one store's alerts). Rows are summed inside
-their block by a window whose partitions hold one block each; block totals
-are summed in order per key over a table with one narrow row per block; the
-two are joined back. Blocks are computed from column values, never from
-partition ids, so a retried task or a re-planned branch sees the same blocks.
-"""
+"""Consecutive positions in a large order without funnelling a group into one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salespulse.functions import sqlexpr as _x
-
-DEFAULT_BLOCK_ROWS = 4096
-
+from salespulse.session import reliable_checkpoint
 
-def running_sum(
-    df: DataFrame,
-    by: Sequence[str],
-    blocks: Sequence[Column],
-    order: Sequence[str],
-    value: Column,
-    out: str,
-    groups: Sequence[Column] = (),
-) -> DataFrame:
-    """Add ``out`` = inclusive running sum of ``value`` within ``by``, following ``order``.
 
-    ``blocks`` are expressions that are non-decreasing along ``order`` within
-    each ``by`` group (a coarse prefix of the order). ``order`` must make
-    rows unique within ``by`` for the result to be deterministic.
+def positions(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str = "position") -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each ``by`` group following ``order`` (like ``row_number``, nulls first).
 
-    ``groups``, when given, is a coarser prefix still (non-decreasing along
-    the blocks): block offsets are then summed within each group, and group
-    offsets over the groups, so no single window holds every block of a
-    ``by`` key.
+    Rows are dealt out by ranges of ``by`` and ``order``, so that a large group spreads over as many tasks as its size
+    asks for, whatever its values have in common. Each row keeps its range's number in the checkpoint, where no retried
+    task can change it. Rows are then numbered within their range, and the ranges' counts give where each begins.
     """
-    by, order = list(by), list(order)
-    block_names = [f"_rs_b{i}" for i in range(len(blocks))]
-    group_names = [f"_rs_g{i}" for i in range(len(groups))]
-    keyed = (
-        df.withColumns({n: b for n, b in zip(block_names, blocks)})
-        .withColumns({n: g for n, g in zip(group_names, groups)})
-        .withColumn("_rs_value", value)
-    )
-    part = ", ".join(_x.ident(c) for c in [*by, *block_names])
-    order_sql = ", ".join(_x.ident(c) for c in order)
-    local = keyed.selectExpr(
-        "*",
-        f"sum(_rs_value) OVER (PARTITION BY {part} ORDER BY {order_sql} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _rs_local",
-    )
-    totals = keyed.groupBy(*by, *group_names, *block_names).agg(F.expr("sum(_rs_value) AS _rs_total"))
-    keys = [*by, *block_names]
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def _partition(cols: list[str]) -> str:
-        return f"PARTITION BY {', '.join(_x.ident(c) for c in cols)} " if cols else ""
-
-    blocks_order = ", ".join(_x.ident(c) for c in block_names)
-    offsets = totals.selectExpr(
-        "*",
-        f"coalesce(sum(_rs_total) OVER ({_partition([*by, *group_names])}ORDER BY {blocks_order} {before}), 0) "
-        "AS _rs_offset",
-    )
-    if group_names:
-        group_totals = totals.groupBy(*by, *group_names).agg(F.expr("sum(_rs_total) AS _rs_gtotal"))
-        groups_order = ", ".join(_x.ident(c) for c in group_names)
-        group_offsets = group_totals.selectExpr(
-            *[f"{_x.ident(k)} AS _rs_q{i}" for i, k in enumerate([*by, *group_names])],
-            f"coalesce(sum(_rs_gtotal) OVER ({_partition(by)}ORDER BY {groups_order} {before}), 0) AS _rs_goffset",
-        )
-        gkeys = [*by, *group_names]
-        gcond = [offsets[k].eqNullSafe(group_offsets[f"_rs_q{i}"]) for i, k in enumerate(gkeys)]
-        offsets = offsets.join(group_offsets, on=gcond, how="inner").withColumn(
-            "_rs_offset", F.col("_rs_offset") + F.col("_rs_goffset")
-        )
-    offsets = offsets.selectExpr(*[f"{_x.ident(k)} AS _rs_o{i}" for i, k in enumerate(keys)], "_rs_offset")
-    # Block keys may be null (a store alert has no rep), so match null-safely.
-    cond = [local[k].eqNullSafe(offsets[f"_rs_o{i}"]) for i, k in enumerate(keys)]
-    joined = local.join(offsets, on=cond, how="inner")
-    return joined.withColumn(out, F.col("_rs_offset") + F.col("_rs_local")).drop(
-        *block_names,
-        *group_names,
-        *[f"_rs_o{i}" for i in range(len(keys))],
-        "_rs_value",
-        "_rs_local",
-        "_rs_offset",
+    dealt = df.repartitionByRange(*[F.col(c) for c in (*by, *order)]).withColumn("_range", F.spark_partition_id())
+    dealt = reliable_checkpoint(dealt)
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy(*by, "_range").agg(F.count("*").alias("_n"))
+    starts = counts.select(
+        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)],
+        F.col("_range").alias("_of"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
     )
-
-
-def line_blocks(order_col: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> list[Column]:
-    """Blocks of ``block_rows`` consecutive values of an integer order column."""
-    return [F.floor(F.col(order_col) / F.lit(block_rows)).cast("long")]
-
-
-def positions(
-    df: DataFrame,
-    by: Sequence[str],
-    blocks: Sequence[Column],
-    order: Sequence[str],
-    out: str = "position",
-    groups: Sequence[Column] = (),
-) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within ``by`` following ``order`` (like ``row_number``)."""
-    return running_sum(df, by, blocks, order, F.lit(1).cast("long"), out, groups)
+    numbered = dealt.withColumn("_place", F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order)))
+    same = [F.col("_range") == F.col("_of"), *[F.col(c).eqNullSafe(F.col(f"_by{i}")) for i, c in enumerate(by)]]
+    return numbered.join(starts, same).select(*df.columns, (F.col("_start") + F.col("_place")).alias(out))

@@ -120,27 +120,21 @@ def test_multiline_and_quotes(spark):
     assert list(v.missing_required) == ["Aprobación", "Estado"] and not v.is_valid
 
 
-def test_running_sum_spans_partitions(spark):
+def test_positions_of_a_large_group_with_a_common_prefix(spark):
     from pyspark.sql import functions as F
 
-    from salespulse.operators.ordering import line_blocks, positions, running_sum
+    from salespulse.operators.ordering import positions
 
-    df = spark.range(0, 5000).select(
-        (F.col("id") % 3).alias("k"), F.col("id").alias("o"), (F.col("id") % 7).alias("v")
+    df = spark.range(0, 50_000).select(
+        F.when(F.col("id") % 5 > 0, F.lit("hot")).alias("k"), F.format_string("Sucursal %06d", F.col("id") * 7919 % 50_000).alias("o")
     )
-    got = running_sum(df, ["k"], line_blocks("o", 100), ["o"], F.col("v"), "s")
-    brute = {}
-    acc = defaultdict(int)
-    for i in range(5000):
-        acc[i % 3] += i % 7
-        brute[i] = acc[i % 3]
-    assert {r.o: r.s for r in got.collect()} == brute
-    pos = positions(df, ["k"], line_blocks("o", 37), ["o"])
-    assert {r.o: r.position for r in pos.collect()} == {i: i // 3 + 1 for i in range(5000)}
-    grouped = positions(df, ["k"], line_blocks("o", 37), ["o"], groups=line_blocks("o", 370))
-    assert {r.o: r.position for r in grouped.collect()} == {i: i // 3 + 1 for i in range(5000)}
-    summed = running_sum(df, ["k"], line_blocks("o", 50), ["o"], F.col("v"), "s", groups=line_blocks("o", 700))
-    assert {r.o: r.s for r in summed.collect()} == brute
+    got = positions(df.repartition(5), ["k"], ["o"]).collect()
+    brute = defaultdict(list)
+    for r in got:
+        brute[r.k].append((r.o, r.position))
+    assert {k: len(v) for k, v in brute.items()} == {"hot": 40_000, None: 10_000}
+    for v in brute.values():
+        assert [p for _, p in sorted(v)] == list(range(1, len(v) + 1))
 
 
 def test_land_results(case):
