@@ -52,10 +52,10 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epoch
     return fed.select(columns).unionByName(unfed.select(columns))
 
 
-def mix_sources(
+def plan_mix(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = 3.0, seed: int = 17
 ) -> DataFrame:
-    """All rows and columns of ``docs``, and a column ``mix`` with how often the mix takes each document.
+    """Each row of ``docs`` as a struct ``doc``, and a struct ``mix`` with how often the mix takes it.
 
     ``docs`` has ``doc_id, source, text``. ``mix`` is a struct: ``copies`` (0 and up), ``size`` (words of the text, 0
     for null), ``source_size`` and ``target`` (words). ``share`` is the size of the mix in parts of all words.
@@ -104,14 +104,20 @@ def mix_sources(
         "mix-plan",
     )
     once_more = F.col("draw") <= F.when(is_long, F.col("long_limit")).otherwise(F.col("short_limit"))
-    rows = docs.select(F.struct("*").alias("_doc"), F.col("source").alias("_of"), word_count("text").alias("size"), draw.alias("draw"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("source").alias("_of"), word_count("text").alias("size"), draw.alias("draw"))
     copies = (F.col("whole") + once_more.cast("int")).cast("int")
     return rows.join(plan, F.col("_of").eqNullSafe(F.col("_source"))).select(
-        "_doc.*", F.struct(copies.alias("copies"), "size", "source_size", "target").alias("mix")
+        "doc", F.struct(copies.alias("copies"), "size", "source_size", "target").alias("mix")
     )
 
 
-def repeated(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each document as many times as it is taken, without the column ``mix``."""
-    times = F.explode(F.sequence(F.lit(1), F.col("mix.copies"))).alias("_time")
-    return mixed.where("mix.copies > 0").select("*", times).drop("mix", "_time")
+def mix_sources(docs: DataFrame, weights: DataFrame, **limits: float) -> DataFrame:
+    """All rows and columns of ``docs``, and the column ``mix`` of ``plan_mix``, which replaces one of that name."""
+    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != "mix"]
+    return plan_mix(docs, weights, **limits).select(*kept, "mix")
+
+
+def sample_mix(docs: DataFrame, weights: DataFrame, **limits: float) -> DataFrame:
+    """The mix itself: each document as many times as it is taken, with its columns as they were."""
+    planned = plan_mix(docs, weights, **limits).where("mix.copies > 0")
+    return planned.select("doc", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select("doc.*")

@@ -29,6 +29,9 @@ ship_by_value(__name__)
 #: The split rule of the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Tokens of the vocabulary that stand for a whole marker in the text, and their ids.
+MARKERS = {"<|endoftext|>": 50256}
+
 
 def cut_and_encode(ranks: bytes, capacity: int, end_id: int, keep_ids: bool):
     """A column function from texts to their pieces; ``ranks`` is the content of a vocabulary file of token ranks."""
@@ -39,10 +42,10 @@ def cut_and_encode(ranks: bytes, capacity: int, end_id: int, keep_ids: bool):
         import tiktoken
 
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+        coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens=MARKERS)
         ends, rows, ids = [0], [], []
         for text in texts:
-            tokens = np.append(coder.encode_to_numpy(text.as_py() or ""), end_id).astype("<u4")
+            tokens = np.append(coder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
             first = len(tokens) % capacity or capacity
             starts = [0, *range(first, len(tokens), capacity)]
             for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(tokens)])):

@@ -136,9 +136,9 @@ def train(docs: DataFrame, documents: int = 4000, trees: int = 25, depth: int =
 
     Two thirds of the proposals fit the trees. On the rest, the limit of each kind is the least score that itself stands
     for a chance of ``precision``, and from which on so many proposals are confirmed by a strict format. A kind with fewer
-    than 20 confirmed ones gets none.
+    than 20 confirmed ones gets none. Rows without an id teach nothing.
     """
-    fit = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
+    fit = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike("[0-9@]")).select("doc_id", "text")
     part = min(1.0, documents / max(1, fit.count()))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("personal data sample")), F.lit(1 << 30)) / float(1 << 30)
 

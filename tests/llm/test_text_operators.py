@@ -66,6 +66,14 @@ def test_mix_of_many_documents_is_close(spark):
         assert taken == pytest.approx(next(r["mix"]["target"] for r in mixed if r["source"] == s), rel=0.03)
 
 
+def test_mix_keeps_columns_of_its_own_names(docs):
+    own = docs.selectExpr("*", "doc_id AS mix", "source AS target", "'x' AS copies")
+    times = {r["doc_id"]: r["mix"]["copies"] for r in mixing.mix_sources(own, mixing.cyclic_weights(own)).collect()}
+    taken = mixing.sample_mix(own, mixing.cyclic_weights(own))
+    assert taken.columns == own.columns
+    assert sorted(r["mix"] for r in taken.collect()) == sorted(i for i, n in times.items() for _ in range(n))
+
+
 def test_quality_counts(docs):
     for r in quality.judge_quality(docs).collect():
         q, w = r["quality"], words(r["text"])
@@ -94,7 +102,8 @@ def test_packing_round_trip(docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     coder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    coder.encode_special_tokens = True
+    marked = [(100, "one<|endoftext|> two  <|endoftext|><|endoftext|>", None, ""), (None, "no id", None, "")]
+    docs = docs.unionByName(docs.sparkSession.createDataFrame(marked, docs.schema))
     packed = packing.pack_documents(docs, folder, capacity=256, keep_ids=True)
     rows = packed.collect()
     for doc in docs.collect():
@@ -191,7 +200,7 @@ def test_personal_data(spark):
     for text in texts:
         want = [(k, m.start(), m.end()) for k, p in enumerate(patterns) for m in re.finditer(p, text) if pii.valid(k, m[0])]
         assert pii.base_spans(text) == want, text
-    docs = spark.createDataFrame([(1, PRIVATE), (2, None), (3, ""), (4, "nothing here")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, PRIVATE), (2, None), (3, ""), (4, "nothing here"), (None, PRIVATE), (None, PRIVATE)], "doc_id long, text string")
     hidden = {r["doc_id"]: r["text"] for r in pii.redact_personal_data(docs, pii.train(docs)).collect()}
     assert hidden[1].startswith("write [EMAIL], [PHONE] or [IP] not 10.0.0.256; card [CARD]") and hidden[2] is None
     assert (hidden[3], hidden[4]) == ("", "nothing here")
