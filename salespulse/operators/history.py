@@ -16,6 +16,7 @@ changes.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,26 +71,33 @@ def merge_current_records(spark: SparkSession, updates: DataFrame, table: str) -
     """Merge CRM rows into the current-state table at ``table``; return the new version's name.
 
     Each merge writes a new version (the previous current state plus the
-    updates, newest ``modified_at`` per lead) and commits it; readers take
-    the newest committed version. A rerun of the same updates gives the
-    same content, and a merge stopped half way is never read.
+    updates, newest ``modified_at`` per lead) and commits it. A rerun of the
+    same updates gives the same content, and a merge stopped half way is never
+    read. Merges that run at once leave a version each; readers and the next
+    merge take them together, so no rows are lost.
     """
-    previous = _commits.latest(spark, table)
+    previous = _commits.current(spark, table)
     rows = updates.select(*[c for c in CRM_COLUMNS if c in updates.columns])
-    if previous is not None:
-        rows = spark.read.parquet(f"{table.rstrip('/')}/versions/{previous}").unionByName(rows)
-    version = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f")
+    if previous:
+        rows = _versions(spark, table, previous).unionByName(rows)
+    version = f"v{uuid.uuid4().hex}"
     current_records(rows).write.mode("errorifexists").parquet(f"{table.rstrip('/')}/versions/{version}")
     _commits.commit(spark, table, version)
+    _commits.supersede(spark, table, previous)
     return version
 
 
+def _versions(spark: SparkSession, table: str, names: list[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{table.rstrip('/')}/versions/{name}" for name in names])
+
+
 def read_current_records(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version of the current-state table."""
-    version = _commits.latest(spark, table)
-    if version is None:
+    """The current state of each lead over all merges committed to ``table``."""
+    names = _commits.current(spark, table)
+    if not names:
         raise FileNotFoundError(f"no committed version under {table}")
-    return spark.read.parquet(f"{table.rstrip('/')}/versions/{version}")
+    rows = _versions(spark, table, names)
+    return rows if len(names) == 1 else current_records(rows)
 
 
 def _first_export_after(ts: str, first_micros: int, n_weeks: int) -> str:

@@ -51,3 +51,25 @@ def test_three_encodings_give_the_same_records(spark):
     assert len(by_file) == 3
     for rows in by_file.values():
         assert sorted(rows) == expected
+
+
+def test_lines_of_files_in_many_splits(spark):
+    root = tempfile.mkdtemp(prefix="splits-")
+    texts = {
+        "marked.csv": b"\xef\xbb\xbf" + b"".join(b"%d,x\r\n" % i for i in range(900)),
+        "open.csv": b"a\n\n\xf1,b\n" * 500 + b"last",
+        "año 1+2%20.csv": b"a",
+        "none.csv": b"",
+    }
+    for name, data in texts.items():
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = export_lines_from_files(spark, root).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name, data in texts.items():
+        own = sorted((r.line_no, bytes(r.line)) for r in rows if r.file_name.endswith("/" + name))
+        lines = data.split(b"\n")
+        assert own == list(enumerate(lines if lines[-1] else lines[:-1], start=1))

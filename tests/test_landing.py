@@ -16,7 +16,9 @@ def test_landing_loads_each_file_once(spark):
     first = exports.append_new_files(landed, path)
     assert first == landed.select("file_name").distinct().count() > 0
     assert exports.append_new_files(landed, path) == 0
-    table = spark.read.parquet(path)
+    # a load that stopped before its commit is not read, and its files still count as new
+    landed.limit(3).write.parquet(f"{path}/loads/stopped")
+    table = exports.appended_files(spark, path)
     assert table.count() == landed.count()
     assert table.select("file_name", "record_no").distinct().count() == table.count()
     assert table.where("export_week IS NULL").count() == 0
@@ -28,8 +30,7 @@ def test_quarantine_lists_invalid_files(spark):
     path = tempfile.mkdtemp(prefix="quarantine-") + "/files"
     n_invalid = validation.where("NOT is_valid").count()
     assert exports.quarantine_invalid(validation, path) == n_invalid
-    if n_invalid:
-        assert spark.read.parquet(path).count() == n_invalid
+    assert exports.appended_files(spark, path).count() == n_invalid
 
 
 def test_merge_current_records_any_order_and_rerun(spark):
@@ -43,3 +44,19 @@ def test_merge_current_records_any_order_and_rerun(spark):
         for b in batches:
             history.merge_current_records(spark, b, table)
         assert spark_rows(history.read_current_records(spark, table)) == want
+
+
+def test_merges_at_once_lose_no_rows(spark, monkeypatch):
+    crm = spark.read.parquet(f"{data_dir('odd')}/crm_leads.parquet")
+    first, second, third = (crm.where(f"pmod(xxhash64(lead_id, modified_at), 3) = {i}") for i in range(3))
+    table = tempfile.mkdtemp(prefix="current-")
+    start = history.merge_current_records(spark, first, table)
+    history.merge_current_records(spark, second, table)
+    with monkeypatch.context() as m:  # this merge began before the second one was committed
+        m.setattr(history._commits, "current", lambda *_: [start])
+        history.merge_current_records(spark, third, table)
+    want = spark_rows(history.current_records(crm))
+    assert spark_rows(history.read_current_records(spark, table)) == want
+    history.merge_current_records(spark, third, table)
+    assert len(history._commits.current(spark, table)) == 1
+    assert spark_rows(history.read_current_records(spark, table)) == want
