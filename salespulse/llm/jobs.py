@@ -48,8 +48,8 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
-    """The group of near copies that each document is in, and the one document of each group to keep."""
-    return near_duplicates.near_duplicates(read_table(spark, base, "documents").select("doc_id", "text"))
+    """The group of copies alike by 0.85 that each document is in, and the one document of each group to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, base, "documents").select("doc_id", "text"), percent=85)
 
 
 def personal_data(spark: SparkSession, base: str) -> DataFrame:

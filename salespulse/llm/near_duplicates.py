@@ -25,8 +25,8 @@ ship_by_value(__name__)
 
 #: Words in a run.
 RUN = 5
-#: Bands of so many registers: of pairs at a similarity of 0.85, all but one in two million share a band.
-BANDS, ROWS = 24, 5
+#: Bands of so many registers: of pairs at a similarity of 0.8, all but one in 1.6 million share a band.
+BANDS, ROWS = 36, 5
 #: Growth of the steps, rate of the exponential variables, and greatest register.
 BASE, RATE, TOP = 1.001, 20.0, 65535
 
@@ -271,7 +271,7 @@ def links_in(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return gathered.select(F.explode(find_links(percent)("rows")).alias("link")).select("link.*")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs`` (``doc_id, text``).
 
     Documents are linked if their sets of five-word runs (A-Z in lower case) have at least ``percent`` hundredths of
@@ -333,7 +333,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The document with the least id of each group, and all that are in no group, with their columns as they were."""
     copies = stored(near_duplicates(docs.select("doc_id", "text"), percent).where("NOT kept").select("doc_id"), "near-duplicates-copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

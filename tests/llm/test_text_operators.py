@@ -128,7 +128,7 @@ def test_packing_plan_fills_sequences():
     assert used <= 1.02 * lengths.sum() / 100 + 1 or used <= (lengths > 50).sum() * 1.02
 
 
-def brute_groups(rows):
+def brute_groups(rows, percent=80):
     sets = {}
     for i, text in rows:
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -136,7 +136,7 @@ def brute_groups(rows):
     group = {i: i for i in sets}
     for a, b in combinations(sorted(sets), 2):
         both = len(sets[a] & sets[b])
-        if both and 100 * both >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+        if both and 100 * both >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
     return {i: (len(sets[i]), group[i]) for i in sets}
@@ -154,8 +154,9 @@ def test_near_duplicates_against_brute_force(spark, docs):
         chain[i * 9] = "drift"
         rows.append((800 + i, " ".join(chain)))
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicates(table).collect()}
-    assert found == brute_groups(rows)
+    for percent in (80, 85):
+        found = near_duplicates.near_duplicates(table, percent).collect()
+        assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_groups(rows, percent)
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i, (_, g) in brute_groups(odd_texts_pairs()).items() if i == g}
 
@@ -164,6 +165,15 @@ def odd_texts_pairs():
     return [(r[0], r[1]) for r in odd_texts()]
 
 
+def test_corpus_keeps_one_of_two_copies_alike_by_four_fifths(spark):
+    import corpus_pipeline
+
+    text = [f"word{i}" for i in range(104)]  # 100 runs of five words, of which two changed words touch ten
+    copy = [f"other{i}" if i in (30, 60) else x for i, x in enumerate(text)]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.deduplicate(spark, docs, "").collect()] == [1]
+
+
 def test_shards_move_only_into_the_new_one(spark):
     ids = spark.range(5000).withColumnRenamed("id", "doc_id")
     both = sharding.assign_shards(sharding.assign_shards(ids, sharding.shard_tree(40)), sharding.shard_tree(41), out="grown").collect()
