@@ -30,7 +30,12 @@ NOTICES = [
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Proprietary", "All rights reserved. No part of this work may be reproduced without permission"),
+    ("Proprietary", "All rights reserved."),
 ]
+#: The last notice also stands beside licences that grant rights, so it counts only in files without another.
+RESERVED = len(NOTICES) - 1
+#: The years and holder before a reservation are no part of the notice.
+HOLDER = r"(?i)(copyright|\(c\)|©)((?!licen[sc]|released|permi)[^\n])*?(?=all rights reserved)"
 
 CUE = r"(?i)licen[sc]e|\bspdx\b|copyright|all rights reserved|permission is hereby|redistribution and use"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)([.-][^/]*)?$"
@@ -44,10 +49,11 @@ def scan_notices(files: DataFrame, least: float = 0.6) -> DataFrame:
     """``path, license, cosine, notice_line``: the notice in each file that is most like a known one, if any is.
 
     ``files`` has ``path, text``. Document frequencies are those of all lines that speak of licences. Of equal cosines the
-    first line counts.
+    first line counts. A bare reservation of all rights counts if there is no other notice.
     """
     lines = files.where(F.col("text").rlike(CUE)).select("path", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-    lines = stored(lines.where(F.col("notice").rlike(CUE)).select("path", "line", _words("notice").alias("words")), "license-lines")
+    lines = lines.where(F.col("notice").rlike(CUE)).withColumn("notice", F.regexp_replace("notice", HOLDER, ""))
+    lines = stored(lines.select("path", "line", _words("notice").alias("words")), "license-lines")
     terms = lines.select("path", "line", F.explode("words").alias("word")).groupBy("path", "line", "word").agg(F.count("*").alias("n"))
     seen = lines.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("lines"))
     rarity = (F.log((F.lit(lines.count()) + 2) / (F.coalesce("lines", F.lit(0)) + 1)) + 1).alias("rarity")
@@ -64,7 +70,7 @@ def scan_notices(files: DataFrame, least: float = 0.6) -> DataFrame:
     )
     norms = terms.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     scored = products.where("notice IS NOT NULL").join(norms, ["path", "line"]).withColumn("cosine", F.round(F.col("dot") / F.col("norm"), 9))
-    best = F.max(F.struct("cosine", (-F.col("line")).alias("above"), (-F.col("notice")).alias("first"), "license"))
+    best = F.max(F.struct((F.col("notice") != RESERVED).alias("grants"), "cosine", (-F.col("line")).alias("above"), (-F.col("notice")).alias("first"), "license"))
     found = scored.where(F.col("cosine") >= least).groupBy("path").agg(best.alias("best"))
     return found.select("path", "best.license", "best.cosine", (-F.col("best.above")).alias("notice_line"))
 

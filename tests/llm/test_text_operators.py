@@ -257,6 +257,12 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
     assert found == {"a/LICENSE": ("MIT", "own"), "a/b/x.txt": ("MIT", "inherited"), "a/b/c/COPYING": ("Apache-2.0", "own"), "a/b/c/d/y.txt": ("Apache-2.0", "inherited"), "a/own.txt": ("GPL-3.0", "own"), "z.txt": (None, "none")}
 
 
+def test_reserved_rights_are_not_replaced_by_a_licence_above(spark):
+    files = [("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "one two\nAll rights reserved.\nthree"), ("a/y.txt", "Copyright (c) 2020 Some Holder. All rights reserved."), ("a/z.txt", "All rights reserved.\nLicensed under the Apache License, Version 2.0.")]
+    found = {r["path"]: (r["license"], r["origin"]) for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"a/LICENSE": ("MIT", "own"), "a/x.txt": ("Proprietary", "own"), "a/y.txt": ("Proprietary", "own"), "a/z.txt": ("Apache-2.0", "own")}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert mixing.mix_sources(none, mixing.cyclic_weights(none)).count() == 0
