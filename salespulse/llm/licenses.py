@@ -1,11 +1,13 @@
 """Finding the licence of each file in a tree of files.
 
-Lines that speak of licences, and whole licence files, are compared with known notices by the cosine of their TF-IDF
-vectors. A file without a notice of its own inherits the licence file of the nearest directory above it.
+Whole licence files, and the comment blocks, paragraphs and lines that speak of licences, are compared with known texts,
+headers and notices by the cosine of their TF-IDF vectors. A file without a notice of its own inherits the licence file of the nearest directory above it.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files as package_files
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,17 @@ NOTICES = [
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Proprietary", "All rights reserved. No part of this work may be reproduced without permission"),
+    *(
+        (f"CC-{short}-4.0", f"Creative Commons {name} 4.0 International Public License")
+        for short, name in {
+            "BY": "Attribution",
+            "BY-NC": "Attribution-NonCommercial",
+            "BY-SA": "Attribution-ShareAlike",
+            "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        }.items()
+    ),
     ("Proprietary", "All rights reserved."),
 ]
 #: The last notice also stands beside licences that grant rights, so it counts only in files without another.
@@ -41,36 +54,81 @@ CUE = r"(?i)licen[sc]e|\bspdx\b|copyright|all rights reserved|permission is here
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)([.-][^/]*)?$"
 
 
+#: What starts a line of comment, in languages that mark each line.
+MARK = r"[ \t]*(?:#|//|--|;|%)"
+#: Sizes of the parts of a file that are compared.
+LINE, PARAGRAPH, BLOCK, WHOLE = range(4)
+
+
+def known_texts() -> list[tuple[int, str, str, bool]]:
+    """Number, licence and text of all that files are compared with, and whether it is a whole licence.
+
+    Of a header of several paragraphs the first, which names the licence, also stands alone.
+    """
+    read = lambda folder: {x.name.removesuffix(".txt"): x.read_text("utf-8") for x in sorted((package_files("salespulse.llm") / folder).iterdir(), key=lambda x: x.name)}
+    headers, texts = read("license_headers"), read("license_texts")
+    # the two texts differ in little but the name
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    known = [(*x, False) for x in NOTICES]
+    known += [(name, part, False) for name, text in headers.items() for part in dict.fromkeys([text, text.split("\n\n")[0]])]
+    known += [(name, text, True) for name, text in texts.items()]
+    return [(i, *x) for i, x in enumerate(known)]
+
+
 def _words(text: str) -> F.Column:
     return F.expr(rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}]+([.-][\p{{L}}\p{{N}}]+)*', 0)")
 
 
+def notice_parts(files: DataFrame) -> DataFrame:
+    """``path, size, line, notice``: the parts of each file that speak of licences, and the line where each starts.
+
+    A block is a comment, or what stands between comments. Lines without letters or digits part its paragraphs. A part
+    that is no more than one of a smaller size is left out.
+    """
+    text = F.regexp_replace("text", r"(?md)^([^\p{L}\p{N}\n]*\n)", "$1\v")
+    text = F.regexp_replace(text, rf"(?md)^(\x0B*{MARK}[^\n]*\n)(?!\x0B*{MARK})", "$1\f")
+    text = F.regexp_replace(text, rf"(?md)^((?![\x0B\f]*{MARK})[^\n]*\n)(?=\x0B*{MARK})", "$1\f")
+    text = F.regexp_replace(text, r"(?md)^(?=[\x0B\f \t]*(?:/\*|<!--))|(?<=\*/\n|-->\n)", "\f")
+    # each line ends with its number, so that parts know where they start
+    lines = F.transform(F.split(text, "\n"), lambda x, i: F.concat(x, F.lit("\x01"), i.cast("string")))
+    numbered = files.where(F.col("text").rlike(CUE)).select("path", F.array_join(lines, "\n").alias("text"))
+    parts = lambda size, cut: F.transform(F.split("text", cut), lambda x: F.struct(F.lit(size).alias("size"), x.alias("notice")))
+    whole = F.when(F.col("path").rlike(LICENSE_FILE), parts(WHOLE, r"\z")).otherwise(F.array())
+    rows = numbered.select("path", F.explode(F.concat(whole, parts(BLOCK, "\f"), parts(PARAGRAPH, "[\f\x0B]"), parts(LINE, "\n"))).alias("part"))
+    rows = rows.select("path", "part.*").where(F.col("notice").rlike(CUE))
+    more = F.when(F.col("size") == PARAGRAPH, F.col("notice").rlike(r"[\p{L}\p{N}][^\n]*\x01[0-9]+\n[^\n\x01]*[\p{L}\p{N}]"))
+    more = more.when(F.col("size") == BLOCK, F.col("notice").rlike(r"\x0B[^\x01]*[\p{L}\p{N}]")).otherwise(True)
+    line = F.regexp_extract("notice", "\x01([0-9]+)", 1).cast("int").alias("line")
+    return rows.where(more).select("path", "size", line, F.regexp_replace("notice", "\x01[0-9]+", "").alias("notice"))
+
+
 def scan_notices(files: DataFrame, least: float = 0.6) -> DataFrame:
     """``path, license, cosine, notice_line``: the notice in each file that is most like a known one, if any is.
 
-    ``files`` has ``path, text``. Document frequencies are those of all lines that speak of licences. Of equal cosines the
-    first line counts. A bare reservation of all rights counts if there is no other notice.
+    ``files`` has ``path, text``. Document frequencies are those of all lines that speak of licences. Larger parts of a
+    file count before smaller ones, as they tell licences apart that share sentences, and of equal cosines the first line
+    counts. A bare reservation of all rights counts if there is no other notice.
     """
-    lines = files.where(F.col("text").rlike(CUE)).select("path", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-    lines = lines.where(F.col("notice").rlike(CUE)).withColumn("notice", F.regexp_replace("notice", HOLDER, ""))
-    lines = stored(lines.select("path", "line", _words("notice").alias("words")), "license-lines")
-    terms = lines.select("path", "line", F.explode("words").alias("word")).groupBy("path", "line", "word").agg(F.count("*").alias("n"))
+    part = ["path", "size", "line"]
+    parts = notice_parts(files).withColumn("notice", F.regexp_replace("notice", HOLDER, ""))
+    parts = stored(parts.select(*part, _words("notice").alias("words")), "license-parts")
+    lines = parts.where(F.col("size") == LINE)
+    terms = parts.select(*part, F.explode("words").alias("word")).groupBy(*part, "word").agg(F.count("*").alias("n"))
     seen = lines.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("lines"))
     rarity = (F.log((F.lit(lines.count()) + 2) / (F.coalesce("lines", F.lit(0)) + 1)) + 1).alias("rarity")
 
-    known = files.sparkSession.createDataFrame([(i, *x) for i, x in enumerate(NOTICES)], "notice int, license string, text string")
-    known = known.select("notice", "license", F.explode(_words("text")).alias("word")).groupBy("notice", "license", "word").agg(F.count("*").alias("n"))
-    known = stored(known.join(seen, "word", "left").select("notice", "license", "word", (F.col("n") * rarity).alias("weight")).coalesce(1), "license-notices")
+    known = files.sparkSession.createDataFrame(known_texts(), "notice int, license string, text string, whole boolean")
+    known = known.select("notice", "license", "whole", F.explode(_words("text")).alias("word")).groupBy("notice", "license", "whole", "word").agg(F.count("*").alias("n"))
+    known = stored(known.join(seen, "word", "left").select("notice", "license", "whole", "word", (F.col("n") * rarity).alias("weight")).coalesce(1), "license-notices")
     norms = known.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    known = known.join(F.broadcast(norms), "notice").select("notice", "license", "word", (F.col("weight") / F.col("norm")).alias("share"))
-
-    terms = terms.join(seen, "word", "left").select("path", "line", "word", (F.col("n") * rarity).alias("weight"))
-    products = terms.join(F.broadcast(known), "word", "left").groupBy("path", "line", "notice", "license").agg(
-        F.sum(F.col("weight") * F.col("share")).alias("dot"), F.sum(F.col("weight") ** 2).alias("part")
-    )
-    norms = terms.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    scored = products.where("notice IS NOT NULL").join(norms, ["path", "line"]).withColumn("cosine", F.round(F.col("dot") / F.col("norm"), 9))
-    best = F.max(F.struct((F.col("notice") != RESERVED).alias("grants"), "cosine", (-F.col("line")).alias("above"), (-F.col("notice")).alias("first"), "license"))
+    known = known.join(F.broadcast(norms), "notice").select("notice", "license", "whole", "word", (F.col("weight") / F.col("norm")).alias("share"))
+
+    terms = terms.join(seen, "word", "left").select(*part, "word", (F.col("n") * rarity).alias("weight"))
+    products = terms.join(F.broadcast(known), "word").where(f"NOT whole OR size = {WHOLE}").groupBy(*part, "notice", "license")
+    products = products.agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
+    norms = terms.groupBy(*part).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    scored = products.join(norms, part).withColumn("cosine", F.round(F.col("dot") / F.col("norm"), 9))
+    best = F.max(F.struct((F.col("notice") != RESERVED).alias("grants"), "size", "cosine", (-F.col("line")).alias("above"), (-F.col("notice")).alias("first"), "license"))
     found = scored.where(F.col("cosine") >= least).groupBy("path").agg(best.alias("best"))
     return found.select("path", "best.license", "best.cosine", (-F.col("best.above")).alias("notice_line"))
 

@@ -263,6 +263,27 @@ def test_reserved_rights_are_not_replaced_by_a_licence_above(spark):
     assert found == {"a/LICENSE": ("MIT", "own"), "a/x.txt": ("Proprietary", "own"), "a/y.txt": ("Proprietary", "own"), "a/z.txt": ("Apache-2.0", "own")}
 
 
+def test_headers_over_several_lines_and_whole_licences(spark):
+    folder = os.path.dirname(licenses.__file__)
+    read = lambda kind, name: open(os.path.join(folder, f"license_{kind}", f"{name}.txt")).read()
+    headers = ["AGPL-3.0", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MIT", "MPL-2.0"]
+    texts = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    files, want = [("LICENSE", "Released under the MIT License.")], {"LICENSE": ("MIT", 0)}
+    for name in headers:
+        lines = ["Copyright (C) 2020 Some Holder", "", *read("headers", name).splitlines()]
+        files.append((f"{name}.py", "import os\n" + "".join(f"# {x}\n" for x in lines) + "def run():\n    return os.name\n"))
+        files.append((f"{name}.c", "/*\n" + "".join(f" * {x}\n" for x in lines) + " */\nint main(void) { return 0; }\n"))
+        want |= {f"{name}.py": (name, 1), f"{name}.c": (name, 0)}
+    for name in texts:
+        files.append((f"{name}/LICENSE", "Some project\n\n" + read("texts", name)))
+        want[f"{name}/LICENSE"] = (name, 0)
+    files.append(("two/LICENSE", "Copyright 2020 Some Holder\n\n" + read("headers", "BSD-2-Clause")))
+    want["two/LICENSE"] = ("BSD-2-Clause", 0)
+    found = licenses.scan_notices(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in found} == {path: name for path, (name, _) in want.items()}
+    assert all(r["notice_line"] >= want[r["path"]][1] for r in found)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert mixing.mix_sources(none, mixing.cyclic_weights(none)).count() == 0
