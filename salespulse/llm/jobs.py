@@ -20,7 +20,8 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Counts, compression ratios and verdict of each document."""
-    judged = quality.judge_quality(read_table(spark, base, "documents").select("doc_id", "text"))
+    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
+    judged = quality.judge_quality(docs, quality.learn_bands(docs))
     return judged.select("doc_id", "quality.*").drop("sound")
 
 

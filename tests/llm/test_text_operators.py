@@ -97,6 +97,24 @@ def jobs_prose() -> str:
     return " ".join("".join(draw.choice(["th", "an", "er", "on", "re", "ti", "en", "st"]) for _ in range(draw.randint(1, 4))) for _ in range(800))
 
 
+def test_bands_learned_from_the_documents(spark):
+    base = data_dir("sf0.1")
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "quality")
+    judged = quality.judge_quality(docs, quality.learn_bands(docs)).where("NOT quality.base_failed").select("doc_id", "quality.kept")
+    counts = {(r["quality"], r["kept"]): r["count"] for r in judged.join(labels, "doc_id").groupBy("quality", "kept").count().collect()}
+    assert counts[1, False] <= 0.002 * counts[1, True]
+    assert counts[0, False] >= 2 * counts[0, True]
+
+
+def test_long_runs_of_bad_chunks_count_by_length(spark):
+    draw = random.Random(6)
+    sound = " ".join("".join(draw.choice("abcdefghijklmnopqrst") for _ in range(draw.randint(2, 9))) for _ in range(60_000))
+    junk = " ".join(["the same again and again"] * 1000)
+    rows = spark.createDataFrame([(1, sound), (2, sound[:200_000] + " " + junk + " " + sound[200_000:])], "doc_id long, text string")
+    assert [r["doc_id"] for r in quality.good_documents(rows).collect()] == [1]
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
