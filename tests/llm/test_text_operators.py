@@ -315,5 +315,7 @@ def test_empty_tables(spark, docs):
 def test_whole_pipeline(spark):
     import corpus_pipeline
 
-    packed = corpus_pipeline.run(spark, data_dir("sf0.001")).collect()
+    result = corpus_pipeline.run(spark, data_dir("sf0.001"))
+    packed = result.collect()
     assert packed and len({(r["sequence_id"], r["offset"]) for r in packed}) == len(packed)
+    assert sum(len(r["ids"]) for r in packing.sequences(result).collect()) == sum(r["length"] for r in packed)
