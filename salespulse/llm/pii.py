@@ -2,13 +2,16 @@
 
 Strict formats give the base spans. They miss what is written a little differently, such as two card numbers in a row.
 So generous generators propose further, overlapping spans. Boosted trees score each from its format and its context.
-They have learned from the corpus itself which proposals the strict formats confirm. A proposal is taken where nearly
-all that score as high are confirmed, and where it overlaps nothing better.
+They learn from the corpus itself: from what the strict formats confirm, from the same data written in other ways, and
+from look-alikes in its place. A proposal is taken where nearly all that score as high are right, and where it overlaps
+nothing better.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,6 +37,7 @@ NUMBERS = {
 AT = re.compile(r"(?<!\S)[^\s@]{1,64}(?: ?[(\[]at[)\]] ?|@)[^\s@]{1,255}")
 RUN = re.compile(r"[+(]{0,2}[0-9](?:[ ().\-/]{0,3}[0-9])+")
 GROUP = re.compile(r"[^ ]+")
+DOMAIN_END = re.compile(r"[@)\]] ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}$")
 HINTS = re.compile(r"(?i)mail|phone|tel|call|mobile|fax|card|visa|iban|address|contact|host|\bip\b")
 TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]")
 
@@ -69,7 +73,9 @@ def base_spans(text: str) -> list[Span]:
 
 
 def proposals(text: str) -> list[Span]:
-    spans = {(0, m.start(), m.end()) for m in AT.finditer(text)} if "@" in text or "at" in text else set()
+    spans = set()
+    for m in AT.finditer(text) if "@" in text or "at" in text else ():
+        spans |= {(0, m.start(), m.end()), (0, m.start() + len(m[0]) - len(m[0].lstrip("(<[\"'")), m.start() + len(m[0].rstrip(".,;:!?)>]\"'")))}
     for run in RUN.finditer(text):
         inside = [(run.start(), run.end())]
         if " " in run[0]:
@@ -91,10 +97,65 @@ def describe(text: str, span: Span) -> list[float]:
         *(part.count(c) for c in ".- ()/@"),
         part.startswith("+"), not part[-1].isalnum(), bool(digits) and luhn(digits), len(groups) == 4 and max(map(len, groups)) <= 3 and max(map(int, groups)) <= 255,
         before.isalnum(), before.isspace() or not before, before == "+", after.isalnum(), after.isspace() or not after,
-        bool(HINTS.search(text, max(0, start - 30), start)),
+        bool(HINTS.search(text, max(0, start - 30), start)), bool(DOMAIN_END.search(part)),
     ]  # fmt: off
 
 
+def rewritten(kind: int, text: str, draw: random.Random) -> str:
+    """The same data as people also write it, outside the strict formats. IP addresses have one form only."""
+    digits = re.sub("[^0-9]", "", text)
+    if kind == 0:
+        return text.replace("@", draw.choice((" (at) ", "(at)", " [at] ", "[at]")))
+    if kind == 2:
+        return draw.choice("./").join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    if kind == 3:
+        a, b, c = digits[-10:-7], digits[-7:-4], digits[-4:]
+        return draw.choice((f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", f"{a}/{b}-{c}", text.lstrip("+")))
+    return text
+
+
+def look_alike(kind: int, text: str, draw: random.Random) -> str:
+    """Something of a similar form that is no personal data: a place, a version, a wrong check digit, a time or an amount."""
+    n = draw.randrange
+    if kind == 0:
+        return text.partition("@")[0] + draw.choice((" (at) ", " [at] ", "@")) + re.sub("[^A-Za-z]", "", text.partition("@")[2])
+    if kind == 1:
+        return draw.choice((f"{text}.{n(99)}", f"{n(256, 999)}.{text.partition('.')[2]}"))
+    if kind == 2:
+        return text[:-1] + str((int(text[-1]) + 1 + n(9)) % 10)
+    day = f"{n(1950, 2050)}-{n(1, 13):02}-{n(1, 29):02}"
+    return draw.choice((day, f"{day} {n(24):02}.{n(60):02}", f"{day}/{n(1950, 2050)}-{n(1, 13):02}-{n(1, 29):02}", f"{n(1, 999)} {n(1000):03} {n(1000):03}.{n(100):02}", str(n(10**6, 10**12)), f"{n(1950, 2050)}-{n(1950, 2050)}"))
+
+
+def replaced(text: str, base: list[Span], write, draw: random.Random) -> tuple[str, list[Span]]:
+    """The text with its strict matches written anew, and where these stand now. Of overlapping ones the first counts."""
+    parts, spans, end, size = [], [], 0, 0
+    for start, stop, kind in sorted((a, b, k) for k, a, b in base):
+        if start >= end:
+            parts += [text[end:start], write(kind, text[start:stop], draw)]
+            size += len(parts[-2]) + len(parts[-1])
+            spans.append((kind, size - len(parts[-1]), size))
+            end = stop
+    return "".join([*parts, text[end:]]), spans
+
+
+def undecided(kind: int, part: str) -> bool:
+    """Whether a proposal that no strict format confirms may well be personal data, so that it can't be a negative."""
+    return kind == 0 and "." in part.strip(".") or kind >= 2 and valid(kind, part)
+
+
+def examples(text: str) -> list[list[float]]:
+    """Labelled proposals: whether each is personal data, whether it was rewritten, and its description."""
+    base, draw = base_spans(text), random.Random(zlib.crc32(text.encode()))
+    apart = lambda s, spans: all(s[2] <= a or b <= s[1] for _, a, b in spans)
+    rows = [(s in base, False, text, s) for s in proposals(text) if not (apart(s, base) and undecided(s[0], text[s[1] : s[2]]))]
+    for write in (rewritten, look_alike) if base else ():
+        other, spans = replaced(text, base, write, draw)
+        right = set(spans) if write is rewritten else set(base_spans(other))
+        rows += [(s in right, s in right and s not in base_spans(other), other, s) for s in proposals(other) if not apart(s, spans)]
+    return [[float(yes), float(new), *map(float, describe(source, s))] for yes, new, source, s in rows]
+
+
 def grow(x: np.ndarray, slope: np.ndarray, bend: np.ndarray, depth: int):
     """A regression tree: a number, or ``(feature, limit, tree up to the limit, tree above)``."""
     score = lambda s, b: s * s / (b + 1)
@@ -126,41 +187,26 @@ class Model:
     trees: list = field(default_factory=list)
     limits: tuple[float, ...] = (np.inf,) * len(KINDS)
     rate: float = 0.3
+    #: The part of the rewritten data of each kind, held out from the trees, that reaches the limits.
+    recall: tuple[float, ...] = (np.nan,) * len(KINDS)
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         return sum((self.rate * value(t, x) for t in self.trees), np.zeros(len(x)))
 
 
-def train(docs: DataFrame, documents: int = 4000, trees: int = 25, depth: int = 3, precision: float = 0.9) -> Model:
-    """Learn from about so many documents with digits or at signs, chosen by a hash of their ids.
-
-    Two thirds of the proposals fit the trees. On the rest, the limit of each kind is the least score that itself stands
-    for a chance of ``precision``, and from which on so many proposals are confirmed by a strict format. A kind with fewer
-    than 20 confirmed ones gets none. Rows without an id teach nothing.
-    """
-    fit = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-    part = min(1.0, documents / max(1, fit.count()))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("personal data sample")), F.lit(1 << 30)) / float(1 << 30)
-
-    def examples(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts.to_pylist():
-            base = set(base_spans(text))
-            out.append([[float(s in base), *map(float, describe(text, s))] for s in proposals(text)])
-        return pa.array(out, pa.list_(pa.list_(pa.float32())))
-
-    rows = fit.where(draw < part).select("doc_id", F.explode(F.arrow_udf(examples, "array<array<float>>")("text")).alias("x"))
-    found = sorted((r["doc_id"], r["x"]) for r in rows.collect())
+def fitted(found: list[tuple[int, list[float]]], trees: int, depth: int, precision: float) -> Model:
+    """A model from labelled examples by the id of their document."""
     if not found:
         return Model()
     held = np.array([hash(i) % 3 == 0 for i, _ in found])
-    y, x = np.array([r[0] for _, r in found]), np.array([r[1:] for _, r in found], np.float32)
+    every = np.array([r for _, r in found], np.float32)
+    y, new, x = every[:, 0], every[:, 1] == 1, every[:, 2:]
     model, score = Model(), np.zeros(int((~held).sum()))
     for _ in range(trees if len(score) else 0):
         chance = 1 / (1 + np.exp(-score))
         model.trees.append(grow(x[~held], chance - y[~held], chance * (1 - chance), depth))
         score += model.rate * value(model.trees[-1], x[~held])
-    limits, score = [], model.scores(x[held])
+    limits, recall, score = [], [], model.scores(x[held])
     for kind in range(len(KINDS)):
         own = x[held][:, kind] == 1
         order = np.argsort(-score[own], kind="stable")
@@ -168,11 +214,34 @@ def train(docs: DataFrame, documents: int = 4000, trees: int = 25, depth: int =
         last = np.append(s[1:] != s[:-1], True)[: len(s)]  # equal scores stand or fall together
         sure = s >= np.log(precision / (1 - precision))
         good = np.flatnonzero(last & sure & (right >= precision * np.arange(1, len(s) + 1)) & (right >= 20))
-        limits.append(float(s[good[-1]]) if len(good) else np.inf)
-    model.limits = tuple(limits)
+        # halfway to the next lower score, as what lies between is nearer to none of the two
+        below = s[good[-1] + 1] if len(good) and good[-1] + 1 < len(s) else -np.inf
+        limits.append(float(max(np.log(precision / (1 - precision)), (s[good[-1]] + below) / 2)) if len(good) else np.inf)
+        other = score[own & new[held]]
+        recall.append(float((other >= limits[-1]).mean()) if len(other) else np.nan)
+    model.limits, model.recall = tuple(limits), tuple(recall)
     return model
 
 
+def train(docs: DataFrame, documents: int = 4000, trees: int = 60, depth: int = 3, precision: float = 0.9) -> Model:
+    """Learn from about so many documents with digits or at signs, chosen by a hash of their ids.
+
+    Two thirds of the proposals fit the trees. On the rest, the limit of each kind is the least score that itself stands
+    for a chance of ``precision``, and from which on so many proposals are right. A kind with fewer
+    than 20 right ones gets none. Rows without an id teach nothing.
+    """
+    fit = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike("[0-9@]")).select("doc_id", "text")
+    part = min(1.0, documents / max(1, fit.count()))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("personal data sample")), F.lit(1 << 30)) / float(1 << 30)
+
+    def label(texts: pa.Array) -> pa.Array:
+        return pa.array([examples(x) for x in texts.to_pylist()], pa.list_(pa.list_(pa.float32())))
+
+    rows = fit.where(draw < part).select("doc_id", F.explode(F.arrow_udf(label, "array<array<float>>")("text")).alias("x"))
+    found = sorted((r["doc_id"], r["x"]) for r in rows.collect())
+    return fitted(found, trees, depth, precision)
+
+
 def added_spans(text: str, base: list[Span], model: Model) -> list[Span]:
     """Proposals that the model takes, best first, each free of overlap with the base spans and the ones before."""
     open_ = [s for s in proposals(text) if s not in base and model.limits[s[0]] < np.inf]

@@ -234,6 +234,16 @@ def test_personal_data(spark):
     assert (hidden[3], hidden[4]) == ("", "nothing here")
 
 
+def test_personal_data_written_otherwise(spark):
+    # made up for the test: none of these belongs to anyone
+    text = "Call (017) 555-7713 or write to ana (at) example.com. On 2024-01-15 it was 1 234 567.89 for card 4111.1111.1111.1111 here"
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").select("doc_id", "text")
+    model = pii.train(docs)
+    assert all(model.recall[k] > 0.9 for k in (0, 2, 3))
+    found = pii.redact_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()["text"]
+    assert found == "Call [PHONE] or write to [EMAIL]. On 2024-01-15 it was 1 234 567.89 for card [CARD] here"
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(1500, 16)).astype(np.float32)
