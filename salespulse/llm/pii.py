@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salespulse.llm.common import stored
 from salespulse.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -223,8 +224,9 @@ def fitted(found: list[tuple[int, list[float]]], trees: int, depth: int, precisi
     return model
 
 
-def train(docs: DataFrame, documents: int = 4000, trees: int = 60, depth: int = 3, precision: float = 0.9) -> Model:
-    """Learn from about so many documents with digits or at signs, chosen by a hash of their ids.
+def train(docs: DataFrame, documents: int = 4000, trees: int = 60, depth: int = 3, precision: float = 0.9, most: int = 200_000) -> Model:
+    """Learn from about so many documents with digits or at signs, chosen by a hash of their ids, and from about ``most``
+    of their examples at most, chosen by a hash of their ids and places.
 
     Two thirds of the proposals fit the trees. On the rest, the limit of each kind is the least score that itself stands
     for a chance of ``precision``, and from which on so many proposals are right. A kind with fewer
@@ -237,8 +239,11 @@ def train(docs: DataFrame, documents: int = 4000, trees: int = 60, depth: int =
     def label(texts: pa.Array) -> pa.Array:
         return pa.array([examples(x) for x in texts.to_pylist()], pa.list_(pa.list_(pa.float32())))
 
-    rows = fit.where(draw < part).select("doc_id", F.explode(F.arrow_udf(label, "array<array<float>>")("text")).alias("x"))
-    found = sorted((r["doc_id"], r["x"]) for r in rows.collect())
+    rows = fit.where(draw < part).select("doc_id", F.posexplode(F.arrow_udf(label, "array<array<float>>")("text")).alias("place", "x"))
+    rows = stored(rows, "personal-data-examples")
+    part = min(1.0, most / max(1, rows.count()))
+    draw = F.pmod(F.xxhash64("doc_id", "place", F.lit("personal data examples")), F.lit(1 << 30)) / float(1 << 30)
+    found = sorted((r["doc_id"], r["x"]) for r in rows.where(draw < part).select("doc_id", "x").collect())
     return fitted(found, trees, depth, precision)
 
 

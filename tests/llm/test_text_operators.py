@@ -242,6 +242,8 @@ def test_personal_data_written_otherwise(spark):
     assert all(model.recall[k] > 0.9 for k in (0, 2, 3))
     found = pii.redact_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()["text"]
     assert found == "Call [PHONE] or write to [EMAIL]. On 2024-01-15 it was 1 234 567.89 for card [CARD] here"
+    few = pii.train(docs, most=50)
+    assert len(few.trees) == len(model.trees) and few.limits == (np.inf,) * 4  # too few examples for a limit
 
 
 def test_neighbours_recall_and_odd_vectors(spark):
