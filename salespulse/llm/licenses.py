@@ -129,7 +129,9 @@ def scan_notices(files: DataFrame, least: float = 0.6) -> DataFrame:
     norms = terms.groupBy(*part).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     scored = products.join(norms, part).withColumn("cosine", F.round(F.col("dot") / F.col("norm"), 9))
     best = F.max(F.struct((F.col("notice") != RESERVED).alias("grants"), "size", "cosine", (-F.col("line")).alias("above"), (-F.col("notice")).alias("first"), "license"))
-    found = scored.where(F.col("cosine") >= least).groupBy("path").agg(best.alias("best"))
+    # long texts are alike by their common words alone
+    enough = F.when(F.col("size") == LINE, F.lit(least)).otherwise(F.greatest(F.lit(least), F.lit(0.85)))
+    found = scored.where(F.col("cosine") >= enough).groupBy("path").agg(best.alias("best"))
     return found.select("path", "best.license", "best.cosine", (-F.col("best.above")).alias("notice_line"))
 
 
