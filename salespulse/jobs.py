@@ -13,11 +13,13 @@ from salespulse.config import Thresholds, load_thresholds
 from salespulse.operators import activity as _activity
 from salespulse.operators import alerts as _alerts
 from salespulse.operators import cleaning as _cleaning
+from salespulse.operators import durations as _durations
 from salespulse.operators import funnel as _funnel
 from salespulse.operators import history as _history
 from salespulse.operators import models as _models
 from salespulse.operators import profiles as _profiles
 from salespulse.operators import reconcile as _reconcile
+from salespulse.operators import revenue as _revenue
 from salespulse.operators import sensitivity as _sensitivity
 from salespulse.operators import sketches as _sketches
 from salespulse.operators import trends as _trends
@@ -25,6 +27,7 @@ from salespulse.plans import inputs as _inputs
 from salespulse.plans import landing as _landing
 from salespulse.plans import report as _report
 from salespulse.plans import summary as _summary
+from salespulse.plans import weekly_reports as _weekly_reports
 from salespulse.session import run_dir
 from salespulse.sources import exports as _exports
 from salespulse.streaming import jobs as _streams
@@ -35,6 +38,7 @@ from salespulse.sources.tables import (
     CRM_LEADS,
     EXPORT_LINES,
     FIELD_VISITS,
+    LEAD_STAGE_CHANGES,
     REP_KPIS,
     REPORT_INPUTS,
     STORE_RESULTS,
@@ -327,16 +331,40 @@ def validate_export_headers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_results_exports(spark: SparkSession, base: str) -> DataFrame:
-    """Records of valid results export files under our column names, still as text."""
-    landed = _exports.land_all(read_table(spark, base, EXPORT_LINES), [_exports.RESULTS])
-    return landed[_exports.RESULTS]
+    """Append the records of valid results files to a table by export week, under our column names, still as text."""
+    out = run_dir(spark, "load_results_exports")
+    _exports.append_new_files(_exports.land_all(read_table(spark, base, EXPORT_LINES), [_exports.RESULTS])[_exports.RESULTS], out)
+    return _exports.appended_files(spark, out).drop("export_week")
 
 
 def load_export_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Land all kinds of exports as tables for the report; valid files and rows landed per kind."""
-    out = run_dir(spark, "load_export_tables")
-    _landing.land_exports(read_table(spark, base, EXPORT_LINES), out)
-    return _landing.landing_summary(spark, out)
+    """Land all kinds of exports as typed tables for the report; valid files and rows landed per kind."""
+    return _landing.landing_summary(spark, _landed(spark, base))
+
+
+def _landed(spark: SparkSession, base: str) -> str:
+    out = run_dir(spark, "exports")
+    _landing.land_files(read_table(spark, base, EXPORT_LINES), out)
+    return out
+
+
+def land_export_files(spark: SparkSession, base: str) -> DataFrame:
+    """Land all export files in typed tables, and tell of each file whether it was loaded and with how many records."""
+    ledger = _landing.ledger(spark, _landed(spark, base))
+    return ledger.select("file_name", "export", "export_week", "status", "n_records", "n_rejected")
+
+
+def report_from_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Write one report for every export week from the raw export files; all their figures in one table."""
+    out = run_dir(spark, "weekly_reports")
+    _weekly_reports.write_weekly_reports(spark, _landed(spark, base), out, read_table(spark, base, ALERT_THRESHOLDS))
+    return _weekly_reports.report_figures(_weekly_reports.read_reports(spark, out))
+
+
+def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Since when each alert has been raised over the weekly reports, and whether it still is."""
+    reports = _weekly_reports.WeeklyReports(spark, _landed(spark, base), read_table(spark, base, ALERT_THRESHOLDS))
+    return _weekly_reports.alert_episodes(reports.alerts(), reports.weeks())
 
 
 # Cross-table checks and history
@@ -374,6 +402,16 @@ def conversion_alerts_by_week(spark: SparkSession, base: str) -> DataFrame:
     return _history.conversion_alerts_by_week(funnel_as_of_weeks(spark, base), thresholds(spark, base))
 
 
+def funnel_stage_durations(spark: SparkSession, base: str) -> DataFrame:
+    """How long leads stay in each funnel stage per store, and how long those that end there took."""
+    return _durations.funnel_stage_durations(read_table(spark, base, CRM_LEADS), read_table(spark, base, LEAD_STAGE_CHANGES))
+
+
+def revenue_by_store_month(spark: SparkSession, base: str) -> DataFrame:
+    """Closed deals and their summed amounts per store and month, in whatever number format they were typed."""
+    return _revenue.revenue_by_store_month(read_table(spark, base, CLOSED_DEALS))
+
+
 # Approximate summaries
 
 

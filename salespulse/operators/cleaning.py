@@ -10,7 +10,7 @@ the reason, as a quarantine beside the cleaned tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,15 +72,16 @@ def valid_period(c: str) -> Column:
     return F.expr(_valid_period_sql(c))
 
 
-def clean_results(results: DataFrame) -> DataFrame:
+def clean_results(results: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per results row with a valid year; every measure parsed, unreadable as 0.
 
     ``effectiveness`` loses every ``%`` before parsing and stays on the
-    percent scale (``85%`` is 85). ``store`` and ``month`` are kept as given.
+    percent scale (``85%`` is 85). ``store`` and ``month`` are kept as given, and so are the columns of ``keep``.
     A measure that the export lacks is 0.
     """
     results = with_optional_columns(results, (*RESULT_MEASURES, "effectiveness"))
     return results.where(_valid_year_sql("year")).selectExpr(
+        *keep,
         "CAST(row_no AS BIGINT) AS row_no",
         "store",
         f"{_x.year(_x.ident('year'))} AS year",
@@ -90,14 +91,15 @@ def clean_results(results: DataFrame) -> DataFrame:
     )
 
 
-def clean_rep_kpis(kpis: DataFrame) -> DataFrame:
+def clean_rep_kpis(kpis: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per KPI row with a usable period text; every measure parsed, unreadable as 0.
 
     The period is not parsed; ``kpi`` gets no percent handling, so ``57%``
-    and ``0,57`` both read as 0. A measure that the export lacks is 0.
+    and ``0,57`` both read as 0. A measure that the export lacks is 0. The columns of ``keep`` are kept as given.
     """
     kpis = with_optional_columns(kpis, (*KPI_MEASURES, "kpi2"))
     return kpis.where(_valid_period_sql("period")).selectExpr(
+        *keep,
         "CAST(row_no AS BIGINT) AS row_no",
         "store",
         "rep",

@@ -11,6 +11,7 @@ only one partial row per store and task crosses the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,20 +48,20 @@ def _stage_aggs(stages: FunnelStages):
     ]
 
 
-def stage_counts(crm: DataFrame, stages: FunnelStages = DEFAULT_STAGES) -> DataFrame:
+def stage_counts(crm: DataFrame, stages: FunnelStages = DEFAULT_STAGES, by: Sequence[str] = ()) -> DataFrame:
     """Approved records per store in each funnel stage; other stages count in none.
 
     A store whose approved records are all in other stages still gets a row
-    of zeros.
+    of zeros. ``by`` names columns that keep several exports in ``crm`` apart.
     """
-    return approved_records(crm, stages).groupBy("store").agg(*_stage_aggs(stages))
+    return approved_records(crm, stages).groupBy(*by, "store").agg(*_stage_aggs(stages))
 
 
-def field_potential(visits: DataFrame) -> DataFrame:
+def field_potential(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum of potential drone sales seen in field visits per store; unreadable cells count 0."""
     return (
         visits.where("store IS NOT NULL")
-        .groupBy("store")
+        .groupBy(*by, "store")
         .agg(F.expr(f"sum({_x.number('potential', 0.0)}) AS potential"))
     )
 
@@ -71,10 +72,13 @@ def store_funnel(crm: DataFrame, visits: DataFrame, stages: FunnelStages = DEFAU
     Both sides are aggregated before the join, so the join moves one row per
     store; AQE broadcasts the potential side when its measured size allows.
     """
-    counts = stage_counts(crm, stages)
-    potential = field_potential(visits)
-    return counts.join(potential, on="store", how="left").selectExpr(
-        "store", "leads", "demos", "sales", "coalesce(potential, 0.0D) AS potential"
+    return join_potential(stage_counts(crm, stages), field_potential(visits))
+
+
+def join_potential(counts: DataFrame, potential: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The funnel of each store from its stage counts and its field potential, 0 without visits."""
+    return counts.join(potential, on=[*by, "store"], how="left").selectExpr(
+        *by, "store", "leads", "demos", "sales", "coalesce(potential, 0.0D) AS potential"
     )
 
 

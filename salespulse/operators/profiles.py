@@ -115,10 +115,17 @@ def _profile(
 
 
 def market_profile(
-    crm: DataFrame, visits: DataFrame, deals: DataFrame, dims: Sequence[Dimension] = DIMENSIONS
+    crm: DataFrame,
+    visits: DataFrame,
+    deals: DataFrame,
+    dims: Sequence[Dimension] = DIMENSIONS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """All market frequency profiles in one long table ``(dimension, value, n)``."""
-    return _profile({"crm_leads": crm, "field_visits": visits, "closed_deals": deals}, dims, [])
+    """All market frequency profiles in one long table ``(dimension, value, n)``.
+
+    ``by`` names columns that keep several exports in each table apart; its first is never null.
+    """
+    return _profile({"crm_leads": crm, "field_visits": visits, "closed_deals": deals}, dims, list(by))
 
 
 def market_profile_by_store(
@@ -134,18 +141,18 @@ def dimension_profile(source: DataFrame, dimension: str) -> DataFrame:
     return _profile({d.table: source}, [d], []).select("value", "n")
 
 
-def readable_hectares(crm: DataFrame) -> DataFrame:
+def readable_hectares(crm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(store, hectares)`` for rows with a store and a hectares cell that reads as a number."""
-    return crm.selectExpr("store", f"{_x.number('hectares')} AS hectares").where(
+    return crm.selectExpr(*by, "store", f"{_x.number('hectares')} AS hectares").where(
         "store IS NOT NULL AND hectares IS NOT NULL"
     )
 
 
-def avg_hectares(crm: DataFrame) -> DataFrame:
+def avg_hectares(crm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean readable farm area per store, rounded to whole hectares, ties to even."""
     if "hectares" not in crm.columns:
         return crm.sparkSession.createDataFrame([], "store string, avg_hectares double")
-    return readable_hectares(crm).groupBy("store").agg(F.expr("rint(avg(hectares)) AS avg_hectares"))
+    return readable_hectares(crm, by).groupBy(*by, "store").agg(F.expr("rint(avg(hectares)) AS avg_hectares"))
 
 
 # Reference SQL (DuckDB, over views named after the tables).

@@ -26,14 +26,16 @@ from salespulse.operators import cleaning as _cleaning
 from salespulse.operators import funnel as _funnel
 
 
-def latest_year_rows(clean: DataFrame) -> DataFrame:
+def latest_year_rows(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows of the greatest year over the whole table (not per store).
 
     The maximum is a one-row aggregate, broadcast into a semi-join: its size
-    is fixed at one row whatever the input size.
+    is fixed at one row whatever the input size. With ``by``, which keeps several exports in ``clean`` apart, it is
+    one row per export, and Spark picks the join.
     """
-    latest = clean.groupBy().agg(F.expr("max(year) AS year"))
-    return clean.join(F.broadcast(latest), on="year", how="left_semi").select(*clean.columns)
+    latest = clean.groupBy(*by).agg(F.expr("max(year) AS year"))
+    latest = latest if by else F.broadcast(latest)
+    return clean.join(latest, on=[*by, "year"], how="left_semi").select(*clean.columns)
 
 
 def _month_rank_sql(months: Sequence[str]) -> str:
@@ -45,20 +47,22 @@ def _ranked_months(latest: DataFrame, months: Sequence[str]) -> DataFrame:
     return latest.selectExpr("*", f"{_month_rank_sql(months)} AS month_rank")
 
 
-def sales_streaks(latest: DataFrame, months: Sequence[str] = MONTHS) -> DataFrame:
+def sales_streaks(latest: DataFrame, months: Sequence[str] = MONTHS, by: Sequence[str] = ()) -> DataFrame:
     """Per store: rows, trailing zero-sales rows back from the last row, and the last row's leads.
 
     The streak counts rows, not calendar months, stops at the first non-zero
     row and never reaches into an earlier year (``latest`` holds one year).
-    A null store is a group of its own.
+    A null store is a group of its own. ``by`` names columns that keep several exports apart.
     """
+    keys = ", ".join([*by, "store"])
     from_last = latest.selectExpr(
+        *by,
         "store",
         "sales",
         "leads",
-        f"row_number() OVER (PARTITION BY store ORDER BY {_month_rank_sql(months)} DESC, row_no DESC) AS rn",
+        f"row_number() OVER (PARTITION BY {keys} ORDER BY {_month_rank_sql(months)} DESC, row_no DESC) AS rn",
     )
-    return from_last.groupBy("store").agg(
+    return from_last.groupBy(*by, "store").agg(
         F.expr("count(1) AS n_rows"),
         F.expr("CAST(coalesce(min(CASE WHEN sales <> 0 THEN rn END) - 1, count(1)) AS BIGINT) AS zero_streak"),
         F.expr("max(CASE WHEN rn = 1 THEN leads END) AS latest_leads"),
@@ -94,24 +98,27 @@ def eligible_reps(kpis: DataFrame) -> DataFrame:
     return kpis.where("rep IS NOT NULL AND rep <> ''")
 
 
-def rep_kpi_trend(kpis: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def rep_kpi_trend(kpis: DataFrame, thresholds: Thresholds = Thresholds(), by: Sequence[str] = ()) -> DataFrame:
     """Per (rep, store) with two or more KPI rows: the last two values and their change.
 
     ``kpi_drop = previous * 100 - last * 100`` in double arithmetic and in
     that order, unrounded, so 0.57 -> 0.17 is 39.99999999999999, short of a
-    40-point threshold.
+    40-point threshold. ``by`` names columns that keep several exports apart.
     """
-    w = "PARTITION BY rep, store ORDER BY period DESC, row_no DESC"
+    keys = ", ".join([*by, "rep", "store"])
+    w = f"PARTITION BY {keys} ORDER BY period DESC, row_no DESC"
     last_two = eligible_reps(kpis).selectExpr(
+        *by,
         "rep",
         "store",
         "kpi AS last_kpi",
         f"lead(kpi, 1) OVER ({w}) AS previous_kpi",
         f"row_number() OVER ({w}) AS rn",
-        "count(1) OVER (PARTITION BY rep, store) AS n_rows",
+        f"count(1) OVER (PARTITION BY {keys}) AS n_rows",
     ).where("rn = 1 AND n_rows >= 2")
     red = f"CAST({float(thresholds.kpi_red)!r} AS DOUBLE)"
     return last_two.selectExpr(
+        *by,
         "rep",
         "store",
         "CAST(n_rows AS BIGINT) AS n_rows",
@@ -123,9 +130,10 @@ def rep_kpi_trend(kpis: DataFrame, thresholds: Thresholds = Thresholds()) -> Dat
     )
 
 
-def store_signals(streaks: DataFrame, conversion: DataFrame) -> DataFrame:
+def store_signals(streaks: DataFrame, conversion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Latest-year store streaks joined to funnel conversion; no funnel row gives nulls."""
-    return streaks.join(conversion, on="store", how="left").selectExpr(
+    return streaks.join(conversion, on=[*by, "store"], how="left").selectExpr(
+        *by,
         "store",
         "zero_streak",
         "latest_leads",

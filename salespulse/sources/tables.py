@@ -15,6 +15,7 @@ CLOSED_DEALS = "closed_deals"
 STORE_RESULTS = "store_results"
 REP_KPIS = "rep_kpis"
 EXPORT_LINES = "export_lines"
+LEAD_STAGE_CHANGES = "lead_stage_changes"
 ALERT_THRESHOLDS = "alert_thresholds"
 
 REPORT_INPUTS = (CRM_LEADS, FIELD_VISITS, CLOSED_DEALS, STORE_RESULTS, REP_KPIS)

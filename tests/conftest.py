@@ -22,6 +22,7 @@ TABLES = (
     "store_results",
     "rep_kpis",
     "export_lines",
+    "lead_stage_changes",
     "alert_thresholds",
 )
 

@@ -27,14 +27,14 @@ def _python_files(base: str):
 
 
 def _decode(lines: list[bytes]) -> tuple[str, list[str]]:
+    marked = lines[0].startswith(b"\xef\xbb\xbf")
+    plain = [lines[0][3:] if marked else lines[0], *lines[1:]]
     try:
-        texts = [b.decode("utf-8") for b in lines]
-        enc = "utf-8-sig" if lines[0].startswith(b"\xef\xbb\xbf") else "utf-8"
+        texts = [b.decode("utf-8") for b in plain]
+        enc = "utf-8-sig" if marked else "utf-8"
     except UnicodeDecodeError:
-        texts = [b.decode("latin-1") for b in lines]
+        texts = [b.decode("latin-1") for b in plain]
         enc = "latin-1"
-    if enc == "utf-8-sig":
-        texts[0] = texts[0][1:]
     texts = [t[:-1] if t.endswith("\r") else t for t in texts]
     return enc, texts
 
@@ -44,8 +44,7 @@ def expected(base: str):
     for f, lines in _python_files(base).items():
         enc, texts = _decode(lines)
         encodings[f] = (enc, len(lines))
-        rows = [r for r in csv.reader(io.StringIO("\n".join(texts)))]
-        header, body = rows[0], [r for r in rows[1:] if r != []]
+        header, *body = [r for r in csv.reader(io.StringIO("\n".join(texts))) if r != []]
         headers[f] = header
         for i, r in enumerate(body, start=1):
             cells = {}
@@ -120,6 +119,41 @@ def test_multiline_and_quotes(spark):
     assert list(v.missing_required) == ["Aprobación", "Estado"] and not v.is_valid
 
 
+def _lines_of(spark, files: dict[str, list[bytes]]):
+    rows = [(name, n, bytearray(line)) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    return spark.createDataFrame(rows, "file_name string, line_no long, line binary")
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 4096])
+def test_header_is_the_first_line_that_is_not_empty(spark, block_rows):
+    # Made-up files: empty lines before and after a header, one of two lines, and files without records or header.
+    table = _lines_of(spark, {
+        "x/one.csv": [b"", b"Tienda,Uso", b"a,1"],
+        "x/several.csv": [b"\r", b"\r", b"\r", b'"Tien\r', b'da",Uso\r', b"\r", b"a,1\r", b"\r", b"b,2\r"],
+        "x/header.csv": [b"", b"Tienda,Uso", b""],
+        "x/empty.csv": [b"", b""],
+    })
+    found = {(r.file_name, r.record_no): r.cells for r in exports.parse_export_files(table, block_rows).collect()}
+    assert found == {
+        ("x/one.csv", 1): {"Tienda": "a", "Uso": "1"},
+        ("x/several.csv", 1): {"Tien\nda": "a", "Uso": "1"},
+        ("x/several.csv", 2): {"Tien\nda": "b", "Uso": "2"},
+    }
+    headers = {r.file_name: (r.header, r.n_records) for r in exports.headers(table, block_rows=block_rows).collect()}
+    assert headers == {
+        "x/one.csv": (["Tienda", "Uso"], 1),
+        "x/several.csv": (["Tien\nda", "Uso"], 2),
+        "x/header.csv": (["Tienda", "Uso"], 0),
+        "x/empty.csv": ([], 0),
+    }
+
+
+def test_byte_order_mark_before_latin_1(spark):
+    # Made-up file: marked as UTF-8, but with a Latin-1 byte in it.
+    table = _lines_of(spark, {"x/Ventas.csv": [b'\xef\xbb\xbf"Tienda",A\xf1o', b"a,1"]})
+    assert [r.cells for r in exports.parse_export_files(table).collect()] == [{"Tienda": "a", "Año": "1"}]
+
+
 def test_positions_of_a_large_group_with_a_common_prefix(spark):
     from pyspark.sql import functions as F
 

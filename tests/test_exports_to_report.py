@@ -6,7 +6,10 @@ import json
 import tempfile
 from pathlib import Path
 
+import pytest
+
 from salespulse.plans import landing, run_weekly
+from salespulse.plans.weekly_reports import read_reports
 from salespulse.plans.report import SECTIONS, read_section
 from salespulse.plans.summary import FRAGMENT_ROWS, report_summary
 
@@ -34,7 +37,7 @@ def write_exports() -> str:
 def test_report_from_csv_files(spark, monkeypatch):
     monkeypatch.setattr(run_weekly, "build_session", lambda name: spark)
     out = tempfile.mkdtemp(prefix="report-")
-    run_weekly.main(["--csv", write_exports(), "--out", out, "--week", "2026-14"])
+    run_weekly.main(["--csv", write_exports(), "--out", out, "--week", "2026_14"])
     got = {name: [r.asDict() for r in read_section(spark, out, name).collect()] for name in SECTIONS}
     results = sorted((r["month"], r["sales"], r["leads"], r["meetings"], r["effectiveness"]) for r in got["resultados"])
     assert results == [("Enero", 3, 10, 0, 0), ("Febrero", 0, 5, 0, 0), ("Marzo", 0, 0, 0, 0)]
@@ -50,6 +53,27 @@ def test_report_from_csv_files(spark, monkeypatch):
     assert notes == {1: 'a "b",\nc', 2: 'dron 5" usado', 3: None}
 
 
+def test_a_week_without_one_of_the_exports_has_no_report(spark, monkeypatch):
+    monkeypatch.setattr(run_weekly, "build_session", lambda name: spark)
+    root, out = write_exports(), tempfile.mkdtemp(prefix="report-")
+    # Made up for the test: a week of two files, one of them without a required column.
+    later = Path(root, "semana_2026_15")
+    later.mkdir()
+    (later / "Ventas.csv").write_text("Tienda,Uso\nNorte,Propio\n")
+    (later / "CRM.csv").write_text("Tienda,Estado\nSur,CRM\n")
+    with pytest.raises(landing.MissingExportsError) as failed:
+        run_weekly.main(["--csv", root, "--out", out, "--week", "2026_15"])
+    for name in ("Resultados", "KPI_Equipo_comercial", "CRM (files lack Aprobación)", "Visitas_y_demostraciones"):
+        assert name in str(failed.value)
+    assert "Ventas" not in str(failed.value)
+    with pytest.raises(landing.MissingExportsError):
+        run_weekly.main(["--csv", root, "--out", out, "--week", "2026_41"])
+    run_weekly.main(["--csv", root, "--out", out])
+    weekly = read_reports(spark, f"{out}/weekly")
+    assert {r["export_week"] for r in weekly["informes"].collect()} == {"2026_14", "2026_15"}
+    assert [r["file_name"].rsplit("/", 2)[-2:] for r in weekly["archivos_invalidos"].where("export_week = '2026_15'").collect()] == [["semana_2026_15", "CRM.csv"]]
+
+
 def test_large_groups_give_several_fragments(spark):
     alerts = spark.range(100_000).selectExpr(
         "'red' AS level", "'A5' AS code", "'Norte' AS store", "CAST(id AS STRING) AS rep", "'m' AS metric", "1.0D AS value", "'t' AS title", "'d' AS detail"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from salespulse.operators import history
+from salespulse.plans import landing
 from salespulse.sources import exports
 from tests.conftest import data_dir, spark_rows
 
@@ -24,13 +25,42 @@ def test_landing_loads_each_file_once(spark):
     assert table.where("export_week IS NULL").count() == 0
 
 
-def test_quarantine_lists_invalid_files(spark):
-    lines = spark.read.parquet(f"{data_dir('sf0.01')}/export_lines.parquet")
-    validation = exports.validate_export_headers(lines)
-    path = tempfile.mkdtemp(prefix="quarantine-") + "/files"
-    n_invalid = validation.where("NOT is_valid").count()
-    assert exports.quarantine_invalid(validation, path) == n_invalid
-    assert exports.appended_files(spark, path).count() == n_invalid
+def _tables(spark, out: str) -> dict:
+    keep = ["file_name", "export", "export_week", "status", "n_records", "n_rejected", "missing_required"]
+    tables = {export: spark_rows(landing.landed_table(spark, out, export)) for export in exports.COLUMN_MAPS}
+    return tables | {"ledger": spark_rows(landing.ledger(spark, out).select(*keep)), "quarantine": spark_rows(landing.quarantine(spark, out))}
+
+
+def test_ledger_is_the_same_for_any_order_of_landing(spark, monkeypatch):
+    # Made-up files beside the given ones: one lacks two required columns, one holds only a header.
+    added = [("semana_2026_50/CRM.csv", 1, bytearray(b"Tienda")), ("semana_2026_50/CRM.csv", 2, bytearray(b"Sur")), ("semana_2026_50/Ventas.csv", 1, bytearray(b"Uso"))]
+    lines = spark.read.parquet(f"{data_dir('odd')}/export_lines.parquet").select("file_name", "line_no", "line")
+    lines = lines.unionByName(spark.createDataFrame(added, lines.schema))
+    once = tempfile.mkdtemp(prefix="landed-")
+    landing.land_files(lines, once)
+    want = _tables(spark, once)
+    validation = {r.file_name: r for r in exports.validate_export_headers(lines).collect()}
+    parsed = {r.file_name: r["count"] for r in exports.parse_export_files(lines).groupBy("file_name").count().collect()}
+    rows = landing.ledger(spark, once).collect()
+    assert {r.file_name: (r.status, r.n_records, r.missing_required) for r in rows} == {
+        f: ("loaded" if v.is_valid else "quarantined", parsed.get(f, 0), v.missing_required) for f, v in validation.items()
+    }
+    assert any(r.status == "quarantined" for r in rows) and any(r.n_rejected for r in rows)
+    for export in exports.COLUMN_MAPS:
+        assert len(want[export]) == sum(r.n_records for r in rows if r.export == export and r.status == "loaded")
+
+    parts = [lines.where(f"pmod(xxhash64(file_name), 2) = {i}") for i in (1, 0)]
+    several = tempfile.mkdtemp(prefix="landed-")
+    with monkeypatch.context() as m:  # this load stops before it is committed
+        m.setattr(landing.commits, "commit", lambda *_: None)
+        landing.land_files(parts[0], several)
+    for part in (parts[0], parts[0], parts[1], lines):
+        landing.land_files(part, several)
+    assert _tables(spark, several) == want
+    with monkeypatch.context() as m:  # this load began before any other was committed
+        m.setattr(landing.commits, "committed", lambda *_: [])
+        landing.land_files(parts[1], several)
+    assert _tables(spark, several) == want
 
 
 def test_merge_current_records_any_order_and_rerun(spark):
