@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salespulse.llm import language, mixing, near_duplicates, neighbours, packing, pii, quality, sharding
+from salespulse.llm import (
+    bpe,
+    divergence,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    sharding,
+    spelling,
+)
 from salespulse.llm.common import numbered
 from salespulse.sources.tables import read_table
 
@@ -71,3 +83,31 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors of each vector whose id is divisible by 20."""
     vectors = read_table(spark, base, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def spelling_forms(spark: SparkSession, base: str) -> DataFrame:
+    """The words of all documents, and the more frequent spelling that each one stands for.
+
+    One run of letters in 97, picked by its document and its text, loses a letter first: typing errors at a known rate.
+    """
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    runs = docs.select("doc_id", F.explode(spelling.runs_of_letters("text")).alias("run"))
+    runs = runs.withColumn("h", F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("run")).cast("binary")))
+    typed = "CASE WHEN h % 97 = 0 THEN concat(left(run, CAST(h % length(run) AS INT)), substr(run, CAST(h % length(run) AS INT) + 2)) ELSE run END"
+    return spelling.spelling_variants(spelling.count_words(runs.select(F.expr(typed).alias("word"))))
+
+
+def word_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of the text that they decode to."""
+    ids = read_table(spark, base, "documents").select("doc_id", bpe.encoder()("text").alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decoder()("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergences(spark: SparkSession, base: str) -> DataFrame:
+    """How far the use of words in each source lies from that of the others and of its language."""
+    return divergence.source_divergences(read_table(spark, base, "documents"))
