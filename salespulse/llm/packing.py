@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import bisect
 import os
+import re
 import zlib
 
 import numpy as np
@@ -32,20 +33,33 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Tokens of the vocabulary that stand for a whole marker in the text, and their ids.
 MARKERS = {"<|endoftext|>": 50256}
 
+#: ``tiktoken`` can't split white space of a million characters. Texts with that much are encoded by ``tokenizers``, which
+#: gives the same ids, only slower.
+LONG_BLANK = re.compile(r"\s{100000}")
 
-def cut_and_encode(ranks: bytes, capacity: int, end_id: int, keep_ids: bool):
-    """A column function from texts to their pieces; ``ranks`` is the content of a vocabulary file of token ranks."""
+
+def cut_and_encode(ranks: bytes, spec: str, capacity: int, end_id: int, keep_ids: bool):
+    """A column function from texts to their pieces.
+
+    ``ranks`` and ``spec`` are the contents of the files that hold the vocabulary for ``tiktoken`` and ``tokenizers``.
+    """
     kind = "piece:int,start:long,length:long,ids_crc32:long" + ",ids:array<int>" * keep_ids
 
     @F.arrow_udf(f"array<struct<{kind}>>")
     def encode(texts: pa.Array) -> pa.Array:
         import tiktoken
+        import tokenizers
 
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens=MARKERS)
         ends, rows, ids = [0], [], []
         for text in texts:
-            tokens = np.append(coder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+            text = text.as_py() or ""
+            if LONG_BLANK.search(text):
+                tokens = tokenizers.Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
+            else:
+                tokens = coder.encode_to_numpy(text, allowed_special="all")
+            tokens = np.append(tokens, end_id).astype("<u4")
             first = len(tokens) % capacity or capacity
             starts = [0, *range(first, len(tokens), capacity)]
             for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(tokens)])):
@@ -147,18 +161,19 @@ def pack_documents(
     docs: DataFrame,
     tokenizer_dir: str | None = None,
     capacity: int = 2048,
-    vocabulary: str = "byte_bpe_50k.tiktoken",
+    vocabulary: str = "byte_bpe_50k",
     end_id: int = 0,
     keep_ids: bool = False,
 ) -> DataFrame:
     """Per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``, and its token ``ids`` if asked for.
 
     A document is its text's ids and ``end_id``; null counts as empty. Only documents longer than ``capacity`` are cut:
-    all their pieces but the first are full. The folder of the vocabulary file defaults to ``TOKENIZER_DIR``; it is
-    read on the driver. Repeated rows are packed as often as they occur. An empty table gives an empty result.
+    all their pieces but the first are full. The folder of the vocabulary files (``.tiktoken`` and ``.json``) defaults to
+    ``TOKENIZER_DIR``; they are read on the driver. Repeated rows are packed as often as they occur. An empty table gives an empty result.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary), "rb") as file:
-        encode = cut_and_encode(file.read(), capacity, end_id, keep_ids)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary)
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as spec:
+        encode = cut_and_encode(ranks.read(), spec.read(), capacity, end_id, keep_ids)
     pieces = stored(docs.select("doc_id", F.explode(encode("text")).alias("_piece")).select("doc_id", "_piece.*"), "pack-pieces")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     rows = numbered(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], "_number")

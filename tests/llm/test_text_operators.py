@@ -138,6 +138,19 @@ def test_packing_round_trip(docs):
         assert ids[r["offset"] : r["offset"] + r["length"]] == r["ids"] and len(ids) <= 256
 
 
+def test_packing_of_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one" + " " * 2_000_000 + "two", "\n" * 2_000_000 + "three", "four" + " \n" * 1_000_000]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    pieces: dict[int, dict] = {i: {} for i in range(3)}
+    for r in packing.pack_documents(docs, keep_ids=True).collect():
+        pieces[r["doc_id"]][r["start"]] = r["ids"]
+    for i, text in enumerate(texts):
+        assert [x for _, ids in sorted(pieces[i].items()) for x in ids] == coder.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_packing_plan_fills_sequences():
     draw = np.random.default_rng(3)
     lengths = np.minimum(100, draw.lognormal(3, 1, 5000).astype(int) + 1)
