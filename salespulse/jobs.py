@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salespulse.config import Thresholds, load_thresholds
 from salespulse.operators import activity as _activity
 from salespulse.operators import alerts as _alerts
+from salespulse.operators import changes as _changes
 from salespulse.operators import cleaning as _cleaning
 from salespulse.operators import durations as _durations
 from salespulse.operators import funnel as _funnel
@@ -23,12 +24,13 @@ from salespulse.operators import revenue as _revenue
 from salespulse.operators import sensitivity as _sensitivity
 from salespulse.operators import sketches as _sketches
 from salespulse.operators import trends as _trends
+from salespulse.operators import visits as _visits
 from salespulse.plans import inputs as _inputs
 from salespulse.plans import landing as _landing
 from salespulse.plans import report as _report
 from salespulse.plans import summary as _summary
 from salespulse.plans import weekly_reports as _weekly_reports
-from salespulse.session import run_dir
+from salespulse.session import reliable_checkpoint, run_dir
 from salespulse.sources import exports as _exports
 from salespulse.streaming import jobs as _streams
 from salespulse.streaming import sinks as _sinks
@@ -412,6 +414,24 @@ def revenue_by_store_month(spark: SparkSession, base: str) -> DataFrame:
     return _revenue.revenue_by_store_month(read_table(spark, base, CLOSED_DEALS))
 
 
+def visits_before_deals(spark: SparkSession, base: str) -> DataFrame:
+    """The field visits of the 180 days before each closed deal, by its prospect and by its store."""
+    return _visits.visits_before_deals(read_table(spark, base, CLOSED_DEALS), read_table(spark, base, FIELD_VISITS))
+
+
+def funnel_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """The funnel by store, month and rep with all subtotals."""
+    return _funnel.funnel_subtotals(read_table(spark, base, CRM_LEADS))
+
+
+def export_record_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Records that appeared, vanished or changed their number between the weeks of each export."""
+    records, headers = _exports.parsed_parts(read_table(spark, base, EXPORT_LINES))
+    files = _exports.validate_headers(reliable_checkpoint(headers)).where("is_valid").withColumn("export_week", _exports.export_week())
+    parsed = _exports.parse_records(records, headers).join(files.select("file_name", "export_week"), "file_name")
+    return _changes.export_record_changes(parsed, files)
+
+
 # Approximate summaries
 
 

@@ -111,6 +111,22 @@ def store_funnel_by_month(crm: DataFrame, stages: FunnelStages = DEFAULT_STAGES)
     )
 
 
+def funnel_subtotals(crm: DataFrame, stages: FunnelStages = DEFAULT_STAGES) -> DataFrame:
+    """The funnel and its rates for every combination of store, month and rep, with all subtotals.
+
+    ``level`` names the columns that a row is grouped by, such as ``store+rep``, or is ``total``. A null in one of them means
+    rows without that value; columns not named are null. The leads are counted once, and the levels add up those counts.
+    """
+    month = F.date_format(utc_date("created_at"), "yyyy-MM")
+    counts = approved_records(crm, stages).withColumn("month", month).groupBy("store", "month", "rep").agg(*_stage_aggs(stages))
+    names = ("store", "month", "rep")
+    chosen = ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in names)
+    levels = counts.cube(*names).agg(
+        F.expr(f"coalesce(nullif(concat_ws('+', {chosen}), ''), 'total') AS level"), *(F.sum(c).alias(c) for c in ("leads", "demos", "sales"))
+    )
+    return with_conversion_rates(levels.select("level", *names, "leads", "demos", "sales"))
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
 _APPROVED_SQL = (
@@ -146,3 +162,18 @@ STORE_FUNNEL_BY_MONTH_SQL = f"""
 SELECT store, strftime(created_at AT TIME ZONE 'UTC', '%Y-%m') AS month, {_STAGE_COUNTS_SELECT}
 FROM ({_APPROVED_SQL}) a GROUP BY ALL
 """
+
+FUNNEL_SUBTOTALS_SQL = """
+WITH counts AS (
+  SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(store) = 0 THEN 'store' END, CASE WHEN grouping(month) = 0 THEN 'month' END,
+                                   CASE WHEN grouping(rep) = 0 THEN 'rep' END), ''), 'total') AS level, store, month, rep,
+         count(*) FILTER (WHERE stage = 'CRM') AS leads, count(*) FILTER (WHERE stage = 'Demostracion') AS demos,
+         count(*) FILTER (WHERE stage = 'Ventas') AS sales
+  FROM (SELECT *, strftime(created_at AT TIME ZONE 'UTC', '%Y-%m') AS month FROM crm_leads
+        WHERE approval = 'AUTORIZADO' AND store IS NOT NULL AND stage IS NOT NULL) c
+  GROUP BY CUBE (store, month, rep)
+)
+SELECT *, CASE WHEN leads > 0 THEN round_even(sales / leads * 1000, 0) / 10 ELSE 0 END,
+       CASE WHEN demos > 0 THEN round_even(sales / demos * 1000, 0) / 10 ELSE 0 END
+FROM counts
+"""
