@@ -452,6 +452,13 @@ def approx_top_values(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def approx_active_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct prospects per store in the 4, 13 and 52 weeks up to each week, from stored weekly sketches."""
+    table = run_dir(spark, "lead_activity")
+    _sketches.add_activity(_sketches.lead_activity(read_table(spark, base, CRM_LEADS), read_table(spark, base, FIELD_VISITS)), table)
+    return _sketches.active_leads(spark, table)
+
+
 # Whole report
 
 
@@ -544,3 +551,11 @@ def rep_activity_vs_targets(spark: SparkSession, base: str) -> DataFrame:
 def store_kpi_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per store and period: mean KPI and shares of rows under the red and amber levels."""
     return _activity.store_kpi_summary(clean_rep_kpis(spark, base), thresholds(spark, base))
+
+
+def streaming_lead_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Each prospect's spells of activity, from stage changes and field visits read as streams."""
+    root = run_dir(spark, "streaming_lead_activity")
+    streams = [_sinks.parquet_stream(spark, table_path(base, name)) for name in (LEAD_STAGE_CHANGES, FIELD_VISITS)]
+    _streams.run_lead_activity(_streams.lead_events(*streams), root, f"{root}/checkpoint")
+    return _streams.lead_activity_result(spark, root)

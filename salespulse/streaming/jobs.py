@@ -236,6 +236,65 @@ def export_quarantine(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Spells of activity: a prospect's stage changes and visits, each at most some days after the one before.
+
+SPELL_GAP_DAYS = 7
+LEAD_BUCKETS = 64
+_LEAD_BUCKET = f"CAST(pmod(xxhash64(lead_id), {LEAD_BUCKETS}) AS INT)"
+
+
+def lead_events(changes: DataFrame, visits: DataFrame) -> DataFrame:
+    """``(lead_id, at, visit_id)`` of saved stages and of visits to a known prospect; batch tables or streams."""
+    saved = changes.select("lead_id", F.col("changed_at").alias("at"), F.lit(None).cast("long").alias("visit_id"))
+    return saved.unionByName(visits.select("lead_id", F.col("visited_at").alias("at"), "visit_id")).where("lead_id IS NOT NULL")
+
+
+def activity_spells(events: DataFrame, gap_days: int = SPELL_GAP_DAYS) -> DataFrame:
+    """``(lead_id, first_at, last_at, stage_changes, visits)`` per spell; repeated events count once."""
+    in_order = "OVER (PARTITION BY lead_id ORDER BY at"
+    gap = f"unix_micros(at) - unix_micros(lag(at) {in_order})) > {gap_days * 86_400_000_000}L"
+    starts = events.select("lead_id", "at", "visit_id").distinct().selectExpr("*", f"CASE WHEN {gap} THEN 1 ELSE 0 END AS _start")
+    spells = starts.selectExpr("*", f"sum(_start) {in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _spell")
+    return spells.groupBy("lead_id", "_spell").agg(
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        F.expr("count_if(visit_id IS NULL) AS stage_changes"),
+        F.expr("count(visit_id) AS visits"),
+    ).drop("_spell")
+
+
+def _spell_batch(root: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = batch.withColumn("_bucket", F.expr(_LEAD_BUCKET)).hint("rebalance", "_bucket")
+        append_changes(events, batch_id, f"{root}/events", partition_by=("_bucket",))
+        new = spark.read.parquet(f"{root}/events").where(F.col("_batch_id") == batch_id)
+        # At most LEAD_BUCKETS numbers; only these parts of the log are read again.
+        buckets = [r["_bucket"] for r in new.select("_bucket").distinct().collect()]
+        if buckets:
+            known = spark.read.parquet(f"{root}/events").where(F.col("_bucket").isin(buckets))
+            touched = known.join(new.select("lead_id").distinct(), "lead_id", "left_semi")
+            append_changes(activity_spells(touched), batch_id, f"{root}/spells")
+
+    return handle
+
+
+def run_lead_activity(events: DataFrame, root: str, checkpoint: str) -> None:
+    """Keep the spells of each prospect current as events arrive, in any order and however late.
+
+    Events go to a log on disk. The spells of the prospects in a batch are worked out anew from it, so late events extend
+    or join spells written before. The stream itself keeps no state.
+    """
+    _run(events.writeStream.foreachBatch(_spell_batch(root)), checkpoint)
+
+
+def lead_activity_result(spark: SparkSession, root: str) -> DataFrame:
+    """The spells of each prospect as of the newest batch with an event of it; a batch that ran twice counts once."""
+    spells = spark.read.parquet(f"{root}/spells")
+    newest = spells.groupBy("lead_id").agg(F.max("_batch_id").alias("_batch_id"))
+    return spells.join(newest, ["lead_id", "_batch_id"], "left_semi").drop("_batch_id").distinct()
+
+
 # Reference SQL (DuckDB, over views named after the tables): the final
 # result of each stream equals a batch query over the whole table.
 
@@ -257,3 +316,15 @@ SELECT store, count(*) FILTER (WHERE stage = 'CRM') AS leads,
 FROM ({_history.CRM_CURRENT_RECORDS_SQL}) c
 WHERE approval = 'AUTORIZADO' AND store IS NOT NULL AND stage IS NOT NULL GROUP BY store
 """
+
+LEAD_ACTIVITY_SQL = """
+WITH events AS (
+  SELECT DISTINCT lead_id, changed_at AS t, NULL AS visit_id FROM lead_stage_changes
+  UNION ALL SELECT DISTINCT lead_id, visited_at, visit_id FROM field_visits WHERE lead_id IS NOT NULL
+), starts AS (
+  SELECT *, coalesce(t - lag(t) OVER (PARTITION BY lead_id ORDER BY t) > INTERVAL 168 HOURS, false) AS start FROM events
+), spells AS (
+  SELECT *, count(*) FILTER (WHERE start) OVER (PARTITION BY lead_id ORDER BY t RANGE UNBOUNDED PRECEDING) AS spell FROM starts
+)
+SELECT lead_id, min(t), max(t), count(*) FILTER (WHERE visit_id IS NULL), count(visit_id) FROM spells GROUP BY lead_id, spell
+"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import math
+import tempfile
 from collections import Counter, defaultdict
 
 import duckdb
@@ -10,7 +12,7 @@ import pytest
 
 from salespulse import jobs
 from salespulse.functions import sql_text
-from salespulse.operators import profiles
+from salespulse.operators import profiles, sketches
 from tests.conftest import data_dir
 
 
@@ -79,3 +81,26 @@ def test_top_values_within_error(spark, base):
         for value, n in exact.items():
             if n > eighth + 2 * e:
                 assert value in got[name]
+
+
+def test_active_leads_of_any_weeks_from_stored_sketches(spark):
+    base = data_dir("sf0.1")
+    crm, visits = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("crm_leads", "field_visits"))
+    activity = sketches.lead_activity(crm, visits).distinct().cache()
+    held: dict = {}
+    for r in activity.collect():
+        held.setdefault(r.store, {}).setdefault(r.week_start, set()).add(r.lead_id)
+    week = datetime.timedelta(days=7)
+    exact = {
+        (store, w): tuple(len(set().union(*(weeks.get(w - i * week, ()) for i in range(n)))) for n in (4, 13, 52))
+        for store, weeks in held.items() for w in weeks
+    }
+    tables = []
+    for parts in ([activity], [activity.where("pmod(lead_id, 3) > 0"), activity.where("week_start < '2025-01-01'"), activity.where("pmod(lead_id, 3) = 0")]):
+        table = tempfile.mkdtemp(prefix="activity-")
+        for part in parts:  # late rows of old weeks, and rows that come twice
+            sketches.add_activity(part, table)
+        tables.append({(r.store, r.week_start): tuple(r)[2:] for r in sketches.active_leads(spark, table).collect()})
+    for found in tables:
+        assert found.keys() == exact.keys()
+        assert all(abs(a - b) <= 0.05 * b for key, want in exact.items() for a, b in zip(found[key], want))
