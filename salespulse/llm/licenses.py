@@ -47,8 +47,10 @@ NOTICES = [
 ]
 #: The last notice also stands beside licences that grant rights, so it counts only in files without another.
 RESERVED = len(NOTICES) - 1
-#: The years and holder before a reservation are no part of the notice.
-HOLDER = r"(?i)(copyright|\(c\)|©)((?!licen[sc]|released|permi)[^\n])*?(?=all rights reserved)"
+#: The years and holder before a reservation are no part of the notice: all from the first mark of copyright on that has
+#: no line end or word of a grant after it. The atomic group keeps the search linear on lines with many such marks.
+RESERVATION = "all rights reserved"
+HOLDER = r"(?is)^((?>.*(?:licen[sc]|released|permi|\n))?+.*?)(?:copyright|\(c\)|©).*$"
 
 CUE = r"(?i)licen[sc]e|\bspdx\b|copyright|all rights reserved|permission is hereby|redistribution and use"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)([.-][^/]*)?$"
@@ -76,7 +78,7 @@ def known_texts() -> list[tuple[int, str, str, bool]]:
 
 
 def _words(text: str) -> F.Column:
-    return F.expr(rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}]+([.-][\p{{L}}\p{{N}}]+)*', 0)")
+    return F.expr(rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}]++(?:[.-][\p{{L}}\p{{N}}]++)*+', 0)")
 
 
 def notice_parts(files: DataFrame) -> DataFrame:
@@ -89,17 +91,20 @@ def notice_parts(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(text, rf"(?md)^(\x0B*{MARK}[^\n]*\n)(?!\x0B*{MARK})", "$1\f")
     text = F.regexp_replace(text, rf"(?md)^((?![\x0B\f]*{MARK})[^\n]*\n)(?=\x0B*{MARK})", "$1\f")
     text = F.regexp_replace(text, r"(?md)^(?=[\x0B\f \t]*(?:/\*|<!--))|(?<=\*/\n|-->\n)", "\f")
-    # each line ends with its number, so that parts know where they start
-    lines = F.transform(F.split(text, "\n"), lambda x, i: F.concat(x, F.lit("\x01"), i.cast("string")))
+    # Each line ends with its number, so that parts know where they start. Comments beside code are lines of their own.
+    number = lambda i: F.concat(F.lit("\x01"), i.cast("string"))
+    beside = r"(?<=[^\s\x0B\f])(?=/\*)|(?<=\*/)(?=[^\n]*\S)"
+    lines = F.transform(F.split(text, "\n"), lambda x, i: F.concat(F.regexp_replace(x, F.lit(beside), F.concat(number(i), F.lit("\x0E"))), number(i)))
     numbered = files.where(F.col("text").rlike(CUE)).select("path", F.array_join(lines, "\n").alias("text"))
     parts = lambda size, cut: F.transform(F.split("text", cut), lambda x: F.struct(F.lit(size).alias("size"), x.alias("notice")))
     whole = F.when(F.col("path").rlike(LICENSE_FILE), parts(WHOLE, r"\z")).otherwise(F.array())
-    rows = numbered.select("path", F.explode(F.concat(whole, parts(BLOCK, "\f"), parts(PARAGRAPH, "[\f\x0B]"), parts(LINE, "\n"))).alias("part"))
+    rows = numbered.select("path", F.explode(F.concat(whole, parts(BLOCK, "\f"), parts(PARAGRAPH, "[\f\x0B]"), parts(LINE, "[\n\x0E]"))).alias("part"))
     rows = rows.select("path", "part.*").where(F.col("notice").rlike(CUE))
-    more = F.when(F.col("size") == PARAGRAPH, F.col("notice").rlike(r"[\p{L}\p{N}][^\n]*\x01[0-9]+\n[^\n\x01]*[\p{L}\p{N}]"))
+    written = F.filter(F.split("notice", "\n"), lambda x: x.rlike(r"^[^\x01]*[\p{L}\p{N}]"))
+    more = F.when(F.col("size") == PARAGRAPH, F.size(written) > 1)
     more = more.when(F.col("size") == BLOCK, F.col("notice").rlike(r"\x0B[^\x01]*[\p{L}\p{N}]")).otherwise(True)
     line = F.regexp_extract("notice", "\x01([0-9]+)", 1).cast("int").alias("line")
-    return rows.where(more).select("path", "size", line, F.regexp_replace("notice", "\x01[0-9]+", "").alias("notice"))
+    return rows.where(more).select("path", "size", line, F.regexp_replace("notice", "\x01[0-9]+\x0E?", "").alias("notice"))
 
 
 def scan_notices(files: DataFrame, least: float = 0.6) -> DataFrame:
@@ -110,7 +115,10 @@ def scan_notices(files: DataFrame, least: float = 0.6) -> DataFrame:
     counts. A bare reservation of all rights counts if there is no other notice.
     """
     part = ["path", "size", "line"]
-    parts = notice_parts(files).withColumn("notice", F.regexp_replace("notice", HOLDER, ""))
+    pieces = F.split("notice", f"(?i){RESERVATION}")
+    before = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda x: F.regexp_replace(x, HOLDER, "$1"))
+    notice = F.array_join(F.concat(before, F.slice(pieces, -1, 1)), RESERVATION)
+    parts = notice_parts(files).withColumn("notice", notice)
     parts = stored(parts.select(*part, _words("notice").alias("words")), "license-parts")
     lines = parts.where(F.col("size") == LINE)
     terms = parts.select(*part, F.explode("words").alias("word")).groupBy(*part, "word").agg(F.count("*").alias("n"))

@@ -327,6 +327,21 @@ def test_headers_over_several_lines_and_whole_licences(spark):
     assert all(r["notice_line"] >= want[r["path"]][1] for r in found)
 
 
+def test_notices_beside_code_in_long_lines(spark):
+    # made up for the test: minified code in one line, with a notice before, within or without it
+    code = "function a(c){return b(c)+(c)};" * 8000
+    rows = [("a/x.js", "/* Released under the MIT License. */" + code), ("b/x.js", code + "/* SPDX-License-Identifier: Apache-2.0 */" + code), ("c/x.js", code + " license")]
+    rows += [("d/x.c", "/* Copyright (c) 2020 Ana (c). All rights reserved. */ int x;")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in found} == {"a/x.js": "MIT", "b/x.js": "Apache-2.0", "c/x.js": None, "d/x.c": "Proprietary"}
+
+
+def test_a_rare_language_gets_its_own_limits(spark):
+    rows = [(prose(i, 150), "rare" if i < 130 else "common") for i in range(900)] + [(prose(5000, 150), "common")] * 3000
+    bands = quality.learn_bands(spark.createDataFrame(rows, "text string, lang string"), documents=400)
+    assert {kind for kind, _ in bands.curves} == {"rare", "common"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert mixing.mix_sources(none, mixing.cyclic_weights(none)).count() == 0
