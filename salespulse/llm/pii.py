@@ -199,7 +199,7 @@ def fitted(found: list[tuple[int, list[float]]], trees: int, depth: int, precisi
     """A model from labelled examples by the id of their document."""
     if not found:
         return Model()
-    held = np.array([hash(i) % 3 == 0 for i, _ in found])
+    held = np.array([zlib.crc32(str(i).encode()) % 3 == 0 for i, _ in found])
     every = np.array([r for _, r in found], np.float32)
     y, new, x = every[:, 0], every[:, 1] == 1, every[:, 2:]
     model, score = Model(), np.zeros(int((~held).sum()))
