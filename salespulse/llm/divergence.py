@@ -26,36 +26,48 @@ ship_by_value(__name__)
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Counts that one shard holds: its words times the sources of its language.
-SHARD_CELLS = 2_000_000
+SHARD_CELLS = 250_000
+
+#: Counts that a task holds before it hands them on.
+HELD_ROWS = 1_000_000
 
 COUNTS = "lang string, source string, term string, n long, docs long"
 FOUND = "lang string, source string, part string, item string, value long"
 
 
+def _counted(batch: pa.RecordBatch) -> pa.Table:
+    docs = pa.table({c: pc.fill_null(batch.column(c), "") for c in ("lang", "source", "text")})
+    groups = docs.select(["lang", "source"]).group_by(["lang", "source"]).aggregate([])
+    codes = {pair: i for i, pair in enumerate(zip(*(groups[c].to_pylist() for c in ("lang", "source"))))}
+    group = pa.array([codes[pair] for pair in zip(docs["lang"].to_pylist(), docs["source"].to_pylist())], pa.int64())
+    words = pc.split_pattern_regex(pc.ascii_lower(docs["text"].combine_chunks()), BETWEEN)
+    coded = words.flatten().dictionary_encode()
+    one = pa.table({"doc": pc.list_parent_indices(words), "term": coded.indices}).group_by(["doc", "term"]).aggregate([([], "count_all")])
+    one = one.append_column("group", group.take(one["doc"].combine_chunks()))
+    total = one.group_by(["group", "term"]).aggregate([("count_all", "sum"), ("count_all", "count")])
+    columns = [*(groups[c].take(total["group"]) for c in ("lang", "source")), coded.dictionary.take(total["term"].combine_chunks())]
+    counts = pa.table([*columns, total["count_all_sum"], total["count_all_count"]], ["lang", "source", "term", "n", "docs"])
+    return counts.filter(pc.not_equal(counts["term"], ""))
+
+
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``lang, source, term, n, docs`` of each batch; an empty term stands for a group that occurs, with 0 of both."""
+    """``lang, source, term, n, docs``: how often a term occurs in a group's texts, and in how many of them.
+
+    Counts of several batches are added up as long as they stay few.
+    """
+    held, rows = [], 0
     for batch in batches:
-        docs = pa.table({c: pc.fill_null(batch.column(c).cast(pa.string()), "") for c in ("lang", "source", "text")})
-        groups = docs.select(["lang", "source"]).group_by(["lang", "source"]).aggregate([])
-        codes = {pair: i for i, pair in enumerate(zip(*(groups.column(c).to_pylist() for c in ("lang", "source"))))}
-        group = pa.array([codes[pair] for pair in zip(docs["lang"].to_pylist(), docs["source"].to_pylist())], pa.int64())
-
-        words = pc.split_pattern_regex(pc.ascii_lower(docs["text"].combine_chunks()), BETWEEN)
-        coded = words.flatten().dictionary_encode()
-        one = pa.table({"doc": pc.list_parent_indices(words), "term": coded.indices}).group_by(["doc", "term"]).aggregate([([], "count_all")])
-        one = one.append_column("group", group.take(one["doc"].combine_chunks()))
-        total = one.group_by(["group", "term"]).aggregate([("count_all", "sum"), ("count_all", "count")])
-        term = coded.dictionary.take(total["term"].combine_chunks())
-        counts = pa.table({
-            "lang": groups["lang"].take(total["group"]),
-            "source": groups["source"].take(total["group"]),
-            "term": term,
-            "n": total["count_all_sum"].cast(pa.int64()),
-            "docs": total["count_all_count"].cast(pa.int64()),
-        }).filter(pc.not_equal(term, ""))
-        zero = pa.array(np.zeros(len(groups), np.int64))
-        present = groups.append_column("term", pa.array([""] * len(groups), pa.string())).append_column("n", zero).append_column("docs", zero)
-        yield from pa.concat_tables([counts, present.select(counts.column_names)]).to_batches()
+        held.append(_counted(batch))
+        rows += len(held[-1])
+        if rows > HELD_ROWS:
+            merged = pa.concat_tables(held).group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("docs", "sum")])
+            merged = merged.rename_columns(["lang", "source", "term", "n", "docs"])
+            held, rows = [merged], len(merged)
+            if rows > HELD_ROWS / 2:
+                yield from merged.to_batches()
+                held, rows = [], 0
+    for counts in held:
+        yield from counts.to_batches()
 
 
 def billionths(count: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -78,12 +90,11 @@ def shard_divergences(top: int):
     def of_shard(key: tuple, counts: pa.Table, totals: pa.Table) -> pa.Table:
         sources = totals["source"].to_pylist()
         own, everyone, terms = (totals[c].to_numpy() for c in ("n_source", "n_lang", "terms"))
-        names = pc.unique(counts["term"].combine_chunks())
-        names = names.take(pc.sort_indices(names))
-        row = pc.index_in(counts["term"].combine_chunks(), names).to_numpy(zero_copy_only=False)
-        column = pc.index_in(counts["source"].combine_chunks(), pa.array(sources, pa.string())).to_numpy(zero_copy_only=False)
+        counts = counts.sort_by("term").combine_chunks()
+        names, cells = counts["term"], counts["counts"].combine_chunks()
+        column = pc.index_in(cells.flatten().field("source"), pa.array(sources, pa.string())).to_numpy(zero_copy_only=False)
         n = np.zeros((len(names), len(sources)), np.int64)
-        n[row, column] = counts["n"].to_numpy()
+        n[pc.list_parent_indices(cells).to_numpy(), column] = cells.flatten().field("n").to_numpy()
         share = billionths(n + 2, own + 2 * terms) if len(names) else n
         usual = billionths(n.sum(axis=1) + 2, everyone[:1] + 2 * terms[:1]) if len(names) else n.sum(axis=1)
 
@@ -109,19 +120,22 @@ def source_divergences(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Da
     uses more than its language does. Words in fewer than ``min_docs`` texts of a language are left out. Null counts as
     the empty text, repeated rows as texts of their own. An empty table gives an empty result. Other columns aren't read.
     """
-    texts = docs.select(*(F.col(c).cast("string") for c in ("lang", "source", "text")))
-    partial = texts.mapInArrow(count_terms, COUNTS)
-    counts = stored(partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
-    kept = counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    terms = stored(counts.where("term <> ''").select("lang", "source", "term", "n").join(kept.select("lang", "term"), ["lang", "term"]), "kept-terms")
-
-    # Small tables: one row per language, and one per source of a language.
-    sizes = terms.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("n_lang"))
-    own = terms.groupBy("lang", "source").agg(F.sum("n").alias("n_source"))
-    totals = counts.where("term = ''").select("lang", "source").join(own, ["lang", "source"], "left").join(sizes, "lang", "left")
-    totals = totals.na.fill(0).withColumn("shards", F.expr(f"1 + terms * count(1) OVER (PARTITION BY lang) div {SHARD_CELLS}"))
-    shards = totals.select("lang", "shards").distinct()
-    dealt = terms.join(F.broadcast(shards), "lang").withColumn("shard", F.expr("pmod(xxhash64(term), shards)")).drop("shards")
+    texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
+    # Dealt by word, so that both groupings need no further shuffle.
+    counts = texts.mapInArrow(count_terms, COUNTS).repartition("lang", "term")
+    counts = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    terms = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
+    terms = stored(terms.where(F.col("docs") >= min_docs).select("lang", "term", "counts"), "kept-terms")
+
+    # Small tables: one row per source of a language.
+    own = terms.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("n_source"))
+    sizes = terms.groupBy("lang").agg(F.count("*").alias("terms"))
+    totals = texts.select("lang", "source").distinct().join(own, ["lang", "source"], "left").join(sizes, "lang", "left").na.fill(0)
+    totals = totals.selectExpr(
+        "*", "sum(n_source) OVER (PARTITION BY lang) AS n_lang", f"1 + terms * count(1) OVER (PARTITION BY lang) div {SHARD_CELLS} AS shards"
+    )
+    totals = stored(totals, "source-totals")
+    dealt = terms.join(totals.select("lang", "shards").distinct(), "lang").withColumn("shard", F.expr("pmod(xxhash64(term), shards)")).drop("shards")
     totals = totals.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).drop("shards")
 
     found = dealt.groupBy("lang", "shard").cogroup(totals.groupBy("lang", "shard")).applyInArrow(shard_divergences(top), FOUND)
