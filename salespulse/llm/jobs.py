@@ -92,6 +92,7 @@ def spelling_forms(spark: SparkSession, base: str) -> DataFrame:
     """
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     runs = docs.select("doc_id", F.explode(spelling.runs_of_letters("text")).alias("run"))
+    runs = runs.select("doc_id", F.expr(spelling.lower_ascii("run")).alias("run"))
     runs = runs.withColumn("h", F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("run")).cast("binary")))
     typed = "CASE WHEN h % 97 = 0 THEN concat(left(run, CAST(h % length(run) AS INT)), substr(run, CAST(h % length(run) AS INT) + 2)) ELSE run END"
     return spelling.spelling_variants(spelling.count_words(runs.select(F.expr(typed).alias("word"))))

@@ -7,24 +7,39 @@ neighbours: one edit leaves the first or the second half of a word as it is, so
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from salespulse.llm.common import stored
+from salespulse.udf import ship_by_value
+
+ship_by_value(__name__)
 
 LETTERS = "A-Za-z\\u00C0-\\u00FF"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Symbols of the reduced alphabet. More of them mean more neighbours to write out, and fewer words that meet in vain.
-SYMBOLS = "01234567"
+#: Size of the reduced alphabet; a letter's symbol is its code modulo this. With more symbols there are more neighbours to
+#: write out, and fewer words that meet in vain.
+SYMBOLS = 8
 
 #: Words up to this length are joined by their neighbours, from this length on by their halves.
 LONG = 64
 
+#: A string of symbols is known by the sum of each symbol times this odd number to the power of its place, modulo 2^64.
+BASE = 0x9E3779B97F4A7C15
+
 
 def runs_of_letters(text: str | Column) -> Column:
-    """All runs of letters of a text, A to Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(f"[{LETTERS}]+"), F.lit(0))
+    """All runs of letters of a text."""
+    return F.regexp_extract_all(text, F.lit(f"[{LETTERS}]+"), F.lit(0))
+
+
+def lower_ascii(run: str) -> str:
+    """SQL text: the text with A to Z in lower case and other letters as they are."""
+    return f"CASE WHEN octet_length({run}) = length({run}) THEN lower({run}) ELSE translate({run}, '{UPPER}', '{LOWER}') END"
 
 
 def count_words(words: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
@@ -33,11 +48,56 @@ def count_words(words: DataFrame, min_length: int = 5, min_count: int = 3) -> Da
     return long_enough.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
-def reduced(word: str = "word") -> str:
-    """SQL text: the word with each letter replaced by one of the symbols."""
-    letters = LOWER + "".join(map(chr, range(0xC0, 0x100)))
-    # Neighbours in the alphabet, and a letter with its accented forms, fall on different symbols by the prime factor.
-    return f"translate({word}, '{letters}', '{''.join(SYMBOLS[i * 5 % len(SYMBOLS)] for i in range(len(letters)))}')"
+def _symbols(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of all words side by side, each one's word and place, the powers of the places, and sums before them."""
+    texts = words.to_pylist()
+    sizes = np.array([len(t) for t in texts], np.int64)
+    symbols = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64) % SYMBOLS + 1
+    word = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    power = np.cumprod(np.append(np.uint64(1), np.full(max(sizes, default=0) + 1, BASE, np.uint64)))[place]
+    sums = np.append(np.uint64(0), np.cumsum(symbols * power))
+    return symbols, word, place, power, sums
+
+
+@F.arrow_udf(LongType())
+def reduced_key(words: pa.Array) -> pa.Array:
+    """The number that stands for each word in the reduced alphabet."""
+    _, word, _, _, sums = _symbols(words)
+    ends = np.searchsorted(word, np.arange(len(words) + 1))
+    return pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64))
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def neighbour_keys(words: pa.Array) -> pa.Array:
+    """The numbers of all strings of symbols within one edit of each reduced word, itself included, each once."""
+    symbols, word, place, power, sums = _symbols(words)
+    ends = np.searchsorted(word, np.arange(len(words) + 1))
+    base, inverse = np.uint64(BASE), np.uint64(pow(BASE, -1, 1 << 64))
+    whole = sums[ends[1:]] - sums[ends[:-1]]
+    before = sums[:-1] - sums[ends[:-1]][word]
+    after = whole[word] - before - symbols * power  # from the next symbol on
+    previous = np.where(place > 0, np.append(np.uint64(0), symbols[:-1]), 0)
+    owner, keys = [np.arange(len(words))], [whole]
+
+    def add(where: np.ndarray, key: np.ndarray, of: np.ndarray = word) -> None:
+        owner.append(of[where])
+        keys.append(key[where])
+
+    # In a run of equal symbols, one deletion and one insertion of that symbol stand for all.
+    add(symbols != previous, before + after * inverse)
+    last = np.where(ends[1:] > ends[:-1], symbols[np.maximum(ends[1:], 1) - 1], 0) if len(symbols) else np.zeros(len(words), np.uint64)
+    end_power = np.ones(len(words), np.uint64)
+    filled = ends[1:] > ends[:-1]
+    end_power[filled] = power[ends[1:][filled] - 1] * base
+    for symbol in np.arange(1, SYMBOLS + 1, dtype=np.uint64):
+        add(symbols != symbol, before + symbol * power + after)
+        add(previous != symbol, before + symbol * power + (after + symbols * power) * base)
+        add(last != symbol, whole + symbol * end_power, np.arange(len(words)))
+    owner, keys = np.concatenate(owner), np.concatenate(keys)
+    order = np.argsort(owner, kind="stable")
+    offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(words))))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[order].view(np.int64)))
 
 
 def _half_keys() -> str:
@@ -49,17 +109,12 @@ def _half_keys() -> str:
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word, n, near, near_n``: each two words that differ by one inserted, deleted or replaced letter, both ways."""
-    coded = words.selectExpr("word", "n", "length(word) AS l", f"{reduced()} AS r")
-    symbols = f"array({', '.join(repr(s) for s in SYMBOLS)})"
-    deleted = "transform(sequence(1, l), i -> concat(left(r, i - 1), substr(r, i + 1)))"
-    replaced = f"flatten(transform(sequence(1, l), i -> transform({symbols}, s -> concat(left(r, i - 1), s, substr(r, i + 1)))))"
-    inserted = f"flatten(transform(sequence(0, l), i -> transform({symbols}, s -> concat(left(r, i), s, substr(r, i + 1)))))"
-    neighbours = f"transform(array_distinct(concat({deleted}, {replaced}, {inserted})), x -> xxhash64(x))"
-    none = "CAST(array() AS ARRAY<BIGINT>)"
-    of_long = f"CASE WHEN l >= {LONG} THEN {_half_keys()} ELSE {none} END"
-    asked = coded.selectExpr("word", "n", f"explode(array_distinct(concat(CASE WHEN l <= {LONG} THEN {neighbours} ELSE {none} END, {of_long}))) AS key")
-    known = coded.selectExpr("word AS near", "n AS near_n", f"explode(concat(CASE WHEN l <= {LONG} THEN array(xxhash64(r)) ELSE {none} END, {of_long})) AS key")
-    met = asked.join(known, "key").where("levenshtein(word, near, 1) = 1")
+    words = words.withColumn("l", F.length("word"))
+    short, long = words.where(f"l <= {LONG}"), words.where(f"l >= {LONG}").withColumn("key", F.explode(F.expr(_half_keys())))
+    asked = short.select("word", "n", F.explode(neighbour_keys("word")).alias("key")).unionByName(long.drop("l"))
+    known = short.withColumn("key", reduced_key("word")).unionByName(long).selectExpr("word AS near", "n AS near_n", "key")
+    # The vocabulary is the small side: one row per word, against all its neighbours.
+    met = asked.join(known.hint("shuffle_hash"), "key").where("levenshtein(word, near, 1) = 1")
     # Long words may meet by both halves.
     is_long = f"length(word) >= {LONG} AND length(near) >= {LONG}"
     return met.where(f"NOT ({is_long})").drop("key").unionByName(met.where(is_long).drop("key").distinct())
