@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
+from salespulse.llm.common import byte_runs
 from salespulse.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -59,6 +61,8 @@ class WordBpe:
 
         rule = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.word = regex.compile(rule.replace(r"\s", r"\p{White_Space}"))
+        # The same rule for ASCII texts in lower case, which Python's own engine follows twice as fast.
+        self.ascii_word = re.compile(rule.replace(r"\s", "\t-\r ").replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
         self.common = regex.compile(COMMON)
         self.marker = regex.compile("(" + "|".join(map(regex.escape, self.markers)) + ")")
         self.normalizer = tokenizers.Tokenizer.from_str(content).normalizer
@@ -71,7 +75,7 @@ class WordBpe:
         if "<" in text and (parts := self.marker.split(text))[1:]:
             return [w for part in parts for w in ([part] if part in self.markers else self.words(part))]
         if text.isascii():
-            return self.word.findall(text.lower())
+            return self.ascii_word.findall(text.lower())
         if self.common.fullmatch(text):
             return self.word.findall(unicodedata.normalize("NFC", text).lower())
         return [w for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
@@ -144,7 +148,11 @@ class WordBpe:
         return ids, np.append(0, np.cumsum(np.bincount(word, minlength=len(sizes))))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text; null counts as empty."""
+        """The ids of each text; null counts as empty. Texts are taken in runs of a few megabytes."""
+        parts = [self._encode(texts.slice(first, len(ends) - 1)) for first, _, ends in byte_runs(texts)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
         found = [self.words(text) if text else [] for text in texts.to_pylist()]
         coded = pa.array([w for words in found for w in words], pa.large_string()).dictionary_encode()
         ids, starts = self.encode_words(coded.dictionary)
