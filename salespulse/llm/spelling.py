@@ -108,10 +108,10 @@ def _half_keys() -> str:
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``word, n, near, near_n``: each two words that differ by one inserted, deleted or replaced letter, both ways."""
+    """``word, near, near_n``: each two words that differ by one inserted, deleted or replaced letter, both ways."""
     words = words.withColumn("l", F.length("word"))
     short, long = words.where(f"l <= {LONG}"), words.where(f"l >= {LONG}").withColumn("key", F.explode(F.expr(_half_keys())))
-    asked = short.select("word", "n", F.explode(neighbour_keys("word")).alias("key")).unionByName(long.drop("l"))
+    asked = short.select("word", F.explode(neighbour_keys("word")).alias("key")).unionByName(long.select("word", "key"))
     known = short.withColumn("key", reduced_key("word")).unionByName(long).selectExpr("word AS near", "n AS near_n", "key")
     # The vocabulary is the small side: one row per word, against all its neighbours.
     met = asked.join(known.hint("shuffle_hash"), "key").where("levenshtein(word, near, 1) = 1")
