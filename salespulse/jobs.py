@@ -335,7 +335,9 @@ def validate_export_headers(spark: SparkSession, base: str) -> DataFrame:
 def load_results_exports(spark: SparkSession, base: str) -> DataFrame:
     """Append the records of valid results files to a table by export week, under our column names, still as text."""
     out = run_dir(spark, "load_results_exports")
-    _exports.append_new_files(_exports.land_all(read_table(spark, base, EXPORT_LINES), [_exports.RESULTS])[_exports.RESULTS], out)
+    landed = _exports.land_all(read_table(spark, base, EXPORT_LINES), [_exports.RESULTS])[_exports.RESULTS]
+    if not _exports.append_new_files(landed, out):
+        return spark.createDataFrame([], landed.schema)
     return _exports.appended_files(spark, out).drop("export_week")
 
 
