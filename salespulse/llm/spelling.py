@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -68,9 +69,45 @@ def reduced_key(words: pa.Array) -> pa.Array:
     return pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64))
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def neighbour_keys(words: pa.Array) -> pa.Array:
-    """The numbers of all strings of symbols within one edit of each reduced word, itself included, each once."""
+#: Bits of the largest filter that is sent to all tasks: 16 MB.
+FILTER_BITS = 1 << 27
+
+
+def known_keys(keys: DataFrame) -> np.ndarray:
+    """A bitmap of at most ``FILTER_BITS`` in which each ``key`` sets the bit that its first binary digits name.
+
+    Other strings may share a bit: the more keys there are, the more of them the bitmap lets pass.
+    """
+    digits = min(FILTER_BITS.bit_length() - 1, max(15, (64 * keys.count()).bit_length()))
+    place = F.shiftrightunsigned("key", 64 - digits) + 1  # the bitmap functions count from 1
+    maps = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    found = np.zeros(((1 << digits) // 32768, 4096), np.uint8)
+    for part, bits in maps.collect():
+        found[part - 1] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
+
+
+def neighbour_keys(known: Broadcast):
+    """A column function from words to the numbers of all strings of symbols within one edit of each reduced word.
+
+    The reduced word itself is included, and each string comes once. Those that ``known`` (see ``known_keys``) shows to
+    be no reduced word are left out, as they would meet nothing.
+    """
+
+    def neighbours(words: pa.Array) -> pa.Array:
+        owner, keys = _neighbours(words)
+        place = keys >> np.uint64(65 - (8 * len(known.value)).bit_length())
+        found = (known.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        owner, keys = owner[found], keys[found]
+        order = np.argsort(owner, kind="stable")
+        offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(words))))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[order].view(np.int64)))
+
+    return F.arrow_udf(neighbours, ArrayType(LongType()))
+
+
+def _neighbours(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all strings of symbols within one edit of each reduced word, and the row of that word."""
     symbols, word, place, power, sums = _symbols(words)
     ends = np.searchsorted(word, np.arange(len(words) + 1))
     base, inverse = np.uint64(BASE), np.uint64(pow(BASE, -1, 1 << 64))
@@ -94,10 +131,7 @@ def neighbour_keys(words: pa.Array) -> pa.Array:
         add(symbols != symbol, before + symbol * power + after)
         add(previous != symbol, before + symbol * power + (after + symbols * power) * base)
         add(last != symbol, whole + symbol * end_power, np.arange(len(words)))
-    owner, keys = np.concatenate(owner), np.concatenate(keys)
-    order = np.argsort(owner, kind="stable")
-    offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(words))))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[order].view(np.int64)))
+    return np.concatenate(owner), np.concatenate(keys)
 
 
 def _half_keys() -> str:
@@ -111,7 +145,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """``word, near, near_n``: each two words that differ by one inserted, deleted or replaced letter, both ways."""
     words = words.withColumn("l", F.length("word"))
     short, long = words.where(f"l <= {LONG}"), words.where(f"l >= {LONG}").withColumn("key", F.explode(F.expr(_half_keys())))
-    asked = short.select("word", F.explode(neighbour_keys("word")).alias("key")).unionByName(long.select("word", "key"))
+    known = words.sparkSession.sparkContext.broadcast(known_keys(short.select(reduced_key("word").alias("key"))))
+    asked = short.select("word", F.explode(neighbour_keys(known)("word")).alias("key")).unionByName(long.select("word", "key"))
     known = short.withColumn("key", reduced_key("word")).unionByName(long).selectExpr("word AS near", "n AS near_n", "key")
     # The vocabulary is the small side: one row per word, against all its neighbours.
     met = asked.join(known.hint("shuffle_hash"), "key").where("levenshtein(word, near, 1) = 1")
