@@ -10,11 +10,9 @@ on the full sets.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.llm.common import byte_runs, stored
@@ -46,6 +44,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Bytes of a text that are hashed at a time.
+PIECE = 1 << 16
+
+
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of a number, from 1 on."""
+    return np.cumprod(np.append(np.uint64(1), np.full(n, base)))[:n]
+
+
 def word_hashes(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of consecutive texts, and the first word of each text and the end."""
     inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
@@ -53,14 +60,20 @@ def word_hashes(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nd
     cut[places] = True
     before, after = np.append(False, inside[:-1]) & ~cut[:-1], np.append(inside[1:], False) & ~cut[1:]
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    factors = np.full(len(data), STEP)
-    factors[:1] = 1
-    factors = np.cumprod(factors)
-    sums = np.append(np.uint64(0), np.cumsum(BYTES[data] * factors))
-    backward = np.full(len(data), BACK)
-    backward[:1] = 1
-    words = mixed((sums[ends] - sums[starts]) * np.cumprod(backward)[starts])
-    return words, np.searchsorted(starts, places)
+    factors, backward = (powers(x, min(len(data), PIECE)) for x in (STEP, BACK))
+    words, total = np.empty(len(starts), np.uint64), np.zeros(1, np.uint64)
+    scale = np.empty(len(starts), np.uint64)
+    for first in range(0, len(data), PIECE):
+        piece = data[first : first + PIECE]
+        ahead, back = (np.uint64(pow(int(x), first, 2**64)) for x in (STEP, BACK))
+        sums = np.append(total, total + np.cumsum(BYTES[piece] * factors[: len(piece)]) * ahead)
+        opened = slice(*np.searchsorted(starts, [first, first + len(piece)]))
+        closed = slice(*np.searchsorted(ends, [first, first + len(piece)], "right"))
+        words[opened] = -sums[starts[opened] - first]
+        scale[opened] = backward[starts[opened] - first] * back
+        words[closed] += sums[ends[closed] - first]
+        total = sums[-1:]
+    return mixed(words * scale), np.searchsorted(starts, places)
 
 
 def run_sets(texts: pa.Array):
@@ -232,15 +245,23 @@ def find_plausible(percent: int):
                     hit = estimated_at_least(limit, values[[i]], values[other], sizes[[i]], sizes[other])
                     near[other[hit]] = True
                     near[i] |= hit.any()
-            chosen.append(docs[near])
-            ends.append(ends[-1] + int(near.sum()))
+            chosen.append(np.unique(docs[near]))
+            ends.append(ends[-1] + len(chosen[-1]))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*chosen, np.empty(0, np.int64)]).astype(np.int64)))
 
     return F.arrow_udf(select, "array<long>")
 
 
-#: Documents that are compared at a time.
-BLOCK = 256
+#: Documents, and bytes of their texts, that are compared at a time.
+BLOCK, BLOCK_BYTES = 256, 1 << 26
+
+#: Parts into which the documents of a centre are dealt where they learn its number of blocks.
+PARTS = 64
+
+
+def blocks_for(rows: str, size: str) -> Column:
+    """Into how many blocks so many documents with so many bytes are dealt."""
+    return F.greatest(F.ceil(F.col(rows) / BLOCK), F.ceil(F.col(size) / BLOCK_BYTES), F.lit(1)).cast("int")
 
 
 #: Bits of the largest filter that is broadcast: 16 MB.
@@ -271,6 +292,16 @@ def links_in(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return gathered.select(F.explode(find_links(percent)("rows")).alias("link")).select("link.*")
 
 
+#: Where a document of a bucket is compared. Those outside its largest component, in ``few`` blocks, meet all documents, in
+#: ``every`` blocks; those of the largest component needn't meet each other. A bucket of one block is compared as it is.
+PLACES_IN_BUCKET = """
+    CASE WHEN every = 1 THEN array(struct(0L AS i, 0L AS j, 0 AS side))
+    ELSE concat(
+        transform(sequence(0, few - 1), i -> struct(CAST(i AS BIGINT) AS i, pmod(h, every) AS j, 0 AS side)),
+        IF(label = main, array(), transform(sequence(0, every - 1), j -> struct(pmod(h, few) AS i, CAST(j AS BIGINT) AS j, 1 AS side)))
+    ) END"""
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs`` (``doc_id, text``).
 
@@ -282,14 +313,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Equal sets are first made one. In each bucket of a shared band, all are then compared with the document that shares
     most buckets with others: that joins even huge groups of near copies in one pass. Documents of a bucket that this
-    leaves in different components are compared with each other, in blocks.
+    leaves in different components are compared with each other, in blocks; those of its largest component only with the
+    others.
     """
-    measured = docs.select("doc_id", F.arrow_udf(sketch, SKETCH)("text").alias("_s")).select("doc_id", "_s.*")
+    measured = docs.select("doc_id", F.octet_length("text").alias("bytes"), F.arrow_udf(sketch, SKETCH)("text").alias("_s"))
+    measured = measured.select("doc_id", "bytes", "_s.*")
     measured = stored(measured, "near-duplicates-sketches")
     same = ["size", "low", "high"]
     classes = stored(measured.where("size > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("doc")), "near-duplicates-classes")
     firsts = measured.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    buckets = firsts.select(F.col("doc_id").alias("doc"), F.posexplode("bands").alias("band", "key"))
+    buckets = firsts.select(F.col("doc_id").alias("doc"), "bytes", F.posexplode("bands").alias("band", "key"))
     shared_keys = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(buckets.join(shared_keys, "key"), "near-duplicates-buckets")
 
@@ -297,9 +330,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     fame = buckets.groupBy("doc").agg(F.sum("n").alias("fame"))
     centre = F.max(F.struct("fame", -F.col("doc")))
     centres = buckets.join(fame, "doc").groupBy("key").agg((-centre["col2"]).alias("centre"))
-    rays = stored(buckets.join(centres, "key").where("doc <> centre").select("centre", "doc").distinct(), "near-duplicates-rays")
-    blocks = rays.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    rays = rays.join(blocks, "centre").select("centre", F.pmod(F.xxhash64("doc"), "blocks").alias("block"), "doc")
+    rays = stored(buckets.join(centres, "key").where("doc <> centre").select("centre", "doc", "bytes").distinct(), "near-duplicates-rays")
+    blocks = rays.groupBy("centre").agg(F.count("*").alias("n"), F.sum("bytes").alias("size"))
+    blocks = blocks.select("centre", blocks_for("n", "size").alias("blocks")).where("blocks > 1")
+    blocks = blocks.withColumn("part", F.explode(F.expr(f"sequence(0L, {PARTS - 1}L)")))
+    block = F.pmod(F.xxhash64("doc"), F.coalesce("blocks", F.lit(1))).alias("block")
+    rays = rays.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(PARTS)))
+    rays = rays.join(blocks, ["centre", "part"], "left").select("centre", block, "doc")
     rays = rays.unionByName(rays.select("centre", "block", F.col("centre").alias("doc")).distinct())
     rays = rays.select(F.struct("centre", "block").alias("group"), "doc", F.col("doc").alias("label"))
     texts = stored(likely_in(docs.select("doc_id", "text"), buckets.select("doc").distinct()), "near-duplicates-texts")
@@ -308,13 +345,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # the rest: buckets with several components
     label = F.coalesce("component", "doc")
-    open_rows = buckets.join(found.withColumnRenamed("node", "doc"), "doc", "left").select("key", "band", "n", "doc", label.alias("label"))
-    several = open_rows.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b").select("key")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    open_rows = open_rows.join(several, "key").withColumn("side", F.pmod(F.xxhash64("doc"), blocks))
-    open_rows = open_rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    group = F.struct("key", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j")).alias("group")
-    open_rows = stored(open_rows.select(group, "band", "doc", "label", "side"), "near-duplicates-open")
+    open_rows = buckets.join(found.withColumnRenamed("node", "doc"), "doc", "left").select("key", "band", "doc", "bytes", label.alias("label"))
+    parts = open_rows.groupBy("key", "label").agg(F.count("*").alias("n"), F.sum("bytes").alias("size"))
+    several = parts.groupBy("key").agg(
+        F.max(F.struct("n", "size", "label")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.count("*").alias("labels")
+    )
+    several = several.where("labels > 1").withColumns({"few": F.col("n") - F.col("main.n"), "few_size": F.col("size") - F.col("main.size")})
+    several = several.select("key", F.col("main.label").alias("main"), blocks_for("n", "size").alias("every"), blocks_for("few", "few_size").alias("few"))
+    open_rows = open_rows.join(several, "key").withColumn("h", F.xxhash64("doc"))
+    open_rows = open_rows.withColumn("place", F.explode(F.expr(PLACES_IN_BUCKET)))
+    group = F.struct("key", "place.i", "place.j").alias("group")
+    open_rows = stored(open_rows.select(group, "band", "doc", "label", "place.side"), "near-duplicates-open")
     sketches = firsts.select(F.col("doc_id").alias("doc"), "size", "registers")
     gathered = open_rows.join(sketches, "doc").groupBy("group", "band")
     gathered = gathered.agg(F.collect_list(F.struct("doc", "label", "side", "size", "registers")).alias("rows"))

@@ -9,6 +9,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salespulse.llm import jobs, language, licenses, mixing, near_duplicates, neighbours, packing, pii, quality, sharding, transcripts
@@ -173,7 +174,9 @@ def brute_groups(rows, percent=80):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_near_duplicates_against_brute_force(spark, docs):
+@pytest.mark.parametrize("block", [256, 16])
+def test_near_duplicates_against_brute_force(spark, docs, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
     chain = prose(77, 200).split()
     for i in range(400, 700):  # near copies of one text, each with its own changes, and a chain of drifting ones
@@ -192,6 +195,14 @@ def test_near_duplicates_against_brute_force(spark, docs):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i, (_, g) in brute_groups(odd_texts_pairs()).items() if i == g}
 
 
+def test_long_texts_have_the_same_runs_in_pieces(monkeypatch):
+    texts = pa.array([prose(3, 4000), None, "x" * 5000 + " y", "", " a b\tc  d e f ", "é " * 900])
+    whole = list(near_duplicates.run_sets(texts))
+    for piece in (1, 7, 1000):
+        monkeypatch.setattr(near_duplicates, "PIECE", piece)
+        assert all(np.array_equal(a, b) for a, b in zip(whole, near_duplicates.run_sets(texts), strict=True))
+
+
 def odd_texts_pairs():
     return [(r[0], r[1]) for r in odd_texts()]
 
