@@ -226,6 +226,18 @@ def test_shards_move_only_into_the_new_one(spark):
     assert moved and all(r["new"] < 20 for r in moved)  # nothing moves within the other region, or into it
 
 
+def test_shard_rows_have_sizes_checksums_and_gapless_slots(spark, docs, tmp_path):
+    own = docs.unionByName(docs.where("doc_id < 3"))  # some rows come twice
+    own.write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.document_shards(spark, str(tmp_path), shards=4).collect()
+    want = [(r["doc_id"], len((r["text"] or "").encode()) + 16, zlib.crc32((r["text"] or "").encode())) for r in own.collect()]
+    assert sorted((r["doc_id"], r["size"], r["text_crc32"]) for r in found) == sorted(want)
+    assert all(r["grown_shard"] in (r["shard"], 4) for r in found)
+    for shard in range(4):
+        slots = sorted(r["slot"] for r in found if r["shard"] == shard)
+        assert slots == list(range(len(slots)))
+
+
 def test_language_held_out(spark):
     rows = {r["doc_id"]: r for r in jobs.document_languages(spark, data_dir("sf0.01")).collect()}
     truth = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").collect()}
