@@ -165,7 +165,8 @@ def identify_language(docs: DataFrame, model: Model) -> DataFrame:
     """All rows and columns of ``docs``, and a struct ``language`` of ``lang_pred`` and ``score`` (0 to 1).
 
     Only the text is read, and all of it. ``lang_pred`` is a language that the model has learned, or ``und`` with score
-    0 where the text is null or has no letter, or where the model has learned no language.
+    0 where the text is null or has no letter, or where the model has learned no language. A column of ``docs`` that is
+    named ``language`` is replaced.
     """
     unknown = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:

@@ -300,6 +300,7 @@ def find_personal_data(docs: DataFrame, model: Model) -> DataFrame:
 
     Each span has its ``kind``, ``start`` and ``end`` in code points (end exclusive), and ``base`` where a strict format
     found it. They are in the order of ``KINDS`` and then of start. A null or empty text has none.
+    A column of ``docs`` that is named ``spans`` is replaced.
     """
     return docs.withColumn("spans", finder(model, False)("text"))
 

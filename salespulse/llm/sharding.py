@@ -55,6 +55,7 @@ def assign_shards(docs: DataFrame, tree: list[Shard], key: str = "doc_id", out:
     """All rows and columns of ``docs``, and the shard of each in a column ``out`` of type int.
 
     Only ``key`` and the tree decide, so rows of equal key are in one shard; rows with a null key are in one shard too.
+    A column that is named as ``out`` is replaced, and columns named ``_region`` and ``_rack`` are left out.
     """
     regions: dict[str, dict[str, float]] = {}
     racks: dict[str, dict[str, float]] = {}

@@ -131,7 +131,7 @@ def parse_transcripts(transcripts: DataFrame, model: Model) -> DataFrame:
     """All rows and columns of ``transcripts``, and its ``text`` as ``turns`` and as ``chat``.
 
     ``turns`` is an array of ``role, text``. ``chat`` is the same in one canonical form: each turn between ``<|role|>``
-    and ``<|end|>``. A null or blank text has no turns and an empty chat.
+    and ``<|end|>``. A null or blank text has no turns and an empty chat. Columns that have these names are replaced.
     """
     turn = pa.struct([("role", pa.string()), ("text", pa.string())])
 

@@ -365,6 +365,17 @@ def test_a_rare_language_gets_its_own_limits(spark):
     assert {kind for kind, _ in bands.curves} == {"rare", "common"}
 
 
+def test_columns_named_as_results(docs):
+    own = docs.selectExpr("doc_id", "text", "source", "source AS lang", "7 AS quality", "7 AS spans", "7 AS language", "7 AS shard")
+    kept = quality.good_documents(own)
+    assert kept.columns == own.columns and {r["quality"] for r in kept.collect()} == {7}
+    found = pii.find_personal_data(quality.judge_quality(own), pii.train(own))
+    found = sharding.assign_shards(language.identify_language(found, language.train(own)), sharding.shard_tree(4))
+    assert sorted(found.columns) == sorted(own.columns)
+    for r in found.collect():
+        assert "kept" in r["quality"] and "lang_pred" in r["language"] and isinstance(r["spans"], list) and 0 <= r["shard"] < 4
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert mixing.mix_sources(none, mixing.cyclic_weights(none)).count() == 0
