@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salespulse.functions import sql_text as _q
 from salespulse.functions.numbers import parse_number
@@ -15,8 +11,7 @@ from salespulse.functions.time import utc_date, week_monday
 from salespulse.operators import history as _history
 from salespulse.operators.funnel import DEFAULT_STAGES, FunnelStages
 from salespulse.sources import exports as _exports
-from salespulse.streaming.sinks import append_changes, latest_changes, use_rocksdb_state
-from salespulse.udf import ship_by_value
+from salespulse.streaming.sinks import BATCH_COL, append_changes, latest_changes, use_rocksdb_state
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -87,87 +82,68 @@ def field_potential_result(spark: SparkSession, sink: str) -> DataFrame:
 
 # Current funnel: the newest version of each lead wins.
 
-ship_by_value(__name__)
-
-_VERSION_STATE = "modified_us long, store string, leads int, demos int, sales int, kept int"
-_DELTA_SCHEMA = "store string, d_kept long, d_leads long, d_demos long, d_sales long"
-
-
-def _newest_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per lead: if a newer version arrived, retract the old one's counts and add the new one's."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["modified_us"].idxmax()]
-        if best is None or row["modified_us"] > best["modified_us"]:
-            best = row
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and best["modified_us"] <= old[0]:
-        return
-    rows = []
-    if old is not None and old[5]:
-        rows.append((old[1], -1, -old[2], -old[3], -old[4]))
-    new = (
-        int(best["modified_us"]),
-        best["store"],
-        int(best["leads"]),
-        int(best["demos"]),
-        int(best["sales"]),
-        int(best["kept"]),
-    )
-    if new[5]:
-        rows.append((new[1], 1, new[2], new[3], new[4]))
-    state.update(new)
-    if rows:
-        yield pd.DataFrame(rows, columns=["store", "d_kept", "d_leads", "d_demos", "d_sales"])
-
+_COUNTS = ("kept", "leads", "demos", "sales")
 
-def store_funnel_changes(stream: DataFrame, stages: FunnelStages = DEFAULT_STAGES) -> DataFrame:
-    """Stage counts per store over each lead's newest version, as an update stream.
 
-    The per-lead state is one small tuple; a version older than the one in
-    state changes nothing, whatever its arrival order.
-    """
+def lead_versions(rows: DataFrame, stages: FunnelStages = DEFAULT_STAGES) -> DataFrame:
+    """``(lead_id, modified_at, version)`` per CRM row; a version holds its store and what it adds to that store's counts."""
     kept = F.coalesce(
         (F.col("approval") == stages.approved) & F.col("store").isNotNull() & F.col("stage").isNotNull(),
         F.lit(False),
     )
-    versions = stream.select(
-        "lead_id",
-        F.unix_micros("modified_at").alias("modified_us"),
-        "store",
-        (kept & (F.col("stage") == stages.lead)).cast("int").alias("leads"),
-        (kept & (F.col("stage") == stages.demo)).cast("int").alias("demos"),
-        (kept & (F.col("stage") == stages.sale)).cast("int").alias("sales"),
-        kept.cast("int").alias("kept"),
-    )
-    deltas = versions.groupBy("lead_id").applyInPandasWithState(
-        _newest_version, _DELTA_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return deltas.groupBy("store").agg(
-        F.sum("d_kept").alias("kept"),
-        F.sum("d_leads").alias("leads"),
-        F.sum("d_demos").alias("demos"),
-        F.sum("d_sales").alias("sales"),
+    adds = [kept, *(kept & (F.col("stage") == s) for s in (stages.lead, stages.demo, stages.sale))]
+    counts = [c.cast("int").alias(name) for c, name in zip(adds, _COUNTS)]
+    return rows.select("lead_id", "modified_at", F.struct("store", *counts).alias("version"))
+
+
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("lead_id").agg(
+        F.max_by("version", "modified_at").alias("version"), F.max("modified_at").alias("modified_at")
     )
 
 
+def store_count_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """What newer versions of leads change in the counts of their stores, given the newest version before of each lead.
+
+    The old version's counts are taken from its store and the new one's are added to its own. A version that isn't newer
+    changes nothing.
+    """
+    old = old.select(F.col("lead_id").alias("_id"), F.col("modified_at").alias("_at"), F.col("version").alias("_old"))
+    newer = new.join(old, F.col("lead_id").eqNullSafe(F.col("_id")), "left").where("_at IS NULL OR modified_at > _at")
+    sides = F.explode(F.array(F.struct(F.lit(1).alias("sign"), "version"), F.struct(F.lit(-1).alias("sign"), F.col("_old").alias("version"))))
+    parts = newer.select(sides.alias("_p")).where("_p.version.kept = 1").select("_p.sign", "_p.version.*")
+    return parts.groupBy("store").agg(*(F.sum(F.col("sign") * F.col(c)).alias(c) for c in _COUNTS))
+
+
+def _funnel_batch(root: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        append_changes(_newest_versions(lead_versions(batch)), batch_id, f"{root}/versions", partition_by=(BATCH_COL,))
+        # A batch that runs again finds its own rows twice, and none of them among the earlier ones.
+        log = spark.read.parquet(f"{root}/versions")
+        new = log.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL).distinct()
+        earlier = log.where(F.col(BATCH_COL) < batch_id)
+        touched = earlier.join(new.select(F.col("lead_id").alias("_id")), F.col("lead_id").eqNullSafe(F.col("_id")), "left_semi")
+        append_changes(store_count_changes(new, _newest_versions(touched)), batch_id, f"{root}/changes")
+        changes = spark.read.parquet(f"{root}/changes").where(F.col(BATCH_COL) <= batch_id).distinct()
+        totals = changes.groupBy("store").agg(*(F.sum(c).alias(c) for c in _COUNTS), F.max(BATCH_COL).alias("_last"))
+        append_changes(totals.where(F.col("_last") == batch_id).drop("_last"), batch_id, f"{root}/stores")
+
+    return handle
+
+
 def run_store_funnel(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    use_rocksdb_state(stream.sparkSession)
-    _run(
-        store_funnel_changes(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, i: append_changes(df, i, sink)),
-        checkpoint,
-    )
+    """Keep each store's counts over the newest version of each lead current as CRM rows arrive, in any order.
+
+    Versions go to a log in ``sink``, which gives the version that a newer one replaces. The counts of the stores that a
+    batch changes are then written anew. The stream itself keeps no state.
+    """
+    _run(stream.writeStream.foreachBatch(_funnel_batch(sink)), checkpoint)
 
 
 def store_funnel_result(spark: SparkSession, sink: str) -> DataFrame:
     return (
-        latest_changes(spark, sink, ["store"])
+        latest_changes(spark, f"{sink}/stores", ["store"])
         .where(F.col("kept") > 0)
         .select("store", F.col("leads").cast("long"), F.col("demos").cast("long"), F.col("sales").cast("long"))
     )
