@@ -16,6 +16,7 @@ import bisect
 import os
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.llm.common import numbered, stored
+from salespulse.session import bound_batches
 from salespulse.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -46,12 +48,17 @@ def cut_and_encode(ranks: bytes, spec: str, capacity: int, end_id: int, keep_ids
     kind = "piece:int,start:long,length:long,ids_crc32:long" + ",ids:array<int>" * keep_ids
 
     @F.arrow_udf(f"array<struct<{kind}>>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import tiktoken
-        import tokenizers
 
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens=MARKERS)
+        for texts in batches:
+            yield pieces(coder, texts)
+
+    def pieces(coder, texts: pa.Array) -> pa.Array:
+        import tokenizers
+
         ends, rows, ids = [0], [], []
         for text in texts:
             text = text.as_py() or ""
@@ -171,6 +178,7 @@ def pack_documents(
     all their pieces but the first are full. The folder of the vocabulary files (``.tiktoken`` and ``.json``) defaults to
     ``TOKENIZER_DIR``; they are read on the driver. Repeated rows are packed as often as they occur. An empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary)
     with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as spec:
         encode = cut_and_encode(ranks.read(), spec.read(), capacity, end_id, keep_ids)

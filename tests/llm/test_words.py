@@ -11,9 +11,11 @@ import tempfile
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from salespulse.llm import bpe, divergence, jobs, spelling
+from salespulse.llm import bpe, divergence, jobs, packing, spelling
 
 LOWER = str.maketrans(spelling.UPPER, spelling.LOWER)
 
@@ -56,6 +58,14 @@ def test_decoding_passes_over_unknown_ids(spark):
     assert {r.k: r.text for r in ids.select("k", bpe.decoder()("ids").alias("text")).collect()} == {1: "a</w>   <|endoftext|>", 2: "", 3: ""}
 
 
+def test_texts_go_to_python_in_small_batches(spark):
+    session = spark.newSession()
+    docs = session.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    packing.pack_documents(docs.limit(1))
+    size = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts)), "long")
+    assert docs.select(size("text").alias("n")).agg(F.max("n")).first()[0] < 8 << 20
+
+
 def near(a: str, b: str) -> bool:
     """One letter inserted, deleted or replaced, tried at each place."""
     if len(a) > len(b):
