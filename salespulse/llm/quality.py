@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salespulse.llm.common import WORD
+from salespulse.session import bound_batches
 from salespulse.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -127,41 +128,43 @@ def base_failed(stats: str, min_words: int = 50, max_repeated: float = 0.5) -> C
     return (words < min_words) | (again > max_repeated * words)
 
 
-def fit_curve(sizes: np.ndarray, ratios: np.ndarray, spreads: float = 6.0) -> Curve | None:
+def fit_curve(sizes: np.ndarray, ratios: np.ndarray, texts: np.ndarray, spreads: float = 6.0) -> Curve | None:
     """The ratio of most texts by their length, and so many standard deviations above it; None for under 100 texts.
 
-    Texts far from the curve are left out and it is fitted again, so that the unsound ones among them don't bend it.
+    ``texts`` is how many texts each size and ratio stands for. Texts far from the curve are left out and it is fitted
+    again, so that the unsound ones among them don't bend it.
     """
-    if len(sizes) < 100:
+    if texts.sum() < 100:
         return None
+    share = lambda values, part, own: np.quantile(values, part, weights=own, method="inverted_cdf")
     x, near = np.log2(sizes), np.ones(len(sizes), bool)
     for _ in range(10):
-        factors = np.polyfit(x[near], ratios[near], 2)
+        factors = np.polyfit(x[near], ratios[near], 2, w=np.sqrt(texts[near]))
         off = ratios - np.polyval(factors, x)
-        spread = max(0.01, 1.4826 * float(np.median(np.abs(off[near]))))
+        spread = max(0.01, 1.4826 * float(share(np.abs(off[near]), 0.5, texts[near])))
         near = np.abs(off) <= 3 * spread
     factors[-1] += spreads * spread
-    least, most = np.quantile(sizes, [0.01, 0.99])
+    least, most = share(sizes, [0.01, 0.99], texts)
     return Curve(int(least), int(most), tuple(map(float, factors)))
 
 
-def learn_bands(docs: DataFrame, bands: Bands = Bands(), documents: int = 5000) -> Bands:
+def learn_bands(docs: DataFrame, bands: Bands = Bands()) -> Bands:
     """``bands`` with a curve for each value of the column ``bands.by``, or one for all if ``docs`` has no such column.
 
-    Learned from about ``documents`` different texts of each kind, chosen by their hash, of which those count that the base
-    rules keep. So a rare kind gets its curve too, and a text with many copies counts once. No labels are needed, but most
-    documents of each kind must be sound. Kinds with fewer than 100 such texts in all keep the wide limits alone.
+    Learned from all different texts of each kind that the base rules keep; a text with many copies counts once. Texts
+    are counted by length, in steps of about a hundredth, and by ratio, in steps of 1/256, so what the curves are fitted
+    to doesn't grow with their number. No labels are needed, but most documents of each kind must be sound. Kinds with
+    fewer than 100 such texts keep the wide limits alone.
     """
-    hashed = F.xxhash64("text", F.lit("compression bands"))
+    bound_batches(docs.sparkSession)
     texts = docs.select("text", kind_of_text(docs, bands).alias("kind"))
-    sizes = texts.groupBy(F.col("kind").alias("_kind")).agg(F.approx_count_distinct(hashed).alias("_texts"))
-    draw = F.pmod(hashed, F.lit(1 << 30)) * F.col("_texts") < float(documents << 30)
-    plain = replace(bands, curves=())
-    rows = texts.join(F.broadcast(sizes), F.col("kind").eqNullSafe(F.col("_kind"))).where(draw).dropDuplicates(["kind", "text"])
-    rows = rows.select("kind", F.octet_length("text").alias("size"), text_stats(plain)("text", "kind").alias("_s"))
+    rows = texts.select("kind", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"), text_stats(replace(bands, curves=()))("text", "kind").alias("_s"))
+    sound = rows.where(~base_failed("_s") & F.col("_s.sound"))
+    steps = F.round(F.log2("size") * 64).cast("int").alias("size"), F.round(F.col("_s.ratio") * 256).cast("int").alias("ratio")
+    counts = sound.select("kind", "hash", *steps).distinct().groupBy("kind", "size", "ratio").count()
     found = defaultdict(list)
-    for r in rows.where(~base_failed("_s") & F.col("_s.sound")).select("kind", "size", "_s.ratio").collect():
-        found[r["kind"]].append((r["size"], r["ratio"]))
+    for r in counts.collect():
+        found[r["kind"]].append((2 ** (r["size"] / 64), r["ratio"] / 256, r["count"]))
     curves = {kind: fit_curve(*np.array(sorted(own), float).T) for kind, own in found.items()}
     return replace(bands, curves=tuple((k, c) for k, c in curves.items() if c))
 

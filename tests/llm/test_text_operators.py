@@ -361,10 +361,21 @@ def test_notices_beside_code_in_long_lines(spark):
 
 def test_a_rare_language_gets_its_own_limits(spark):
     rows = [(prose(i, 150), "rare" if i < 130 else "common") for i in range(900)] + [(prose(5000, 150), "common")] * 3000
-    bands = quality.learn_bands(spark.createDataFrame(rows, "text string, lang string"), documents=400)
+    bands = quality.learn_bands(spark.createDataFrame(rows, "text string, lang string"))
     assert {kind for kind, _ in bands.curves} == {"rare", "common"}
 
 
+def test_limits_come_from_all_texts(spark):
+    draw = random.Random(8)
+    # One text in 50 is long: a part of the texts would hardly show how long sound ones are.
+    rows = [(prose(i, 150),) for i in range(6300)] + [(prose(i, 1500 + draw.randrange(2000)),) for i in range(126)]
+    docs = spark.createDataFrame(rows, "text string")
+    (_, all_), = quality.learn_bands(docs).curves
+    (_, again), = quality.learn_bands(docs.union(docs.limit(3000)).repartition(7)).curves
+    sizes = np.array(sorted(len(t.encode()) for t, in set(rows)))
+    assert all_ == again and all_.most == pytest.approx(np.quantile(sizes, 0.99, method="inverted_cdf"), rel=0.01)
+
+
 def test_columns_named_as_results(docs):
     own = docs.selectExpr("doc_id", "text", "source", "source AS lang", "7 AS quality", "7 AS spans", "7 AS language", "7 AS shard")
     kept = quality.good_documents(own)
