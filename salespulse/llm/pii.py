@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salespulse.llm.common import stored
+from salespulse.session import bound_batches
 from salespulse.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -85,6 +85,12 @@ def proposals(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def rounded(n: int) -> int:
+    """A number by its five leading binary digits, so that long spans don't all differ."""
+    least = max(0, n.bit_length() - 5)
+    return n >> least << least
+
+
 def describe(text: str, span: Span) -> list[float]:
     """Format and context of a span."""
     kind, start, end = span
@@ -94,8 +100,8 @@ def describe(text: str, span: Span) -> list[float]:
     before, after = text[max(0, start - 1) : start], text[end : end + 1]
     return [
         *(float(kind == k) for k in range(len(KINDS))),
-        len(part), len(digits), len(groups), max(map(len, groups), default=0),
-        *(part.count(c) for c in ".- ()/@"),
+        *map(rounded, (len(part), len(digits), len(groups), max(map(len, groups), default=0))),
+        *(rounded(part.count(c)) for c in ".- ()/@"),
         part.startswith("+"), not part[-1].isalnum(), bool(digits) and luhn(digits), len(groups) == 4 and max(map(len, groups)) <= 3 and max(map(int, groups)) <= 255,
         before.isalnum(), before.isspace() or not before, before == "+", after.isalnum(), after.isspace() or not after,
         bool(HINTS.search(text, max(0, start - 30), start)), bool(DOMAIN_END.search(part)),
@@ -157,21 +163,24 @@ def examples(text: str) -> list[list[float]]:
     return [[float(yes), float(new), *map(float, describe(source, s))] for yes, new, source, s in rows]
 
 
-def grow(x: np.ndarray, slope: np.ndarray, bend: np.ndarray, depth: int):
-    """A regression tree: a number, or ``(feature, limit, tree up to the limit, tree above)``."""
+def grow(x: np.ndarray, times: np.ndarray, slope: np.ndarray, bend: np.ndarray, depth: int):
+    """A regression tree: a number, or ``(feature, limit, tree up to the limit, tree above)``.
+
+    Row ``i`` of ``x`` stands for ``times[i]`` examples, whose slopes and bends are summed.
+    """
     score = lambda s, b: s * s / (b + 1)
     best, whole = (1e-3, None, None), score(slope.sum(), bend.sum())
     for k in range(x.shape[1] if depth else 0):
-        for limit in np.unique(np.quantile(x[:, k], np.linspace(0, 1, 17)[:-1], method="lower")):
+        for limit in np.unique(np.quantile(x[:, k], np.linspace(0, 1, 17)[:-1], weights=times, method="inverted_cdf")):
             low = x[:, k] <= limit
-            if 5 <= low.sum() <= len(low) - 5:
+            if 5 <= times[low].sum() <= times.sum() - 5:
                 s, b = slope[low].sum(), bend[low].sum()
                 best = max(best, (score(s, b) + score(slope.sum() - s, bend.sum() - b) - whole, k, limit), key=lambda y: y[0])
     _, k, limit = best
     if k is None:
         return -slope.sum() / (bend.sum() + 1)
     low = x[:, k] <= limit
-    return k, limit, grow(x[low], slope[low], bend[low], depth - 1), grow(x[~low], slope[~low], bend[~low], depth - 1)
+    return k, limit, *(grow(x[own], times[own], slope[own], bend[own], depth - 1) for own in (low, ~low))
 
 
 def value(tree, x: np.ndarray) -> np.ndarray:
@@ -195,56 +204,54 @@ class Model:
         return sum((self.rate * value(t, x) for t in self.trees), np.zeros(len(x)))
 
 
-def fitted(found: list[tuple[int, list[float]]], trees: int, depth: int, precision: float) -> Model:
-    """A model from labelled examples by the id of their document."""
+def fitted(found: list[tuple[bool, list[float], int]], trees: int, depth: int, precision: float) -> Model:
+    """A model from labelled examples: whether they are held out from the trees, the example, and how often it occurs."""
     if not found:
         return Model()
-    held = np.array([zlib.crc32(str(i).encode()) % 3 == 0 for i, _ in found])
-    every = np.array([r for _, r in found], np.float32)
+    held, times = np.array([h for h, _, _ in found]), np.array([n for _, _, n in found], float)
+    every = np.array([r for _, r, _ in found], np.float32)
     y, new, x = every[:, 0], every[:, 1] == 1, every[:, 2:]
     model, score = Model(), np.zeros(int((~held).sum()))
     for _ in range(trees if len(score) else 0):
         chance = 1 / (1 + np.exp(-score))
-        model.trees.append(grow(x[~held], chance - y[~held], chance * (1 - chance), depth))
+        own = times[~held]
+        model.trees.append(grow(x[~held], own, own * (chance - y[~held]), own * chance * (1 - chance), depth))
         score += model.rate * value(model.trees[-1], x[~held])
     limits, recall, score = [], [], model.scores(x[held])
     for kind in range(len(KINDS)):
         own = x[held][:, kind] == 1
         order = np.argsort(-score[own], kind="stable")
-        s, right = score[own][order], np.cumsum(y[held][own][order])
+        n = times[held][own][order]
+        s, right = score[own][order], np.cumsum(n * y[held][own][order])
         last = np.append(s[1:] != s[:-1], True)[: len(s)]  # equal scores stand or fall together
         sure = s >= np.log(precision / (1 - precision))
-        good = np.flatnonzero(last & sure & (right >= precision * np.arange(1, len(s) + 1)) & (right >= 20))
+        good = np.flatnonzero(last & sure & (right >= precision * np.cumsum(n)) & (right >= 20))
         # halfway to the next lower score, as what lies between is nearer to none of the two
         below = s[good[-1] + 1] if len(good) and good[-1] + 1 < len(s) else -np.inf
         limits.append(float(max(np.log(precision / (1 - precision)), (s[good[-1]] + below) / 2)) if len(good) else np.inf)
-        other = score[own & new[held]]
-        recall.append(float((other >= limits[-1]).mean()) if len(other) else np.nan)
+        other = own & new[held]
+        recall.append(float(np.average(score[other] >= limits[-1], weights=times[held][other])) if other.any() else np.nan)
     model.limits, model.recall = tuple(limits), tuple(recall)
     return model
 
 
-def train(docs: DataFrame, documents: int = 4000, trees: int = 60, depth: int = 3, precision: float = 0.9, most: int = 200_000) -> Model:
-    """Learn from about so many documents with digits or at signs, chosen by a hash of their ids, and from about ``most``
-    of their examples at most, chosen by a hash of their ids and places.
+def train(docs: DataFrame, trees: int = 60, depth: int = 3, precision: float = 0.9) -> Model:
+    """Learn from all documents in which there is something to propose.
 
-    Two thirds of the proposals fit the trees. On the rest, the limit of each kind is the least score that itself stands
-    for a chance of ``precision``, and from which on so many proposals are right. A kind with fewer
-    than 20 right ones gets none. Rows without an id teach nothing.
+    Equal examples are counted where they are found, so what the trees are fitted to hardly grows with the documents.
+    Two thirds of the documents, chosen by their ids, fit the trees. On the rest, the limit of each kind is the least score
+    that itself stands for a chance of ``precision``, and from which on so many proposals are right. A kind with fewer
+    than 20 right ones gets none.
     """
-    fit = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-    part = min(1.0, documents / max(1, fit.count()))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("personal data sample")), F.lit(1 << 30)) / float(1 << 30)
+    bound_batches(docs.sparkSession)
 
     def label(texts: pa.Array) -> pa.Array:
         return pa.array([examples(x) for x in texts.to_pylist()], pa.list_(pa.list_(pa.float32())))
 
-    rows = fit.where(draw < part).select("doc_id", F.posexplode(F.arrow_udf(label, "array<array<float>>")("text")).alias("place", "x"))
-    rows = stored(rows, "personal-data-examples")
-    part = min(1.0, most / max(1, rows.count()))
-    draw = F.pmod(F.xxhash64("doc_id", "place", F.lit("personal data examples")), F.lit(1 << 30)) / float(1 << 30)
-    found = sorted((r["doc_id"], r["x"]) for r in rows.where(draw < part).select("doc_id", "x").collect())
-    return fitted(found, trees, depth, precision)
+    held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 0
+    rows = docs.where(F.col("text").rlike(TRIGGER.pattern)).select(held.alias("held"), F.explode(F.arrow_udf(label, "array<array<float>>")("text")).alias("x"))
+    counts = rows.groupBy("held", "x").count().collect()
+    return fitted(sorted((r["held"], r["x"], r["count"]) for r in counts), trees, depth, precision)
 
 
 def added_spans(text: str, base: list[Span], model: Model) -> list[Span]:

@@ -278,7 +278,7 @@ def test_personal_data_written_otherwise(spark):
     assert all(model.recall[k] > 0.9 for k in (0, 2, 3))
     found = pii.redact_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()["text"]
     assert found == "Call [PHONE] or write to [EMAIL]. On 2024-01-15 it was 1 234 567.89 for card [CARD] here"
-    few = pii.train(docs, most=50)
+    few = pii.train(docs.where("doc_id < 300"))
     assert len(few.trees) == len(model.trees) and few.limits == (np.inf,) * 4  # too few examples for a limit
 
 
@@ -376,6 +376,13 @@ def test_limits_come_from_all_texts(spark):
     assert all_ == again and all_.most == pytest.approx(np.quantile(sizes, 0.99, method="inverted_cdf"), rel=0.01)
 
 
+def test_every_document_teaches_what_personal_data_is(spark):
+    # made up for the test: none of these belongs to anyone
+    rows = [(i, f"call +1 555 010 {i:04}") for i in range(9000)] + [(i, f"mail a{i}@example.org") for i in range(9000, 9090)]
+    model = pii.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert model.limits[0] < np.inf and model.limits[3] < np.inf
+
+
 def test_columns_named_as_results(docs):
     own = docs.selectExpr("doc_id", "text", "source", "source AS lang", "7 AS quality", "7 AS spans", "7 AS language", "7 AS shard")
     kept = quality.good_documents(own)
