@@ -32,6 +32,10 @@ COMMON = r"[\x00-\u036F\u2000-\u206F]*+"
 #: Longer words, in symbols, are merged one by one: each of their merges would else cost a round over the whole word.
 LONG_WORD = 1024
 
+#: Bytes of text that are encoded together, and ids that are decoded together.
+RUN_BYTES = 1 << 20
+RUN_IDS = 1 << 17
+
 
 def byte_symbols() -> list[str]:
     """The character that stands for each byte: printable Latin-1 for itself, others from U+0100 on."""
@@ -56,8 +60,6 @@ class WordBpe:
         self.pairs, self.ranks, self.joined = (left * self.size + right)[order], order, joined[order]
         self.inner, self.last = (np.array([vocab[s + suffix] for s in byte_symbols()], np.int64) for suffix in ("", end))
         self.markers = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        names = {i: s for s, i in (vocab | self.markers).items()}
-        self.tokens = pa.array([names.get(i) for i in range(max(names) + 1)], pa.large_string())
 
         rule = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.word = regex.compile(rule.replace(r"\s", r"\p{White_Space}"))
@@ -65,7 +67,10 @@ class WordBpe:
         self.ascii_word = re.compile(rule.replace(r"\s", "\t-\r ").replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
         self.common = regex.compile(COMMON)
         self.marker = regex.compile("(" + "|".join(map(regex.escape, self.markers)) + ")")
-        self.normalizer = tokenizers.Tokenizer.from_str(content).normalizer
+        # Only the normalizer is needed: the library's own copy of the vocabulary would take several times the memory.
+        bare = dict.fromkeys(("truncation", "padding", "pre_tokenizer", "post_processor", "decoder"))
+        bare |= {"version": "1.0", "added_tokens": [], "normalizer": spec["normalizer"], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.normalizer = tokenizers.Tokenizer.from_str(json.dumps(bare)).normalizer
         self.splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(rule), "removed", invert=True)
 
     def words(self, text: str) -> list[str]:
@@ -149,7 +154,7 @@ class WordBpe:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text; null counts as empty. Texts are taken in runs of a few megabytes."""
-        parts = [self._encode(texts.slice(first, len(ends) - 1)) for first, _, ends in byte_runs(texts)]
+        parts = [self._encode(texts.slice(first, len(ends) - 1)) for first, _, ends in byte_runs(texts, RUN_BYTES)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def _encode(self, texts: pa.Array) -> pa.Array:
@@ -163,16 +168,34 @@ class WordBpe:
         of_text = ends[np.append(0, np.cumsum([len(words) for words in found], dtype=np.int64))]
         return pa.ListArray.from_arrays(pa.array(of_text, pa.int32()), pa.array(ids[places], pa.int32()))
 
+
+class Tokens:
+    """The text of each id of a vocabulary, from the content of its file."""
+
+    def __init__(self, content: str):
+        spec = json.loads(content)
+        names = {i: s for s, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.texts = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
+
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The tokens of each list of ids, with a space between them; null and unknown ids count for nothing."""
-        parts = ids.to_pylist() if ids.null_count or ids.flatten().null_count else None
-        if parts is not None:
-            ids = pa.array([[i for i in part or [] if i is not None] for part in parts], ids.type)
+        """The tokens of each list of ids, with a space between them; null and unknown ids count for nothing.
+
+        Lists are taken in runs of at most ``RUN_IDS`` ids (or one longer list).
+        """
+        parts, first, ends = [], 0, ids.offsets.to_numpy()
+        while first < len(ids):
+            end = max(first + 1, int(np.searchsorted(ends, ends[first] + RUN_IDS, "right")) - 1)
+            parts.append(self._decode(ids.slice(first, end - first)))
+            first = end
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
+        if ids.null_count or ids.flatten().null_count:
+            ids = pa.array([[i for i in part or [] if i is not None] for part in ids.to_pylist()], ids.type)
         flat = ids.flatten()
-        tokens = self.tokens.take(pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.tokens))), flat, None))
-        offsets = pc.subtract(ids.offsets, ids.offsets[0])
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pc.fill_null(tokens, "")), pa.scalar(" ", pa.large_string()))
-        return joined.cast(pa.string())
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.texts)))
+        tokens = pc.fill_null(self.texts.take(pc.if_else(known, flat, None)), "")
+        return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), tokens), " ")
 
 
 def _content(tokenizer_dir: str | None, vocabulary: str) -> str:
@@ -201,7 +224,6 @@ def decoder(tokenizer_dir: str | None = None, vocabulary: str = "word_bpe_49k.js
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = WordBpe(content)
-        yield from map(bpe.decode, batches)
+        yield from map(Tokens(content).decode, batches)
 
     return decode

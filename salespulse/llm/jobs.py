@@ -19,6 +19,7 @@ from salespulse.llm import (
     spelling,
 )
 from salespulse.llm.common import numbered
+from salespulse.session import bound_batches
 from salespulse.sources.tables import read_table
 
 
@@ -100,6 +101,7 @@ def spelling_forms(spark: SparkSession, base: str) -> DataFrame:
 
 def word_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Number and digest of each document's token ids, and a digest of the text that they decode to."""
+    bound_batches(spark)
     ids = read_table(spark, base, "documents").select("doc_id", bpe.encoder()("text").alias("ids"))
     return ids.select(
         "doc_id",

@@ -58,6 +58,17 @@ def test_decoding_passes_over_unknown_ids(spark):
     assert {r.k: r.text for r in ids.select("k", bpe.decoder()("ids").alias("text")).collect()} == {1: "a</w>   <|endoftext|>", 2: "", 3: ""}
 
 
+def test_decoding_holds_little_more_than_its_result(spark):
+    ids = pa.array([list(range(300, 1300))] * 3000, pa.list_(pa.int32()))
+    own, usual = pa.proxy_memory_pool(pa.default_memory_pool()), pa.default_memory_pool()
+    pa.set_memory_pool(own)
+    try:
+        size = sum(part.nbytes for part in bpe.decoder().func(iter([ids])))
+    finally:
+        pa.set_memory_pool(usual)
+    assert own.max_memory() < 2.5 * size
+
+
 def test_texts_go_to_python_in_small_batches(spark):
     session = spark.newSession()
     docs = session.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
