@@ -152,7 +152,7 @@ def learn_bands(docs: DataFrame, bands: Bands = Bands()) -> Bands:
     """``bands`` with a curve for each value of the column ``bands.by``, or one for all if ``docs`` has no such column.
 
     Learned from all different texts of each kind that the base rules keep; a text with many copies counts once. Texts
-    are counted by length, in steps of about a hundredth, and by ratio, in steps of 1/256, so what the curves are fitted
+    are counted by length, in steps of about a hundredth, and by ratio, in steps of 1/1024, so what the curves are fitted
     to doesn't grow with their number. No labels are needed, but most documents of each kind must be sound. Kinds with
     fewer than 100 such texts keep the wide limits alone.
     """
@@ -160,11 +160,11 @@ def learn_bands(docs: DataFrame, bands: Bands = Bands()) -> Bands:
     texts = docs.select("text", kind_of_text(docs, bands).alias("kind"))
     rows = texts.select("kind", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"), text_stats(replace(bands, curves=()))("text", "kind").alias("_s"))
     sound = rows.where(~base_failed("_s") & F.col("_s.sound"))
-    steps = F.round(F.log2("size") * 64).cast("int").alias("size"), F.round(F.col("_s.ratio") * 256).cast("int").alias("ratio")
+    steps = F.round(F.log2("size") * 64).cast("int").alias("size"), F.round(F.col("_s.ratio") * 1024).cast("int").alias("ratio")
     counts = sound.select("kind", "hash", *steps).distinct().groupBy("kind", "size", "ratio").count()
     found = defaultdict(list)
     for r in counts.collect():
-        found[r["kind"]].append((2 ** (r["size"] / 64), r["ratio"] / 256, r["count"]))
+        found[r["kind"]].append((2 ** (r["size"] / 64), r["ratio"] / 1024, r["count"]))
     curves = {kind: fit_curve(*np.array(sorted(own), float).T) for kind, own in found.items()}
     return replace(bands, curves=tuple((k, c) for k, c in curves.items() if c))
 
